@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 from typing import TypeVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from martshift.errors import BuildError, MartshiftError
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
@@ -26,6 +27,17 @@ class shared(cached_property):
             return super().__get__(instance, owner)
 
 
+def memoized(build: Callable[[K], T]) -> Callable[[K], T]:
+    """``build``, run once per argument even when several threads call it together."""
+    remembered, lock = cache(build), Lock()
+
+    def call(key: K) -> T:
+        with lock:
+            return remembered(key)
+
+    return call
+
+
 def for_each(spark: SparkSession, names: Iterable[str], task: Callable[[str], T]) -> dict[str, T]:
     """Run ``task(name)`` for all names concurrently. A failure says which name it belongs to."""
 

@@ -1,6 +1,7 @@
 """Looking at an event log as of one instant, or as of several instants in one pass."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
+# (time of an event, cutoff) to whether the event counts.
+Visibility = Callable[[Column, Column], Column]
+
 
 class Cutoff:
     """One point in time. Whatever happens at it or later has not happened yet.
@@ -46,13 +50,13 @@ class Cutoff:
         """Every event once per cutoff, whether it is visible there or not."""
         return events
 
-    def drop_tail(self, events: DataFrame, time: str = "committed_at") -> DataFrame:
+    def drop_tail(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
         """The events that some cutoff sees, still once each. Work that no cutoff influences is done on these."""
-        return events.where(F.col(time) < self.literal)
+        return events.where(sees(F.col(time), self.literal))
 
-    def visible(self, events: DataFrame, time: str = "committed_at") -> DataFrame:
+    def visible(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
         """Every event once per cutoff that lies strictly after it."""
-        return self.drop_tail(events, time)
+        return self.drop_tail(events, time, sees)
 
 
 class CutoffSeries(Cutoff):
@@ -73,8 +77,8 @@ class CutoffSeries(Cutoff):
     def spread(self, events: DataFrame) -> DataFrame:
         return events.withColumn("cutoff", F.explode(F.array(*[member.literal for member in self.members])))
 
-    def visible(self, events: DataFrame, time: str = "committed_at") -> DataFrame:
-        return self.spread(self.drop_tail(events, time)).where(F.col(time) < self.column)
+    def visible(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
+        return self.spread(self.drop_tail(events, time, sees)).where(sees(F.col(time), self.column))
 
 
 def single_view(spark: SparkSession) -> DataFrame:

@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 
@@ -37,3 +38,9 @@ def attach_summary(
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, paired by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def labels(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> DataFrame:
+    """The row labels of a report as a table. Stacked under the findings, they give empty groups their row of zeros."""
+    values = [F.lit(list(column)).alias(name) for name, column in zip(columns, zip(*rows))]
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*values)))

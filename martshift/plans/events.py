@@ -1,14 +1,14 @@
 """The event feed as seen from a cutoff: repeats removed, the future hidden, and amounts valued."""
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martshift.concurrency import shared
 from martshift.errors import SourceError
-from martshift.operators.cutoff import Cutoff, single_view
+from martshift.operators.cutoff import Cutoff, Visibility, single_view
 from martshift.operators.joins import lookup
 from martshift.plans.currency import ExchangeRates, Valuation
 from martshift.plans.identity import account_events, account_state
@@ -17,9 +17,6 @@ from martshift.sources.folders import SourceFolder, Tables
 from martshift.sources.schemas import FEED_EVENT_TIME
 from martshift.sources.workspace import Workspace
 
-# (time of an event, cutoff) to whether the event counts.
-Visibility = Callable[[Column, Column], Column]
-
 
 def delivered_cutoff(feed: Tables) -> Cutoff:
     """The cutoff that a delivery names for itself."""
@@ -61,9 +58,9 @@ class FeedEvents:
     def keep(self, table: DataFrame, label: str) -> DataFrame:
         return self.workspace.keep(table, label) if self.workspace else table
 
-    def visible(self, table: str) -> DataFrame:
+    def visible(self, table: str, is_visible: Visibility = operator.lt) -> DataFrame:
         """The rows of an event table that took effect before the cutoff, repeats included."""
-        return self.cutoff.visible(self.feed[table], FEED_EVENT_TIME[table])
+        return self.cutoff.visible(self.feed[table], FEED_EVENT_TIME[table], is_visible)
 
     @shared
     def rates(self) -> ExchangeRates:
@@ -82,15 +79,8 @@ class FeedEvents:
 
     def orders(self, is_visible: Visibility = operator.lt) -> DataFrame:
         """The orders placed before the cutoff, each once."""
-        placed = F.col("placed_at_utc")
-        once = self._placements.where(is_visible(placed, self.cutoff.literal)).dropDuplicates(["order_id"])
-        return self.cutoff.spread(once).where(is_visible(placed, self.cutoff.column))
-
-    def lifecycle(self, is_visible: Visibility = operator.lt) -> DataFrame:
-        """The fulfilment events before the cutoff, repeats included."""
-        log, committed = self.feed["order_lifecycle_events"], F.col("committed_at")
-        early = log.where(is_visible(committed, self.cutoff.literal))
-        return self.cutoff.spread(early).where(is_visible(committed, self.cutoff.column))
+        early = self.cutoff.drop_tail(self._placements, "placed_at_utc", is_visible)
+        return self.cutoff.visible(early.dropDuplicates(["order_id"]), "placed_at_utc", is_visible)
 
     @shared
     def deletions(self) -> DataFrame:

@@ -118,7 +118,8 @@ class FeedWarehouse(StagedWarehouse):
         if wanted & _NEED_PAYMENTS:
             orders = attach_summary(orders, self._payments, key, order_rules.settlement_measures())
         if wanted & _STATUSES:
-            orders = attach_summary(orders, events.lifecycle(rules.lifecycle), key, order_rules.lifecycle_measures())
+            lifecycle = events.visible("order_lifecycle_events", rules.lifecycle)
+            orders = attach_summary(orders, lifecycle, key, order_rules.lifecycle_measures())
             orders = orders.join(rules.deletions(events), key, "left")
         if "promo_id" in wanted:
             applications = events.visible("order_promo_applications")

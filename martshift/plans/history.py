@@ -29,7 +29,8 @@ def _with_milestones(events: FeedEvents) -> DataFrame:
     key = ["order_id", *events.scope]
     first_capture = order_rules.merged({"first_capture_at": order_rules.payment_terms()["first_capture_at"]})
     orders = attach_summary(events.orders(), events.visible("payment_events"), key, first_capture)
-    return attach_summary(orders, events.lifecycle(), key, order_rules.merged(order_rules.lifecycle_terms()))
+    fulfilment = order_rules.merged(order_rules.lifecycle_terms())
+    return attach_summary(orders, events.visible("order_lifecycle_events"), key, fulfilment)
 
 
 def order_status_history(events: FeedEvents, rules: Rules = Rules()) -> DataFrame:
@@ -44,7 +45,7 @@ def order_status_history(events: FeedEvents, rules: Rules = Rules()) -> DataFram
     happenings = stack(
         events.orders().selectExpr("order_id", "placed_at_utc AS committed_at", "true AS is_placed"),
         contributions(events.payments({"amount_eur": rules.payments}), order_rules.payment_terms()),
-        contributions(events.lifecycle(), order_rules.lifecycle_terms()),
+        contributions(events.visible("order_lifecycle_events"), order_rules.lifecycle_terms()),
         events.next_deletions.selectExpr("*", "next_deletion_at AS committed_at"),
     )
     status = F.when(F.col("is_placed"), order_rules.order_status(rules.status))

@@ -26,6 +26,7 @@ ACCOUNT_MEASURES = {"profile": F.min, "last_deleted_at": F.max, "last_status_at"
 IS_DELETED = "(last_deleted_at = last_status_at) IS TRUE"
 
 Scope = Sequence[str]
+AccountMap = Callable[[DataFrame, Scope], DataFrame]
 
 
 def account_events(
@@ -79,10 +80,10 @@ def canonical_accounts(accounts: DataFrame, scope: Scope = (), key: Callable[[st
     return summarise(active_accounts(accounts), keys, {"canonical_id": F.min("customer_id")})
 
 
-def dedupe_map(accounts: DataFrame, scope: Scope = ()) -> DataFrame:
+def dedupe_map(accounts: DataFrame, scope: Scope = (), canonical: AccountMap = canonical_accounts) -> DataFrame:
     """``member_id``, ``email_key`` and ``canonical_id`` for every account, deleted or not, that has a canonical one."""
     members = accounts.select(F.col("customer_id").alias("member_id"), address("email").alias("email_key"), *scope)
-    mapped = lookup(members, canonical_accounts(accounts, scope), ["email_key", *scope], "inner")
+    mapped = lookup(members, canonical(accounts, scope), ["email_key", *scope], "inner")
     return mapped.select(*scope, "member_id", "email_key", "canonical_id")
 
 
@@ -94,8 +95,8 @@ class Attribution:
     stays itself, and an unmapped guest becomes ``unmatched_guest``.
     """
 
-    members: Callable[[DataFrame, Scope], DataFrame] = dedupe_map
-    guests: Callable[[DataFrame, Scope], DataFrame] = canonical_accounts
+    members: AccountMap = dedupe_map
+    guests: AccountMap = canonical_accounts
     guest_key: Callable[[str], Column] = address
     unmatched_guest: int | None = GUEST_ID
 

@@ -62,10 +62,11 @@ def operational_snapshot(warehouse: FeedWarehouse) -> Tables:
     return DerivedTables(LEGACY.schemas, table)
 
 
-def legacy_extract(snapshot: Tables, views: DataFrame | None = None) -> Tables:
+def legacy_extract(snapshot: Tables, views: DataFrame | None = None, workspace: Workspace | None = None) -> Tables:
     """The nine warehouse tables of a snapshot: accounts merged, orders attributed, first shipments, the rest as it is.
 
-    ``views`` is needed only for a snapshot that holds a series of cutoffs.
+    ``views`` is needed only for a snapshot that holds a series of cutoffs. With a ``workspace`` the attributed orders
+    are stored, for callers that read them several times.
     """
     views = single_view(snapshot["customers"].sparkSession) if views is None else views
     scope = views.columns
@@ -79,7 +80,8 @@ def legacy_extract(snapshot: Tables, views: DataFrame | None = None) -> Tables:
     def orders() -> DataFrame:
         placed = snapshot["orders"].withColumnRenamed("customer_id", "account_id")
         columns = [name for name in snapshot["orders"].columns if name != "guest_email"]
-        return Attribution().apply(placed, accounts(), scope).select(*columns)
+        attributed = Attribution().apply(placed, accounts(), scope).select(*columns)
+        return workspace.keep(attributed, "extracted-orders") if workspace else attributed
 
     def shipments() -> DataFrame:
         standing = snapshot["shipments"].where("cancelled_at IS NULL")
@@ -99,7 +101,7 @@ class LegacyWarehouse(StagedWarehouse):
     @classmethod
     def rebuilt_from(cls, warehouse: FeedWarehouse) -> "LegacyWarehouse":
         """The second route to the marts: from the feed by way of the operational snapshot and its extract."""
-        extract = legacy_extract(operational_snapshot(warehouse), warehouse.views)
+        extract = legacy_extract(operational_snapshot(warehouse), warehouse.views, warehouse.workspace)
         return cls(extract, warehouse.views, warehouse.workspace)
 
     def orders(self, *columns: str) -> DataFrame:

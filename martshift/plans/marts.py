@@ -157,6 +157,11 @@ def guest_conversion(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def inexact_columns(mart: DataFrame) -> list[str]:
+    """The floating-point columns of a mart. It must have none, or two correct builds could differ."""
+    return [name for name, kind in mart.dtypes if kind in ("float", "double")]
+
+
 MARTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "mart_order_status_distribution": order_status_distribution,
     "mart_daily_revenue": daily_revenue,

@@ -41,7 +41,8 @@ def order_sku_summary(warehouse: Warehouse) -> DataFrame:
 
 def product_lines(warehouse: Warehouse) -> DataFrame:
     """Every line with its product's name and category, null for a SKU that the catalog lacks."""
-    lines = lookup(warehouse.order_lines, warehouse.products.withColumnRenamed("name", "product_name"), "sku")
+    products = warehouse.products.withColumnRenamed("name", "product_name")
+    lines = lookup(warehouse.order_lines, products, warehouse.product_key)
     columns = ("order_id", "sku", "product_name", "category", "quantity", "net_eur")
     return lines.select(*warehouse.keys("order_line_id"), *columns)
 
@@ -49,7 +50,7 @@ def product_lines(warehouse: Warehouse) -> DataFrame:
 def product_sales(warehouse: Warehouse, lines: DataFrame, *keys: str) -> DataFrame:
     """``units_sold`` and ``revenue_eur`` by ``keys`` and SKU. Summing first keeps a best-seller out of the join."""
     sold = warehouse.rollup(lines, "sku", *keys, units_sold=F.sum("quantity"), revenue_eur=money_sum("net_eur"))
-    categorised = sold.join(warehouse.products, "sku", "left")
+    categorised = sold.join(warehouse.products, warehouse.product_key, "left")
     return categorised.select(*warehouse.keys(*keys, "sku"), "category", "units_sold", "revenue_eur")
 
 
@@ -63,7 +64,7 @@ def category_summary(warehouse: Warehouse) -> DataFrame:
     """Units and revenue per category. SKUs that the catalog lacks are left out."""
     sold = warehouse.rollup(warehouse.order_lines, "sku", units=F.sum("quantity"), revenue=F.sum("net_eur"))
     return warehouse.rollup(
-        sold.join(warehouse.products, "sku"),
+        sold.join(warehouse.products, warehouse.product_key),
         "category",
         category_units=F.sum("units"),
         category_revenue_eur=money_sum("revenue"),

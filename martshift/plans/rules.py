@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martshift.functions.clock import LOCAL_ZONE, local_date, local_time
-from martshift.operators.cutoff import mask_future
+from martshift.operators.cutoff import Visibility, mask_future
 from martshift.plans.currency import Valuation
-from martshift.plans.events import FeedEvents, Visibility
+from martshift.plans.events import FeedEvents
 from martshift.plans.identity import Attribution
 from martshift.plans.order_rules import STATUS_PRECEDENCE, LineRule, Precedence, PromoRule, Revocation
 

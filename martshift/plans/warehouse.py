@@ -44,8 +44,8 @@ class Warehouse(ABC):
     """The shop's state at a cutoff, in local time and EUR.
 
     A warehouse may hold several views of that state at once, such as one per cutoff. ``views`` has one row for each,
-    and its columns are the ``scope``. All tables but ``products`` carry these columns, and a model that groups and
-    joins through ``keys`` computes all views in one plan. With a single view the scope is empty.
+    and its columns are the ``scope``. The tables carry these columns too, and a model that groups and joins
+    through ``keys`` computes all views in one plan. With a single view the scope is empty.
     """
 
     def __init__(self, views: DataFrame, workspace: Workspace | None = None):
@@ -102,6 +102,11 @@ class Warehouse(ABC):
         """A join or grouping key that keeps the views apart."""
         return [*keys, *self.scope]
 
+    @property
+    def product_key(self) -> list[str]:
+        """The key to join ``products`` on. Usually all views share one catalog, and it is just the SKU."""
+        return [name for name in self.keys("sku") if name in self.products.columns]
+
     def rollup(self, table: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
         """Aggregate ``table`` by ``keys`` within each view."""
         return summarise(table, self.keys(*keys), measures)

@@ -1,32 +1,34 @@
 """Plain SQL statements of what the queries return, written for DuckDB, against which the tests check them.
 
-Each file in ``sql`` is one ``SELECT`` over the feed tables. A first line ``-- uses: a, b`` names the other files whose
-results it reads.
+Each file in ``sql`` is one ``SELECT`` over the feed tables. Comments of the form ``-- uses: a, b`` name the other files
+whose results it reads.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_USES = "-- uses:"
+
+
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
     """The self-contained statement for one file."""
-    return compose(f"{_USES} {name}\nSELECT * FROM {name}")
+    return compose(f"-- uses: {name}\nSELECT * FROM {name}")
 
 
 def compose(sql: str) -> str:
     """``sql`` with everything that it uses, directly or not, in front of it as common table expressions."""
     definitions: dict[str, str] = {}
 
-    def define(text: str) -> None:
-        header = text.partition("\n")[0]
-        for name in header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else ():
-            if name not in definitions:
-                used = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-                define(used)
-                definitions[name] = used
-
-    define(sql.lstrip())
-    tables = [f"{name} AS (\n{text})" for name, text in (definitions | {"result": sql + "\n"}).items()]
-    return "WITH " + ",\n".join(tables) + "\nSELECT * FROM result"
+    def define(name: str, text: str) -> None:
+        for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+            for used in line.split(", "):
+                if used not in definitions:
+                    define(used, (_FOLDER / f"{used}.sql").read_text(encoding="utf-8"))
+        definitions[name] = f"{name} AS (\n{text.strip()}\n)"
+
+    define("result", sql)
+    return "WITH " + ",\n".join(definitions.values()) + "\nSELECT * FROM result"

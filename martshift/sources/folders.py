@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,37 @@ Tables = Mapping[str, DataFrame]
 
 
 class DerivedTables(Tables):
-    """Named tables whose plans are made by ``build(name)`` when they are first used."""
+    """Named tables, each made once by ``build(name)`` when some thread first asks for it."""
 
     def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._build = build
         self._built: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._names
+        return name in self._locks
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        if name not in self._built:
-            self._built[name] = self._build(name)
-        return self._built[name]
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = self._build(name)
+            return self._built[name]
+
+    @property
+    def used(self) -> set[str]:
+        """The tables that have been asked for so far."""
+        return set(self._built)
+
+
+def replacing(tables: Tables, replacements: Tables) -> Tables:
+    """``tables`` with some of them swapped for others, such as narrowed copies or streams."""
+    return DerivedTables(tables, lambda name: replacements[name] if name in replacements else tables[name])
 
 
 def find_datasets(spark: SparkSession, path: str) -> dict[str, str]:
@@ -54,6 +64,12 @@ def find_datasets(spark: SparkSession, path: str) -> dict[str, str]:
     return datasets
 
 
+def open_datasets(spark: SparkSession, path: str) -> Tables:
+    """Whatever tables a folder holds, each under the schema of its own files."""
+    datasets = find_datasets(spark, path)
+    return DerivedTables(datasets, lambda name: spark.read.parquet(datasets[name]))
+
+
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -54,6 +54,16 @@ FEED_NULLABLE = {
     "shipments": ("cancelled_at",),
 }
 
+# The feed columns in which no value may occur twice.
+FEED_UNIQUE = {"products": "sku", "currencies": "code"}
+
+# The feed columns that hold one of a fixed list of values.
+FEED_VALUES = {
+    "customer_status_events": ("event_type", ("deleted", "restored")),
+    "payment_events": ("kind", ("capture", "refund")),
+    "order_lifecycle_events": ("state", ("open", "fulfilled", "cancelled")),
+}
+
 # The column that says when a row of each event table took effect.
 FEED_EVENT_TIME = {
     "customer_versions": "valid_from",

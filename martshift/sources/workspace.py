@@ -66,4 +66,6 @@ class Workspace:
 
     def keep(self, frame: DataFrame, label: str) -> DataFrame:
         """Compute ``frame`` now and return it as a table that is valid while the workspace is open."""
-        return write_through(frame, self._folder.child(f"{label}-{uuid4().hex}"))
+        path = self._folder.child(f"{label}-{uuid4().hex}")
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
