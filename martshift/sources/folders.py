@@ -123,6 +123,9 @@ class SourceFolder(DerivedTables):
             raise SourceError(f"table {name} has no readable data files") from error
         declared = StructType.fromDDL(self.kind.schemas[name])
         found = {field.name: field.dataType for field in delivered.schema}
+        for column in found:
+            if f"{name}.{column}" in self.kind.foreign_columns:
+                raise SourceError(f"{self.path} is no {self.kind.name} folder: it has the column {name}.{column}")
         for field in declared:
             if field.name not in found:
                 raise SourceError(f"table {name} is missing column {field.name}")

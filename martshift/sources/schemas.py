@@ -6,10 +6,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class SourceKind:
-    """A set of tables that is delivered together, with the columns of each as a DDL string."""
+    """A set of tables that is delivered together, with the columns of each as a DDL string.
+
+    Extra columns are ignored, except for the ``foreign_columns``, which give away a folder of another kind.
+    """
 
     name: str
     schemas: Mapping[str, str]
+    foreign_columns: tuple[str, ...] = ()
 
 
 _PRODUCTS = "sku string, name string, category string"
@@ -117,4 +121,6 @@ LEGACY = SourceKind(
         ),
         "shipments": "order_id bigint, shipped_at timestamp_ntz",
     },
+    # A snapshot has every column of its extract, and would yield wrong marts without any error.
+    foreign_columns=("customers.deleted_at", "orders.guest_email", "shipments.cancelled_at"),
 )

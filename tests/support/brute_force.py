@@ -198,6 +198,8 @@ class Shop:
         captured, refunded = summed("capture", unit) or 0, summed("refund", unit) or 0
         log = sorted((event.committed_at, event.event_id, event.state) for event in lifecycle)
         log = [event for event in log if event[0] < self.cutoff or "uncut_lifecycle" in self.wrong]
+        if "wall_clock_lifecycle" in self.wrong:
+            log.sort(key=lambda event: (wall(event[0]), event[1]))
         states = [state for _, _, state in log]
 
         closed = min(
