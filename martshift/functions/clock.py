@@ -25,6 +25,10 @@ BANK_HOLIDAYS = (
     date(2026, 1, 1),
 )
 
+_HOUR_MICROS = 3_600_000_000
+_DAY_MICROS = 24 * _HOUR_MICROS
+_DAYS_BEFORE_EPOCH = (date(1970, 1, 1) - date.min).days + 2
+
 
 def local_micros(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The wall clock in ``zone`` as microseconds since its 1970-01-01 00:00, for ordering and arithmetic."""
@@ -38,17 +42,17 @@ def local_time(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 def local_date(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The calendar day in ``zone`` at the instant."""
-    return local_time(instant, zone).cast("date")
+    return _day_of(local_micros(instant, zone))
 
 
 def is_before_fixing(instant: Column | str) -> Column:
     """Whether the local day's own fixing was not yet in force at the instant."""
-    return F.hour(local_time(instant)) < FIXING_HOUR
+    return F.pmod(local_micros(instant), _DAY_MICROS) < FIXING_HOUR * _HOUR_MICROS
 
 
 def fixing_day(instant: Column | str, zone: str = LOCAL_ZONE, hour: int = FIXING_HOUR) -> Column:
     """The latest day whose fixing can be in force at the instant: today from ``hour`` on, else yesterday."""
-    return F.timestamp_add("HOUR", F.lit(-hour), local_time(instant, zone)).cast("date")
+    return _day_of(local_micros(instant, zone), starts_at_hour=hour)
 
 
 def is_business_day(day: Column, holidays: tuple[date, ...] = BANK_HOLIDAYS) -> Column:
@@ -74,3 +78,10 @@ def hours_between(start: Column, end: Column) -> Column:
 def local_midnight(day: date, zone: str = LOCAL_ZONE) -> datetime:
     """The instant at which ``day`` starts in ``zone``."""
     return datetime.combine(day, time.min, ZoneInfo(zone)).astimezone(UTC)
+
+
+def _day_of(micros: Column, starts_at_hour: int = 0) -> Column:
+    """Integer division is several times faster than a cast. Counting from before year 1 makes it round down."""
+    since_origin = micros + (_DAYS_BEFORE_EPOCH * _DAY_MICROS - starts_at_hour * _HOUR_MICROS)
+    days = F.call_function("div", since_origin, F.lit(_DAY_MICROS)) - _DAYS_BEFORE_EPOCH
+    return F.date_from_unix_date(days.cast("int"))

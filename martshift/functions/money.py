@@ -40,8 +40,12 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The sum of amounts as money: nulls are skipped, and only nulls give null."""
-    return F.sum(amount).cast(MONEY)
+    """The sum of amounts of money: nulls are skipped, and only nulls give null.
+
+    It adds whole cents. Summing the decimals themselves takes twice as long, because their sum needs over 64 bits.
+    """
+    in_cents = ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
+    return (F.sum(in_cents) * _unit(2)).cast(MONEY)
 
 
 def gross_minor(unit_price: Column, quantity: Column) -> Column:

@@ -130,12 +130,10 @@ class StoredCustomerHistory:
         """Split and re-close the periods of the accounts in ``status_events``. Batches are numbered upwards from 1."""
         if self.periods.has_reached(batch):
             return
-        stored, keys = self.periods.read(), self.periods.keys
         self._events.upsert(batch, status_events.select(*self._events.keys).distinct())
-        accounts = status_events.select("customer_id").distinct()
+        accounts, keys = status_events.select("customer_id"), self.periods.keys
         with Workspace(self.periods.spark) as workspace:
-            before = workspace.keep(lookup(stored, accounts, "customer_id", "left_semi"), "before")
-            all_events = lookup(self._events.read(), accounts, "customer_id", "left_semi")
+            before = workspace.keep(self.periods.read(accounts), "before")
             # Every change of profile starts a stored period, so the periods can stand in for the versions.
-            after = workspace.keep(customer_history(before, all_events), "after")
+            after = workspace.keep(customer_history(before, self._events.read(accounts)), "after")
             self.periods.upsert(batch, changed_rows(before, after, keys), before.join(after, keys, "left_anti"))

@@ -43,20 +43,24 @@ class Cutoff:
 
     @property
     def column(self) -> Column:
-        """The cutoff that applies to a row of ``spread(events)``."""
+        """The cutoff that applies to a row of ``visible(events)``."""
         return self.literal
 
-    def spread(self, events: DataFrame) -> DataFrame:
-        """Every event once per cutoff, whether it is visible there or not."""
-        return events
+    def views(self, spark: SparkSession) -> DataFrame:
+        """One row per cutoff, with the scope as its only columns."""
+        return single_view(spark)
 
     def drop_tail(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
         """The events that some cutoff sees, still once each. Work that no cutoff influences is done on these."""
         return events.where(sees(F.col(time), self.literal))
 
+    def spread(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
+        """Events whose tail is dropped, each once per cutoff that sees it."""
+        return events
+
     def visible(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
         """Every event once per cutoff that lies strictly after it."""
-        return self.drop_tail(events, time, sees)
+        return self.spread(self.drop_tail(events, time, sees), time, sees)
 
 
 class CutoffSeries(Cutoff):
@@ -74,15 +78,18 @@ class CutoffSeries(Cutoff):
     def column(self) -> Column:
         return F.col("cutoff")
 
-    def spread(self, events: DataFrame) -> DataFrame:
-        return events.withColumn("cutoff", F.explode(F.array(*[member.literal for member in self.members])))
+    def views(self, spark: SparkSession) -> DataFrame:
+        return self._per_cutoff(single_view(spark))
 
-    def visible(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
-        return self.spread(self.drop_tail(events, time, sees)).where(sees(F.col(time), self.column))
+    def spread(self, events: DataFrame, time: str = "committed_at", sees: Visibility = operator.lt) -> DataFrame:
+        return self._per_cutoff(events).where(sees(F.col(time), self.column))
+
+    def _per_cutoff(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cutoff", F.explode(F.array(*[member.literal for member in self.members])))
 
 
 def single_view(spark: SparkSession) -> DataFrame:
-    """One row without columns. Spread over a series it lists the views, also those in which there is no data."""
+    """The list of views for data that has only one: one row without columns."""
     return spark.range(1, numPartitions=1).drop("id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martshift.concurrency import shared
 from martshift.errors import SourceError
-from martshift.operators.cutoff import Cutoff, Visibility, single_view
+from martshift.operators.cutoff import Cutoff, Visibility
 from martshift.operators.joins import lookup
 from martshift.plans.currency import ExchangeRates, Valuation
 from martshift.plans.identity import account_events, account_state
@@ -47,7 +47,7 @@ class FeedEvents:
         self.feed = feed
         self.cutoff = cutoff or delivered_cutoff(feed)
         self.scope = self.cutoff.scope
-        self.views = self.cutoff.spread(single_view(spark))
+        self.views = self.cutoff.views(spark)
         self.workspace = workspace
 
     @classmethod
@@ -62,6 +62,11 @@ class FeedEvents:
         """The rows of an event table that took effect before the cutoff, repeats included."""
         return self.cutoff.visible(self.feed[table], FEED_EVENT_TIME[table], is_visible)
 
+    def visible_once(self, table: str) -> DataFrame:
+        """The same without repeats."""
+        time = FEED_EVENT_TIME[table]
+        return self.cutoff.spread(self.cutoff.drop_tail(self.feed[table], time).distinct(), time)
+
     @shared
     def rates(self) -> ExchangeRates:
         return ExchangeRates(self.feed["fx_daily"], self.feed["currencies"])
@@ -80,7 +85,7 @@ class FeedEvents:
     def orders(self, is_visible: Visibility = operator.lt) -> DataFrame:
         """The orders placed before the cutoff, each once."""
         early = self.cutoff.drop_tail(self._placements, "placed_at_utc", is_visible)
-        return self.cutoff.visible(early.dropDuplicates(["order_id"]), "placed_at_utc", is_visible)
+        return self.cutoff.spread(early.dropDuplicates(["order_id"]), "placed_at_utc", is_visible)
 
     @shared
     def deletions(self) -> DataFrame:
@@ -91,32 +96,27 @@ class FeedEvents:
     def next_deletions(self) -> DataFrame:
         """``next_deletion_at`` of the orders whose own account was deleted between placement and cutoff."""
         found = next_deletions(self._placements.drop("guest_email"), self.deletions)
-        return self.cutoff.visible(self.keep(found, "deletions"), "next_deletion_at")
-
-    @shared
-    def promo_applications(self) -> DataFrame:
-        """Each application made before the cutoff once, with its removal time as delivered."""
-        early = self.cutoff.drop_tail(self.feed["order_promo_applications"], "applied_at")
-        return self.cutoff.visible(early.distinct(), "applied_at")
+        return self.cutoff.spread(self.keep(found, "deletions"), "next_deletion_at")
 
-    def lines(self, valuations: Mapping[str, Valuation]) -> DataFrame:
+    def lines(self, valuations: Mapping[str, Valuation], with_labels: bool = True) -> DataFrame:
         """The visible lines of known orders and listed currencies, with ``placed_at_utc`` and a column per valuation.
 
         Repeats are dropped after the join and on a key that starts with the order. The largest table of the feed is
-        thereby shuffled once for the join, the repeats and any sum per order together.
+        thereby shuffled once for the join, the repeats and any sum per order together. The labels ``sku`` and
+        ``currency`` are part of that key, because Spark would sort rather than hash to carry text along.
         """
         early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
         placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
         valued = self.rates.convert(placed, net_minor(), valuations).drop("exponent")
-        return self.cutoff.visible(self.keep(valued.dropDuplicates(["order_id", "order_line_id"]), "lines"))
+        key, labels = ["order_id", "order_line_id"], ["sku", "currency"]
+        once = valued.dropDuplicates(key + labels) if with_labels else valued.drop(*labels).dropDuplicates(key)
+        return self.cutoff.spread(self.keep(once, "lines"))
 
     def payments(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """The visible payments with a column per valuation. In an unlisted currency, ``exponent`` is null."""
-        early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["payment_events"]), keep_unlisted=True)
-        valued = self.rates.convert(early, F.col("amount_minor"), valuations)
-        # Text columns in the key, rather than carried along, let Spark drop the repeats by hashing instead of sorting.
-        once = valued.dropDuplicates(["payment_id", "kind", "currency"])
-        return self.cutoff.visible(self.keep(once, "payments"))
+        once = self.cutoff.drop_tail(self.feed["payment_events"]).dropDuplicates(["payment_id", "kind", "currency"])
+        valued = self.rates.convert(self.rates.with_exponent(once, keep_unlisted=True), F.col("amount_minor"), valuations)
+        return self.cutoff.spread(self.keep(valued, "payments"))
 
     @shared
     def _placements(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """The feed route: the state that the legacy database held at a cutoff, rebuilt from events."""
 
 from collections.abc import Collection
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +8,28 @@ from pyspark.sql import functions as F
 from martshift.concurrency import for_each, shared
 from martshift.functions.clock import local_time
 from martshift.functions.money import or_zero
-from martshift.operators.joins import attach_summary
 from martshift.plans import order_rules
 from martshift.plans.events import FeedEvents
 from martshift.plans.identity import customer_dimension
 from martshift.plans.rules import Rules
 from martshift.plans.warehouse import StagedWarehouse
 
-_STATUSES = {"status", "operational_status"}
-_NEED_LINES = {"line_count", "net_eur", "total_eur", "promo_id"}
-_NEED_PAYMENTS = {"captured_eur", "refunded_eur", *_STATUSES}
-_NEED_EVENTS = {"customer_id", "shipped_at", *_NEED_LINES, *_NEED_PAYMENTS}
-_FROM_PLACEMENT = {"account_id", "guest_email", "channel", "placed_at_utc", "placed_at", "ranked_at"}
+# The order columns that are read off the placement.
+_PLACEMENT_COLUMNS = ("account_id", "guest_email", "channel", "placed_at_utc", "placed_at", "ranked_at")
+
+# The other order columns, with the inputs that each is derived from.
+_INPUTS = {
+    "customer_id": ("accounts",),
+    "line_count": ("lines",),
+    "net_eur": ("lines",),
+    "total_eur": ("lines",),
+    "promo_id": ("lines", "promotions"),
+    "captured_eur": ("payments",),
+    "refunded_eur": ("payments",),
+    "status": ("payments", "lifecycle", "deletions"),
+    "operational_status": ("payments", "lifecycle", "deletions"),
+    "shipped_at": ("shipments",),
+}
 
 
 class FeedWarehouse(StagedWarehouse):
@@ -43,7 +52,7 @@ class FeedWarehouse(StagedWarehouse):
         return cls(FeedEvents.open(spark, folder))
 
     def orders(self, *columns: str) -> DataFrame:
-        is_stored = self.workspace and not _NEED_EVENTS.isdisjoint(columns)
+        is_stored = self.workspace and any(column in _INPUTS for column in columns)
         table = self._stored_orders if is_stored else self._assemble_orders(columns)
         return table.select(*self.scope, "order_id", *columns)
 
@@ -68,15 +77,14 @@ class FeedWarehouse(StagedWarehouse):
 
     @shared
     def order_lifecycle(self) -> DataFrame:
-        cutoff = self.events.cutoff
-        log = cutoff.visible(cutoff.drop_tail(self.events.feed["order_lifecycle_events"]).distinct())
+        log = self.events.visible_once("order_lifecycle_events")
         return log.select(*self.scope, "event_id", "order_id", "state", local_time("committed_at").alias("changed_at"))
 
     @shared
     def promo_applications(self) -> DataFrame:
         removal = self.rules.promotions.reported_removal(F.col("removed_at"), self._cutoff)
         times = {"applied_at": local_time("applied_at"), "removed_at": local_time(removal)}
-        return self.events.promo_applications.withColumns(times)
+        return self.events.visible_once("order_promo_applications").withColumns(times)
 
     @shared
     def shipments(self) -> DataFrame:
@@ -101,9 +109,7 @@ class FeedWarehouse(StagedWarehouse):
 
     @shared
     def _stored_orders(self) -> DataFrame:
-        inputs = ("_lines", "_payments", "events.accounts", "events.next_deletions")
-        for_each(self.spark, inputs, lambda name: attrgetter(name)(self))
-        columns = sorted(_NEED_EVENTS | _FROM_PLACEMENT)
+        columns = [*_PLACEMENT_COLUMNS, *_INPUTS]
         return self.workspace.keep(self._assemble_orders(columns).select(*self.keys("order_id"), *columns), "orders")
 
     def _assemble_orders(self, columns: Collection[str]) -> DataFrame:
@@ -111,23 +117,23 @@ class FeedWarehouse(StagedWarehouse):
 
         Every sum arrives partitioned by order, so the joins add no shuffle. Attribution needs another key and is last.
         """
-        events, rules, key, wanted = self.events, self.rules, self.keys("order_id"), set(columns)
-        orders = events.orders(rules.placement.is_visible)
-        if wanted & _NEED_LINES:
-            orders = attach_summary(orders, self._lines, key, rules.lines.measures())
-        if wanted & _NEED_PAYMENTS:
-            orders = attach_summary(orders, self._payments, key, order_rules.settlement_measures())
-        if wanted & _STATUSES:
-            lifecycle = events.visible("order_lifecycle_events", rules.lifecycle)
-            orders = attach_summary(orders, lifecycle, key, order_rules.lifecycle_measures())
-            orders = orders.join(rules.deletions(events), key, "left")
-        if "promo_id" in wanted:
-            applications = events.visible("order_promo_applications")
-            orders = attach_summary(orders, applications, key, rules.promotions.measures(self._cutoff))
-        if "shipped_at" in wanted:
-            orders = orders.join(self.shipments, key, "left")
-        if "customer_id" in wanted:
-            orders = rules.attribution.apply(orders, events.accounts, self.scope)
+        rules = self.rules
+        builders = {
+            "lines": self._line_sums,
+            "payments": self._settlements,
+            "lifecycle": self._fulfilments,
+            "deletions": lambda: rules.deletions(self.events),
+            "promotions": self._promo_offers,
+            "shipments": lambda: self.shipments,
+            "accounts": lambda: rules.attribution.links(self.events.accounts, self.scope),
+        }
+        needed = [name for name in builders if any(name in _INPUTS.get(column, ()) for column in columns)]
+        orders = self.events.orders(rules.placement.is_visible)
+        for name, table in for_each(self.spark, needed, lambda name: builders[name]()).items():
+            if name == "accounts":
+                orders = rules.attribution.apply(orders, table)
+            else:
+                orders = orders.join(table, self.keys("order_id"), "left")
 
         derived = {
             "channel": lambda: F.lit(None).cast("string"),
@@ -141,3 +147,19 @@ class FeedWarehouse(StagedWarehouse):
             "promo_id": rules.promotions.winner,
         }
         return orders.withColumns({name: derived[name]() for name in columns if name in derived})
+
+    def _line_sums(self) -> DataFrame:
+        rule = self.rules.lines
+        lines = self._lines if self.workspace else self.events.lines({"net_eur": rule.valuation}, with_labels=False)
+        return self.rollup(lines, "order_id", **rule.measures())
+
+    def _settlements(self) -> DataFrame:
+        return self.rollup(self._payments, "order_id", **order_rules.settlement_measures())
+
+    def _fulfilments(self) -> DataFrame:
+        log = self.events.visible("order_lifecycle_events", self.rules.lifecycle)
+        return self.rollup(log, "order_id", **order_rules.lifecycle_measures())
+
+    def _promo_offers(self) -> DataFrame:
+        applications = self.events.visible("order_promo_applications")
+        return self.rollup(applications, "order_id", **self.rules.promotions.measures(self._cutoff))

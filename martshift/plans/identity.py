@@ -100,16 +100,16 @@ class Attribution:
     guest_key: Callable[[str], Column] = address
     unmatched_guest: int | None = GUEST_ID
 
-    def apply(self, orders: DataFrame, accounts: DataFrame, scope: Scope = (), into: str = "customer_id") -> DataFrame:
-        """Add the reporting customer to orders that have ``account_id`` and ``guest_email``.
-
-        A buyer is an account or else an address, so one join serves both and the orders are shuffled once.
-        """
-        links = stack(
-            self.members(accounts, scope).selectExpr("member_id AS account_id", "canonical_id", *scope),
-            self.guests(accounts, scope).where("email_key IS NOT NULL"),
-        ).selectExpr("struct(account_id, email_key) AS _buyer", "canonical_id AS _linked_id", *scope)
+    def links(self, accounts: DataFrame, scope: Scope = ()) -> DataFrame:
+        """The customer of each known buyer. A buyer is an account or else an address, so one join serves both."""
+        members = self.members(accounts, scope).selectExpr("member_id AS account_id", "canonical_id", *scope)
+        buyers = stack(members, self.guests(accounts, scope).where("email_key IS NOT NULL"))
+        return buyers.selectExpr("struct(account_id, email_key) AS _buyer", *scope, "canonical_id AS _linked_id")
+
+    def apply(self, orders: DataFrame, links: DataFrame, into: str = "customer_id") -> DataFrame:
+        """Add the reporting customer to rows that have ``account_id`` and ``guest_email``."""
         guest = F.when(F.isnull("account_id"), self.guest_key("guest_email"))
         buyers = orders.withColumn("_buyer", F.struct("account_id", guest.alias("email_key")))
+        linked = lookup(buyers, links, [name for name in links.columns if name != "_linked_id"])
         customer = F.coalesce("_linked_id", "account_id", F.lit(self.unmatched_guest))
-        return lookup(buyers, links, ["_buyer", *scope]).withColumn(into, customer).drop("_buyer", "_linked_id")
+        return linked.withColumn(into, customer).drop("_buyer", "_linked_id")

@@ -39,8 +39,7 @@ def operational_orders(warehouse: FeedWarehouse) -> DataFrame:
 def operational_shipments(warehouse: FeedWarehouse) -> DataFrame:
     """Every shipment recorded before the cutoff, with its cancellation if that had happened by then."""
     cutoff = warehouse.events.cutoff
-    shipments = cutoff.visible(cutoff.drop_tail(warehouse.events.feed["shipments"]).distinct())
-    return shipments.select(
+    return warehouse.events.visible_once("shipments").select(
         *warehouse.scope,
         F.col("shipment_id").alias("id"),
         "order_id",
@@ -80,7 +79,8 @@ def legacy_extract(snapshot: Tables, views: DataFrame | None = None, workspace:
     def orders() -> DataFrame:
         placed = snapshot["orders"].withColumnRenamed("customer_id", "account_id")
         columns = [name for name in snapshot["orders"].columns if name != "guest_email"]
-        attributed = Attribution().apply(placed, accounts(), scope).select(*columns)
+        rule = Attribution()
+        attributed = rule.apply(placed, rule.links(accounts(), scope)).select(*columns)
         return workspace.keep(attributed, "extracted-orders") if workspace else attributed
 
     def shipments() -> DataFrame:

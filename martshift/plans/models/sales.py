@@ -16,7 +16,7 @@ def line_revenue(warehouse: Warehouse) -> DataFrame:
 
 def revenue_and_orders(warehouse: Warehouse, *keys: str) -> DataFrame:
     """``revenue_eur`` and the number of distinct orders of the dated lines, by ``keys``."""
-    per_order = warehouse.rollup(warehouse.dated_lines, "order_id", *keys, net_eur=F.sum("net_eur"))
+    per_order = warehouse.rollup(warehouse.dated_lines, "order_id", *keys, net_eur=money_sum("net_eur"))
     return warehouse.rollup(per_order, *keys, revenue_eur=money_sum("net_eur"), order_count=F.count("*"))
 
 
@@ -62,7 +62,7 @@ def product_daily_sales(warehouse: Warehouse) -> DataFrame:
 
 def category_summary(warehouse: Warehouse) -> DataFrame:
     """Units and revenue per category. SKUs that the catalog lacks are left out."""
-    sold = warehouse.rollup(warehouse.order_lines, "sku", units=F.sum("quantity"), revenue=F.sum("net_eur"))
+    sold = warehouse.rollup(warehouse.order_lines, "sku", units=F.sum("quantity"), revenue=money_sum("net_eur"))
     return warehouse.rollup(
         sold.join(warehouse.products, warehouse.product_key),
         "category",

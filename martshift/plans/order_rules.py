@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martshift.functions.clock import local_micros, local_time
-from martshift.functions.money import gross_minor, or_zero
+from martshift.functions.money import gross_minor, money_sum, or_zero
 from martshift.operators.cutoff import mask_future
 from martshift.operators.joins import lookup, summarise
 from martshift.operators.timeline import Timeline
@@ -24,6 +24,8 @@ Revocation = Callable[[Column, Column], Column]
 # (status, condition over the measures); the first condition that holds decides.
 Precedence = tuple[tuple[str, str], ...]
 
+MAX_DELETIONS_TO_JOIN = 16
+
 # The placing account was deleted while the order was still unpaid and unfulfilled.
 DELETED_WHILE_OPEN = (
     "next_deletion_at IS NOT NULL AND (least(first_capture_at, first_fulfilled_at) <= next_deletion_at) IS NOT TRUE"
@@ -86,7 +88,8 @@ def lifecycle_terms() -> dict[str, Column]:
 
 def merged(terms: dict[str, Column]) -> dict[str, Column]:
     """The measures that fold the given contributions."""
-    return {name: STATUS_MEASURES[name](term) for name, term in terms.items()}
+    merges = STATUS_MEASURES | {"captured_eur": money_sum, "refunded_eur": money_sum}
+    return {name: merges[name](term) for name, term in terms.items()}
 
 
 def settlement_measures(amount: str = "amount_eur") -> dict[str, Column]:
@@ -107,11 +110,18 @@ def lifecycle_measures() -> dict[str, Column]:
 def next_deletions(orders: DataFrame, deletions: DataFrame) -> DataFrame:
     """The distinct orders whose account was deleted after they were placed, with the first such ``next_deletion_at``.
 
-    If that deletion comes too late to cancel the order, so does every later one. Finding it by an as-of join avoids
-    pairing all orders of an account with all its deletions. ``orders`` has ``account_id`` and ``placed_at_utc``, and
-    ``deletions`` has ``customer_id`` and ``committed_at``.
+    If that deletion comes too late to cancel the order, so does every later one. ``orders`` has ``account_id`` and
+    ``placed_at_utc``, and ``deletions`` has ``customer_id`` and ``committed_at``.
+
+    A plain join does it when no account has more than a few deletions, which is checked now. Otherwise the join could
+    multiply a busy account's orders, and the two sides are merged in time order instead.
     """
     deletions = deletions.selectExpr("customer_id AS account_id", "committed_at AS at")
+    if deletions.groupBy("account_id").count().where(f"count > {MAX_DELETIONS_TO_JOIN}").isEmpty():
+        later = orders.join(deletions, "account_id").where("at > placed_at_utc")
+        order_key = [name for name in orders.columns if name not in ("account_id", "placed_at_utc")]
+        return summarise(later, order_key, {"next_deletion_at": F.min("at")})
+
     last_deletions = summarise(deletions, ["account_id"], {"_last": F.max("at")})
     placements = orders.withColumnRenamed("placed_at_utc", "at")
     exposed = lookup(placements, last_deletions, "account_id", "inner").where("at < _last").drop("_last").distinct()
@@ -132,7 +142,7 @@ class LineRule:
     contribution: Callable[[str], Column] = F.col
 
     def measures(self, value: str = "net_eur") -> dict[str, Column]:
-        return {"line_count": F.count("*"), "net_eur": F.sum(value), "total_eur": F.sum(self.contribution(value))}
+        return {"line_count": F.count("*"), "net_eur": money_sum(value), "total_eur": money_sum(self.contribution(value))}
 
 
 @dataclass(frozen=True)

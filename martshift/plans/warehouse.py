@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martshift.concurrency import shared
 from martshift.functions.clock import hours_between
 from martshift.functions.labels import GUEST_ID
+from martshift.functions.money import money_sum
 from martshift.operators.joins import lookup, summarise
 from martshift.sources.workspace import Workspace
 
@@ -26,7 +27,7 @@ def lead_time_hours() -> Column:
 # What can be asked about a customer's orders: the order columns that each measure reads, and its aggregate.
 _ACTIVITY: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
     "order_count": ((), lambda: F.count("*")),
-    "spend_eur": (("total_eur",), lambda: F.sum("total_eur")),
+    "spend_eur": (("total_eur",), lambda: money_sum("total_eur")),
     "first_order": (
         ("ranked_at", "placed_at", "total_eur"),
         lambda: F.min(F.struct("ranked_at", "order_id", "placed_at", "total_eur")),
@@ -34,7 +35,7 @@ _ACTIVITY: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
     "first_placed_at": (("placed_at",), lambda: F.min("placed_at")),
     "last_placed_at": (("placed_at",), lambda: F.max("placed_at")),
     "orders_with_lines": (("line_count",), lambda: F.count("line_count")),
-    "line_revenue_eur": (("net_eur",), lambda: F.sum("net_eur")),
+    "line_revenue_eur": (("net_eur",), lambda: money_sum("net_eur")),
     "shipped_count": (("shipped_at",), lambda: F.count("shipped_at")),
     "lead_time_hours": (("placed_at", "shipped_at"), lambda: F.sum(lead_time_hours())),
 }

@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 BATCH_DEFAULTS = {
     # Most joins here feed an aggregate on the join key. Without this, Spark leaves their hot keys unsplit.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Shuffled rows compress to some 20 bytes here, so Spark's default sizes would let one task take ten million.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash join instead of sorting both sides, where every measured partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

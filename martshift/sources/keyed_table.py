@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martshift.errors import SourceError
-from martshift.operators.joins import stack
+from martshift.operators.joins import lookup, stack
 from martshift.sources.files import Folder
 from martshift.sources.folders import literal_path
 
@@ -49,17 +49,24 @@ class KeyedTable:
         reached = self.version
         return reached is not None and reached >= version
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching``, which has some of the key columns."""
         commits = self._commits()
         if not commits:
             raise SourceError(f"no table at {self._folder.uri}")
+
+        def scan(*paths: str) -> DataFrame:
+            stored = self.spark.read.parquet(*paths)
+            if matching is None:
+                return stored
+            return lookup(stored, matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
+
         start = max(position for position, commit in enumerate(commits) if commit.kind == _FULL)
         full, *upserts = [literal_path(self._folder.child(commit.name)) for commit in commits[start:]]
-        rows = self.spark.read.parquet(full)
+        rows = scan(full)
         if not upserts:
             return rows
-        changes = self.spark.read.parquet(*upserts)
+        changes = scan(*upserts)
         if len(upserts) > 1:
             newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             changes = changes.withColumn("_rank", newest_first).where("_rank = 1")

@@ -1,57 +1,81 @@
 """Revenue per day and currency from separate streams of orders and lines, which may arrive any time apart."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martshift.functions.money import money_sum
-from martshift.operators.joins import stack, summarise
+from martshift.operators.changes import changed_rows
+from martshift.operators.joins import lookup, stack, summarise
+from martshift.plans.currency import ExchangeRates
 from martshift.plans.events import FeedEvents
 from martshift.plans.order_rules import net_minor
 from martshift.plans.rules import Rules
+from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import Workspace
 from martshift.streaming.job import FeedJob, UpsertingJob
 
-# Lines with nearby ids share a lane, so an ordinary order has one lane and a huge order up to this many.
-LANES = 1024
-_LANE = f"pmod(hash(order_line_id div 256), {LANES}) AS lane"
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a stream once: in the micro-batch in which it first arrives.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a much-repeated row is no hot key.
+    A batch's timestamp is part of its checkpoint, and is the same when the batch is replayed.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = summarise(stamped, stream.columns, {"_is_first": F.min("_batch") == F.max("_batch")})
+    return seen.where("_is_first").drop("_is_first")
 
 
 class CurrencyRevenue(FeedJob, UpsertingJob):
-    """Joins each line to its order in the stream, and adds every micro-batch of matches to the stored totals.
+    """Adds each line to the stored totals once its order is known. State is one key per order and line.
 
-    Spark does not split hot keys of a stream join. The lines of an order are therefore spread over lanes, and the order
-    is sent only to the lanes that its lines have asked for.
+    Lines meet their orders when a micro-batch is merged, not in a stream join, whose hot keys Spark cannot split.
+    Beside the totals the job therefore stores when each order was placed, and the lines that still wait for theirs.
     """
 
     streamed = ("platform_orders", "order_lines")
     keys = ("day", "currency")
 
+    def __init__(self, spark: SparkSession, home: str, every: str | None = None):
+        super().__init__(spark, home, every)
+        self._orders = KeyedTable(spark, f"{home}/orders", ["order_id"])
+        self._waiting = KeyedTable(spark, f"{home}/waiting", ["order_id", "currency", "is_line", "order_line_id"])
+
     def start(self, events: FeedEvents) -> StreamingQuery:
-        rules = Rules()
         lines = events.rates.with_exponent(events.visible("order_lines"))
-        # Each line is followed by a marker without a line id. Of an order's markers in one currency only the first
-        # gets past the deduplication, which makes the number of distinct orders a plain sum.
-        entries = lines.select(
-            "order_id", "currency", "exponent", net_minor().alias("minor"), F.expr("explode(array(order_line_id, NULL)) AS order_line_id")
-        ).selectExpr("*", _LANE)
-
-        orders = events.visible("platform_orders").selectExpr("order_id", "committed_at AS placed_at_utc")
-        lanes = entries.select("order_id", "lane").distinct().join(orders.dropDuplicates(["order_id"]), "order_id")
-        matched = entries.dropDuplicates(["order_id", "currency", "order_line_id"]).join(lanes, ["order_id", "lane"])
-
-        valued = events.rates.convert(matched, F.col("minor"), {"net_eur": rules.lines.valuation})
-        additions = valued.select(
-            rules.placement.day().alias("day"),
+        # Each line also announces its order in its currency. Only the first such announcement is new, which makes the
+        # number of distinct orders a plain count.
+        entries = lines.withColumn("minor", net_minor()).selectExpr(
+            "order_id",
             "currency",
-            F.expr("IF(order_line_id IS NULL, NULL, net_eur) AS revenue_eur"),
-            F.expr("IF(order_line_id IS NULL, 1, 0) AS order_count"),
+            "exponent",
+            "stack(2, true, order_line_id, minor, false, 0L, NULL) AS (is_line, order_line_id, minor)",
         )
-        return self._start_upserts(additions, "append")
+        orders = events.visible("platform_orders").selectExpr("order_id", "committed_at AS placed_at_utc")
+        return self._start_upserts(first_sightings(stack(entries, orders)), partial(self._merge, events.rates))
+
+    def _merge(self, rates: ExchangeRates, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        """The waiting lines are updated last, so a batch that is replayed after a stop finds them as they were."""
+        orders = batch.where("placed_at_utc IS NOT NULL").select("order_id", "placed_at_utc")
+        self._orders.upsert(batch_id, orders)
+        entries = batch.where("placed_at_utc IS NULL").drop("placed_at_utc")
+        released = entries.limit(0) if self._waiting.version is None else self._waiting.read(orders.select("order_id"))
+        entries = stack(entries, released)
+        placed = lookup(entries, workspace.keep(self._orders.read(batch.select("order_id")), "known"), "order_id")
+
+        rules = Rules()
+        valued = rates.convert(placed.where("placed_at_utc IS NOT NULL"), F.col("minor"), {"eur": rules.lines.valuation})
+        measures = {"revenue_eur": money_sum("eur"), "order_count": F.expr("count_if(NOT is_line)")}
+        self._add(batch_id, summarise(valued, [rules.placement.day().alias("day"), "currency"], measures))
+        self._waiting.upsert(batch_id, placed.where("placed_at_utc IS NULL").drop("placed_at_utc"), released)
 
-    def _merge(self, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        totals = {"revenue_eur": money_sum("revenue_eur"), "order_count": F.sum("order_count")}
-        added = summarise(batch, self.keys, totals)
+    def _add(self, batch_id: int, additions: DataFrame) -> None:
+        totals = additions
         if self.table.version is not None:
-            added = summarise(stack(added, self.table.read().join(added, list(self.keys), "left_semi")), self.keys, totals)
-        self.table.upsert(batch_id, added)
+            stored = self.table.read()
+            sums = {"revenue_eur": money_sum("revenue_eur"), "order_count": F.sum("order_count")}
+            totals = changed_rows(stored, summarise(stack(stored, additions), self.keys, sums), self.keys)
+        self.table.upsert(batch_id, totals)

@@ -16,7 +16,7 @@ class CustomerState(FeedJob, UpsertingJob):
     keys = ("id",)
 
     def start(self, events: FeedEvents) -> StreamingQuery:
-        return self._start_upserts(events.accounts.selectExpr("customer_id AS id", *PROFILE, "deleted_at"), "update")
+        return self._start_upserts(events.accounts.selectExpr("customer_id AS id", *PROFILE, "deleted_at"), self._merge)
 
-    def _merge(self, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+    def _merge(self, batch: DataFrame, batch_id: int, _workspace: Workspace) -> None:
         self.table.upsert(batch_id, batch)

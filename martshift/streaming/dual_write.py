@@ -29,9 +29,9 @@ class DualWriteCheck(UpsertingJob):
         sides = {"platform_minor": platform, "legacy_minor": legacy}
         amounts = stack(*[side.selectExpr("payment_id", f"amount_minor AS {name}") for name, side in sides.items()])
         paired = summarise(amounts, self.keys, {name: F.max(name) for name in sides})
-        return self._start_upserts(paired.selectExpr("payment_id", f"{_VERDICT} AS verdict", *sides), "update")
+        return self._start_upserts(paired.selectExpr("payment_id", f"{_VERDICT} AS verdict", *sides), self._merge)
 
-    def _merge(self, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+    def _merge(self, batch: DataFrame, batch_id: int, _workspace: Workspace) -> None:
         cleared = None
         if self.table.version is not None:
             cleared = self.table.read().join(batch.where("verdict IS NULL"), "payment_id", "left_semi")

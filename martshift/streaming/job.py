@@ -1,6 +1,7 @@
 """What the streaming jobs have in common: their folder, their checkpoint and how they are triggered."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from martshift.sources.folders import SourceFolder, replacing
 from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import Workspace
 
+# (rows of a micro-batch, its number, space for intermediate tables): upserts the batch under that number.
+Merge = Callable[[DataFrame, int, Workspace], None]
+
 
 class StreamingJob(ABC):
     """A stream with its checkpoint and its tables in the folder ``home``.
@@ -60,16 +64,10 @@ class UpsertingJob(StreamingJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @abstractmethod
-    def _merge(self, batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        """Upsert one micro-batch into ``table`` as version ``batch_id``."""
-
-    def _start_upserts(self, updates: DataFrame, output_mode: str) -> StreamingQuery:
+    def _start_upserts(self, updates: DataFrame, merge: Merge) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
             with Workspace(self.spark) as workspace:
                 # Every batch is computed exactly once, even a replayed one: that is what commits its state.
-                stored = workspace.keep(batch, "batch")
-                if not self.table.has_reached(batch_id):
-                    self._merge(stored, batch_id, workspace)
+                merge(workspace.keep(batch, "batch"), batch_id, workspace)
 
-        return self._start(updates.writeStream.outputMode(output_mode).foreachBatch(process))
+        return self._start(updates.writeStream.outputMode("update").foreachBatch(process))

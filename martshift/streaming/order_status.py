@@ -41,7 +41,7 @@ class OrderStatus(FeedJob, UpsertingJob):
         )
         merges = {"account_id": F.min, "placed_at_utc": F.min} | order_rules.STATUS_MEASURES
         measures = {name: merge(name) for name, merge in merges.items() if name in log.columns}
-        return self._start_upserts(summarise(log, ["order_id", "deleted_account", "deleted_at"], measures), "update")
+        return self._start_upserts(summarise(log, ["order_id", "deleted_account", "deleted_at"], measures), self._merge)
 
     def read(self) -> DataFrame:
         return self.table.read().select("order_id", "captured_eur", "refunded_eur", "status")

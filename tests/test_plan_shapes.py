@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martshift.operators import timeline
-from martshift.plans import identity
+from martshift.plans import identity, order_rules
 from martshift.plans.currency import ExchangeRates
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
@@ -20,6 +20,8 @@ NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_SHOWS_EARLY = NOTHING_IS_SMALL | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    # A partition is split between the tasks that wrote it, so small inputs must not be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }
 
 
@@ -87,6 +89,13 @@ def test_slicing_hot_histories_changes_no_result(spark, awkward_folder, monkeypa
     assert_matches_sql(query(spark, awkward_folder), oracle.statement(query.__name__), awkward_folder)
 
 
+def test_accounts_with_many_deletions_take_the_as_of_join(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(order_rules, "MAX_DELETIONS_TO_JOIN", 1)
+    cascade = staging.deletion_cascade(spark, awkward_folder)
+    assert "Window" in planned(cascade)
+    assert_matches_sql(cascade, oracle.statement("deletion_cascade"), awkward_folder)
+
+
 def test_rates_are_broadcast_only_within_their_bound(awkward_tables, configure):
     configure(NOTHING_IS_SMALL)
     tables = awkward_tables["fx_daily"], awkward_tables["currencies"]
