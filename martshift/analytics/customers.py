@@ -20,11 +20,12 @@ from martshift.sources.workspace import Workspace, fresh_path, write_through
 SKETCH_LOG_SIZE = 14
 
 
-def _customer_months(warehouse: Warehouse, *sums: str) -> DataFrame:
+def _customer_months(warehouse: Warehouse, *amounts: str) -> DataFrame:
     """Per buyer and month with an order: ``order_count`` and the sums of the given order columns."""
-    orders = warehouse.orders("customer_id", "placed_at", *sums).where(NOT_GUEST)
+    orders = warehouse.orders("customer_id", "placed_at", *amounts).where(NOT_GUEST)
     month = start_of_month(F.col("placed_at")).alias("month")
-    return warehouse.rollup(orders, "customer_id", month, order_count=F.count("*"), **{name: F.sum(name) for name in sums})
+    totals = {name: money_sum(name) for name in amounts}
+    return warehouse.rollup(orders, "customer_id", month, order_count=F.count("*"), **totals)
 
 
 def cohort_retention(warehouse: Warehouse) -> DataFrame:
@@ -42,8 +43,8 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
         spend_eur=money_sum("total_eur"),
     )
     cohort_size = F.max("active_customers").over(Window.partitionBy(*warehouse.keys("cohort_month")))
-    sized = cells.withColumn("cohort_size", cohort_size)
-    return sized.withColumn("retention_pct", ratio_pct(F.col("active_customers"), F.col("cohort_size"))).drop("cohort_size")
+    retention = ratio_pct(F.col("active_customers"), F.col("cohort_size"))
+    return cells.withColumn("cohort_size", cohort_size).withColumn("retention_pct", retention).drop("cohort_size")
 
 
 def monthly_buyers(warehouse: Warehouse) -> DataFrame:

@@ -37,7 +37,8 @@ def _daily_balances(movements: DataFrame, key: str, cutoff: Cutoff) -> DataFrame
 def status_backlog(events: FeedEvents) -> DataFrame:
     """How many orders stood in each status at the end of every day. Each change moves one order between two counts."""
     moves = order_status_history(events).select(
-        local_date("changed_at").alias("day"), F.expr("stack(2, from_status, -1, to_status, 1) AS (status, order_count)")
+        local_date("changed_at").alias("day"),
+        F.expr("stack(2, from_status, -1, to_status, 1) AS (status, order_count)"),
     )
     balances = _daily_balances(moves.where("status IS NOT NULL"), "status", events.cutoff)
     return balances.where("order_count > 0").select("day", "status", "order_count")

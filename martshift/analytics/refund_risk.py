@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -40,7 +41,7 @@ def refund_risk_scores(events: FeedEvents, train_before: datetime = TRAIN_BEFORE
     """Fit a logistic regression to the orders placed before ``train_before``, and score the later ones.
 
     The model sees an order's lines, the refund share of their categories among the training orders, and the account's
-    profile at placement. ``was_refunded`` is returned beside ``score`` so that the model can be judged on held-out data.
+    profile at placement. ``was_refunded`` stands beside ``score``, to measure the model on held-out data.
     """
     with Workspace(events.spark) as workspace:
         orders = workspace.keep(_labelled_orders(events, Cutoff(train_before)), "orders")
@@ -65,7 +66,7 @@ def _labelled_orders(events: FeedEvents, train_before: Cutoff) -> DataFrame:
 
 def _with_features(events: FeedEvents, orders: DataFrame, workspace: Workspace) -> DataFrame:
     lines = lookup(events.feed["order_lines"], events.feed["products"].select("sku", "category"), "sku")
-    lines = lookup(lines, orders, "order_id", "inner").dropDuplicates(["order_id", "order_line_id"])
+    lines = lookup(lines, orders, "order_id", "inner").dropDuplicates(["order_id", "order_line_id", "category"])
     lines = workspace.keep(
         lines.select("order_id", "category", "quantity", "discount_minor", "was_refunded", "is_training"), "lines"
     )
@@ -97,10 +98,10 @@ def _fit_and_score(training: DataFrame, later: DataFrame) -> DataFrame:
         # With a single outcome there is nothing to tell apart; the rule of succession gives a rate.
         return later.withColumn("score", F.lit((refunded + 1) / (seen + 2)))
 
-    def vectorised(orders: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(numFeatures=_PROFILE_BUCKETS, inputCols=_PROFILE_FEATURES, outputCol="hashed")
-        return VectorAssembler(inputCols=[*_FEATURES, "hashed"], outputCol="features").transform(hasher.transform(orders))
-
-    learner = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = learner.fit(vectorised(training).withColumn("label", F.col("was_refunded").cast("double")))
-    return model.transform(vectorised(later)).withColumn("score", vector_to_array("probability")[1])
+    steps = [
+        FeatureHasher(numFeatures=_PROFILE_BUCKETS, inputCols=_PROFILE_FEATURES, outputCol="hashed"),
+        VectorAssembler(inputCols=[*_FEATURES, "hashed"], outputCol="features"),
+        LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE),
+    ]
+    model = Pipeline(stages=steps).fit(training.withColumn("label", F.col("was_refunded").cast("double")))
+    return model.transform(later).withColumn("score", vector_to_array("probability")[1])

@@ -1,6 +1,7 @@
 """Command line: build marts, check a migration, and keep tables current.
 
-Every command prints a report. The exit status is 0 on success, 1 if a check finds something, and 2 if the input is unusable.
+Every command prints a report. The exit status is 0 on success, 1 if a check finds something, and 2 if the input is
+unusable.
 """
 
 import argparse
@@ -110,9 +111,10 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _parity(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Compare the direct route from a feed with the route through the legacy extract."""
+    """Compare the marts of a feed with those of a legacy extract, by default one rebuilt from the feed."""
+    extract = SourceFolder(spark, args.extract, LEGACY).verified() if args.extract else None
     compare = parity.staging_parity if args.staging else parity.route_parity
-    return Outcome(compare(spark, _feed(spark, args)), _ROUTES_DIFFER)
+    return Outcome(compare(spark, _feed(spark, args), extract=extract), _ROUTES_DIFFER)
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -138,7 +140,8 @@ def _matrix(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _columns(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Prove that columns of a legacy extract reach no mart."""
-    report = impact.column_impact(spark, SourceFolder(spark, args.data, LEGACY).verified(), [*args.unused, *args.controls])
+    extract = SourceFolder(spark, args.data, LEGACY).verified()
+    report = impact.column_impact(spark, extract, [*args.unused, *args.controls])
     declared = report.withColumn("declared_unused", F.col("column_name").isin(*args.unused))
     return Outcome(declared, "declared_unused AND changed_rows > 0")
 
@@ -191,6 +194,7 @@ _OPTIONS: dict[str, dict] = {
     "--data": {"required": True, "help": "input folder"},
     "--out": {"required": True, "help": "output folder"},
     "--legacy": {"required": True, "help": "folder with the legacy payments"},
+    "--extract": {"help": "folder with a legacy extract"},
     "--manifest": {"required": True, "help": "JSON object from relative path to SHA-256"},
     "--source": {"choices": build.MART_SOURCES, "default": "feed", "help": "what the input folder holds"},
     "--cutoff": {"type": _instant, "help": "ISO instant with offset; default: the feed's own"},
@@ -211,7 +215,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Outcome]
     "rebuild": (_rebuild, "--data --out --cutoff"),
     "extract": (_extract, "--data --out"),
     "compare": (_compare, "a b"),
-    "parity": (_parity, "--data --staging"),
+    "parity": (_parity, "--data --extract --staging"),
     "backtest": (_backtest, "--data --days"),
     "audit": (_audit, "--data --require-silence"),
     "impact": (_impact, "--data --variants"),

@@ -104,9 +104,13 @@ def _during(time: str, since: Cutoff, until: Cutoff) -> Column:
 
 def _touched_orders(feed: Tables, since: Cutoff, until: Cutoff) -> DataFrame:
     """The orders that have an event of their own, or a deletion of their account, between two cutoffs."""
-    own = [feed[name].where(_during(time, since, until)) for name, times in _ORDER_EVENT_TIMES.items() for time in times]
-    deletions = feed["customer_status_events"].where("event_type = 'deleted'").where(_during("committed_at", since, until))
-    orphaned = lookup(feed["platform_orders"], deletions.select("customer_id").distinct(), "customer_id", "left_semi")
+
+    def recent(table: str, time: str) -> DataFrame:
+        return feed[table].where(_during(time, since, until))
+
+    own = [recent(table, time) for table, times in _ORDER_EVENT_TIMES.items() for time in times]
+    deleted = recent("customer_status_events", "committed_at").where("event_type = 'deleted'").select("customer_id")
+    orphaned = lookup(feed["platform_orders"], deleted.distinct(), "customer_id", "left_semi")
     return stack(*[rows.select("order_id") for rows in (*own, orphaned)]).distinct()
 
 

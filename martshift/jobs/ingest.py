@@ -104,7 +104,8 @@ class _RowChecks:
         return lookup(rows, accounts, "customer_id"), F.expr("customer_id IS NOT NULL AND is_account IS NULL")
 
     def unknown_sku(self, _table: str, rows: DataFrame) -> tuple[DataFrame, Column]:
-        return lookup(rows, self._feed["products"].selectExpr("sku", "true AS is_product"), "sku"), F.isnull("is_product")
+        products = self._feed["products"].selectExpr("sku", "true AS is_product")
+        return lookup(rows, products, "sku"), F.isnull("is_product")
 
     def unknown_currency(self, _table: str, rows: DataFrame) -> tuple[DataFrame, Column]:
         return self._events.rates.with_exponent(rows, keep_unlisted=True), F.isnull("exponent")
@@ -114,9 +115,8 @@ class _RowChecks:
         rules = Rules()
         is_line = table == "order_lines"
         minor, valuation = (net_minor(), rules.lines.valuation) if is_line else (F.col("amount_minor"), rules.payments)
-        is_staged = (
-            (F.col("committed_at") < self._events.cutoff.literal) & F.isnotnull("exponent") & F.isnotnull(valuation.priced_at)
-        )
+        is_visible = F.col("committed_at") < self._events.cutoff.literal
+        is_staged = is_visible & F.isnotnull("exponent") & F.isnotnull(valuation.priced_at)
         return self._events.rates.convert(rows, minor, {"eur": valuation}), is_staged & F.isnull("eur")
 
     def overlapping_version(self, _table: str, rows: DataFrame) -> tuple[DataFrame, Column]:

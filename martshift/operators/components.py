@@ -12,7 +12,7 @@ from martshift.sources.workspace import Workspace
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """For a table of two node columns: each ``node`` with its component's smallest node, ``root``. Roots have no row."""
+    """From a table of node pairs, each ``node`` with its component's smallest, its ``root``. Roots have no row."""
     a, b = links.columns
     edges = links.selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low").where("high != low").distinct()
     edges = workspace.keep(edges, "edges")

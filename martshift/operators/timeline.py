@@ -79,7 +79,7 @@ class Timeline:
             # No key is large, so a single shuffle by key can serve both the grouping and the window.
             events = events.repartition(self.key)
         moments = summarise(events, [self.key, self.time], {name: merge(name) for name, merge in measures.items()})
-        states = self._scan(moments, measures).withColumn("state", state)
+        states = self._scan(moments, measures, carried_from=events).withColumn("state", state)
         compared = states.withColumn("previous", F.lag("state").over(self._window()))
         changed = self._without_carries(compared).where("NOT (state <=> previous)")
         return changed.select(self.key, self.time, "previous", "state")
@@ -96,10 +96,18 @@ class Timeline:
         matched = self.running(merged, {into: F.min if forward else F.max}, backward=forward, strict=forward)
         return matched.where("_is_left").drop("_is_left")
 
-    def _scan(self, rows: DataFrame, measures: Measures, backward: bool = False, strict: bool = False) -> DataFrame:
+    def _scan(
+        self,
+        rows: DataFrame,
+        measures: Measures,
+        backward: bool = False,
+        strict: bool = False,
+        carried_from: DataFrame | None = None,
+    ) -> DataFrame:
+        """The running measures of ``rows`` and carries. ``carried_from`` is a cheaper table with the same totals."""
         if self.slice_micros is not None:
-            rows = self._sliced(rows)
-            rows = stack(rows, self._carries(rows, measures, backward))
+            carries = self._carries(self._sliced(rows if carried_from is None else carried_from), measures, backward)
+            rows = stack(self._sliced(rows), carries)
         so_far = self._window(backward).rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
         return rows.withColumns({name: merge(name).over(so_far) for name, merge in measures.items()})
 

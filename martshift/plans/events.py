@@ -115,7 +115,8 @@ class FeedEvents:
     def payments(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """The visible payments with a column per valuation. In an unlisted currency, ``exponent`` is null."""
         once = self.cutoff.drop_tail(self.feed["payment_events"]).dropDuplicates(["payment_id", "kind", "currency"])
-        valued = self.rates.convert(self.rates.with_exponent(once, keep_unlisted=True), F.col("amount_minor"), valuations)
+        scaled = self.rates.with_exponent(once, keep_unlisted=True)
+        valued = self.rates.convert(scaled, F.col("amount_minor"), valuations)
         return self.cutoff.spread(self.keep(valued, "payments"))
 
     @shared

@@ -1,6 +1,6 @@
 """Replaying the feed: not the state at the cutoff, but every state on the way there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martshift.operators.joins import attach_summary, stack
@@ -33,19 +33,26 @@ def _with_milestones(events: FeedEvents) -> DataFrame:
     return attach_summary(orders, events.visible("order_lifecycle_events"), key, fulfilment)
 
 
+def status_contributions(events: FeedEvents, rules: Rules = Rules()) -> DataFrame:
+    """Payments and fulfilment events as one log of what each adds to its order's ``STATUS_MEASURES``."""
+
+    def contributions(log: DataFrame, terms: dict[str, Column]) -> DataFrame:
+        return log.select("order_id", "committed_at", *[term.alias(name) for name, term in terms.items()])
+
+    return stack(
+        contributions(events.payments({"amount_eur": rules.payments}), order_rules.payment_terms()),
+        contributions(events.visible("order_lifecycle_events"), order_rules.lifecycle_terms()),
+    )
+
+
 def order_status_history(events: FeedEvents, rules: Rules = Rules()) -> DataFrame:
-    """Every status change of every order up to a single cutoff. Events before an order take effect when it is placed."""
+    """Every status change of every order up to a single cutoff. Earlier events act when the order is placed."""
     moment = ("order_id", "committed_at")
     logs = ("payment_events", "order_lifecycle_events")
     timeline = Timeline.measured(*moment, census=stack(*[events.visible(name).select(*moment) for name in logs]))
-
-    def contributions(log: DataFrame, terms: dict) -> DataFrame:
-        return log.select(*moment, *[term.alias(name) for name, term in terms.items()])
-
     happenings = stack(
         events.orders().selectExpr("order_id", "placed_at_utc AS committed_at", "true AS is_placed"),
-        contributions(events.payments({"amount_eur": rules.payments}), order_rules.payment_terms()),
-        contributions(events.visible("order_lifecycle_events"), order_rules.lifecycle_terms()),
+        status_contributions(events, rules),
         events.next_deletions.selectExpr("*", "next_deletion_at AS committed_at"),
     )
     status = F.when(F.col("is_placed"), order_rules.order_status(rules.status))

@@ -142,7 +142,9 @@ class LineRule:
     contribution: Callable[[str], Column] = F.col
 
     def measures(self, value: str = "net_eur") -> dict[str, Column]:
-        return {"line_count": F.count("*"), "net_eur": money_sum(value), "total_eur": money_sum(self.contribution(value))}
+        """An order's number of lines, the plain sum of their ``value``, and its total."""
+        total = money_sum(self.contribution(value))
+        return {"line_count": F.count("*"), "net_eur": money_sum(value), "total_eur": total}
 
 
 @dataclass(frozen=True)

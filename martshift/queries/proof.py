@@ -48,7 +48,7 @@ def rule_impact_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_regression_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of all catalogued mistakes the parity check catches at which of the nine past cutoffs, and in what marts."""
+    """Which of 38 mistakes the parity check catches at which of the nine past cutoffs, and in what marts."""
     return impact.regression_matrix(spark, SourceFolder(spark, folder), variants.ALL, parity.midnights())
 
 

@@ -2,7 +2,8 @@
 WITH profiles AS (
     SELECT DISTINCT ON (customer_id, valid_from) * FROM customer_versions ORDER BY email, segment, region
 ), standings AS (
-    SELECT customer_id, committed_at, bool_or(event_type = 'deleted') AS deleted FROM customer_status_events GROUP BY ALL
+    SELECT customer_id, committed_at, bool_or(event_type = 'deleted') AS deleted
+    FROM customer_status_events GROUP BY ALL
 ), moments AS (
     SELECT customer_id, valid_from AS moment FROM profiles UNION SELECT customer_id, committed_at FROM standings
 ), states AS (

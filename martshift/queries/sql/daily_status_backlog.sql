@@ -6,5 +6,8 @@ WITH stays AS (
     FROM order_status_history
 )
 SELECT CAST(midnight AS DATE) AS day, status, count(*) AS order_count
-FROM (SELECT status, unnest(generate_series(entered, coalesce(departed - 1, final_day), INTERVAL 1 DAY)) AS midnight FROM stays)
+FROM (
+    SELECT status, unnest(generate_series(entered, coalesce(departed - 1, final_day), INTERVAL 1 DAY)) AS midnight
+    FROM stays
+)
 GROUP BY ALL

@@ -10,7 +10,8 @@ WITH log AS (
     UNION ALL BY NAME
     SELECT order_id, committed_at AS happened FROM placed_orders
 ), moments AS (
-    SELECT DISTINCT order_id, greatest(happened, committed_at) AS changed_at FROM log JOIN placed_orders USING (order_id)
+    SELECT DISTINCT order_id, greatest(happened, committed_at) AS changed_at
+    FROM log JOIN placed_orders USING (order_id)
 ), known AS (
     SELECT order_id, changed_at, sum(amount_eur) FILTER (kind = 'capture') AS taken,
            sum(amount_eur) FILTER (kind = 'refund') AS returned, bool_or(cancels) AS is_cancelled,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ _FULL, _UPSERT, _DONE = "full", "upsert", ".done"
 class _Commit(NamedTuple):
     version: int
     kind: str
+    attempt: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:020d}.{self.kind}"
+        return f"{self.version:020d}.{self.kind}.{self.attempt}"
 
 
 class KeyedTable:
@@ -31,7 +33,7 @@ class KeyedTable:
 
     The caller numbers the commits, by micro-batch or by cutoff, so ``version`` records how far the table has come. A
     commit counts only once its marker file exists. A stopped write therefore leaves the table as it was, and a repeated
-    one is skipped. Finished commits are never changed or removed. There must be only one writer at a time.
+    one is skipped. Nothing is ever overwritten or removed. There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -77,15 +79,16 @@ class KeyedTable:
         commits = self._commits()
         if commits and commits[-1].version >= version:
             return
-        commit = _Commit(version, _FULL)
+        kind = _FULL
         if commits:
             gone = [] if removed is None else [removed.selectExpr(*self.keys, "true AS _removed")]
             rows = stack(rows.selectExpr("*", "false AS _removed"), *gone).selectExpr("*", f"{version}L AS _version")
             if all(earlier.kind == _UPSERT for earlier in commits[-MAX_PENDING_UPSERTS:]):
                 rows = self._apply(self.read(), rows)
             else:
-                commit = _Commit(version, _UPSERT)
-        rows.write.mode("overwrite").parquet(self._folder.child(commit.name))
+                kind = _UPSERT
+        commit = _Commit(version, kind, uuid4().hex)
+        rows.write.parquet(self._folder.child(commit.name))
         self._folder.touch(commit.name + _DONE)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,4 +97,4 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         markers = [entry.split(".") for entry in self._folder.entries() if entry.endswith(_DONE)]
-        return sorted(_Commit(int(version), kind) for version, kind, _ in markers)
+        return sorted(_Commit(int(version), kind, attempt) for version, kind, attempt, _ in markers)

@@ -66,8 +66,8 @@ class CurrencyRevenue(FeedJob, UpsertingJob):
         entries = stack(entries, released)
         placed = lookup(entries, workspace.keep(self._orders.read(batch.select("order_id")), "known"), "order_id")
 
-        rules = Rules()
-        valued = rates.convert(placed.where("placed_at_utc IS NOT NULL"), F.col("minor"), {"eur": rules.lines.valuation})
+        rules, matched = Rules(), placed.where("placed_at_utc IS NOT NULL")
+        valued = rates.convert(matched, F.col("minor"), {"eur": rules.lines.valuation})
         measures = {"revenue_eur": money_sum("eur"), "order_count": F.expr("count_if(NOT is_line)")}
         self._add(batch_id, summarise(valued, [rules.placement.day().alias("day"), "currency"], measures))
         self._waiting.upsert(batch_id, placed.where("placed_at_utc IS NULL").drop("placed_at_utc"), released)

@@ -8,7 +8,7 @@ from martshift.functions.money import or_zero
 from martshift.operators.joins import lookup, stack, summarise
 from martshift.plans import order_rules
 from martshift.plans.events import FeedEvents, placements
-from martshift.plans.rules import Rules
+from martshift.plans.history import status_contributions
 from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import Workspace
 from martshift.streaming.job import FeedJob, UpsertingJob
@@ -30,13 +30,9 @@ class OrderStatus(FeedJob, UpsertingJob):
         self._deletions = KeyedTable(spark, f"{home}/deletions", ["customer_id", "committed_at"])
 
     def start(self, events: FeedEvents) -> StreamingQuery:
-        def contributions(log: DataFrame, terms: dict) -> DataFrame:
-            return log.select("order_id", *[term.alias(name) for name, term in terms.items()])
-
         log = stack(
             placements(events.visible("platform_orders")),
-            contributions(events.payments({"amount_eur": Rules().payments}), order_rules.payment_terms()),
-            contributions(events.visible("order_lifecycle_events"), order_rules.lifecycle_terms()),
+            status_contributions(events),
             events.deletions.selectExpr("customer_id AS deleted_account", "committed_at AS deleted_at"),
         )
         merges = {"account_id": F.min, "placed_at_utc": F.min} | order_rules.STATUS_MEASURES
@@ -58,5 +54,5 @@ class OrderStatus(FeedJob, UpsertingJob):
             orders = workspace.keep(stack(orders, exposed.join(orders, "order_id", "left_anti")), "revised")
 
         placed = orders.select("order_id", "account_id", "placed_at_utc")
-        with_deletion = orders.join(order_rules.next_deletions(placed, self._deletions.read()), "order_id", "left")
-        self.table.upsert(batch_id, with_deletion.withColumn("status", order_rules.order_status()).drop("next_deletion_at"))
+        orders = orders.join(order_rules.next_deletions(placed, self._deletions.read()), "order_id", "left")
+        self.table.upsert(batch_id, orders.withColumn("status", order_rules.order_status()).drop("next_deletion_at"))

@@ -128,7 +128,7 @@ class Shop:
             return time < self.cutoff or (inclusive in wrong and time == self.cutoff)
 
         accounts = []
-        versions = [version for version in self.feed.customer_versions if seen(version.valid_from, "inclusive_versions")]
+        versions = [row for row in self.feed.customer_versions if seen(row.valid_from, "inclusive_versions")]
         for key, own in sorted(grouped(versions, lambda version: version.customer_id).items()):
             start = (min if "earliest_version" in wrong else max)(version.valid_from for version in own)
             email, segment, region = min(version[1:4] for version in own if version.valid_from == start)
@@ -158,7 +158,7 @@ class Shop:
 
         def customer(order: tuple) -> int | None:
             if order.customer_id is not None:
-                return order.customer_id if "no_remap" in self.wrong else merged.get(order.customer_id, order.customer_id)
+                return ({} if "no_remap" in self.wrong else merged).get(order.customer_id, order.customer_id)
             unmatched = None if "null_guest" in self.wrong else 0
             if order.guest_email is None or "no_guest_link" in self.wrong:
                 return unmatched
@@ -186,7 +186,8 @@ class Shop:
                 order.total = sum((eur for eur in values if eur > 0 or "clip_negative_lines" not in self.wrong), ZERO)
                 order.status = self._status(order, raw_payments[key], lifecycle[key])
                 order.promo = self._promo(order, applications[key])
-                order.shipped_at = min((wall(row.shipped_at) for row in shipments[key] if self._stands(row)), default=None)
+                dispatches = [wall(row.shipped_at) for row in shipments[key] if self._stands(row)]
+                order.shipped_at = min(dispatches, default=None)
                 orders.append(order)
         return orders
 

@@ -75,6 +75,9 @@ def awkward_feed(seed: int = 1, orders: int = 600) -> Feed:
         anywhere = utc("2025-03-01") + draw.randrange(322 * 86_400_000_000) * MICRO
         return pick(boundaries) if draw.random() < 0.45 else anywhere
 
+    def maybe_instant() -> datetime | None:
+        return pick([None, instant()])
+
     def email() -> str:
         spelling = pick([str, str, str, str.upper, str.title, " {}".format, "{} ".format, "\t{}".format])
         return pick(["", "guest"]) if draw.random() < 0.04 else spelling(f"zoë{draw.randrange(70)}@shop.test")
@@ -102,7 +105,7 @@ def awkward_feed(seed: int = 1, orders: int = 600) -> Feed:
     codes = ["PROMO-SAVE10", "PROMO-SAVE", "promo-save10", " PROMO-SAVE10", "WELCOME", "Welcome", ""]
     feed = make_feed(
         customer_versions=[
-            (account(), email(), label("basic", "vip", "VIP"), label("north", "south"), instant(), pick([None, instant()]))
+            (account(), email(), label("basic", "vip", "VIP"), label("north", "south"), instant(), maybe_instant())
             for _ in range(230)
         ],
         customer_status_events=[(account(), pick(["deleted", "restored"]), instant()) for _ in range(130)],
@@ -121,9 +124,9 @@ def awkward_feed(seed: int = 1, orders: int = 600) -> Feed:
         ],
         order_lifecycle_events=[(n, *event) for n, event in enumerate(lifecycle)],
         order_promo_applications=[
-            (order() // 2, pick([1, 1, 2, 3]), pick(codes), instant(), pick([None, instant()])) for _ in range(orders)
+            (order() // 2, pick([1, 1, 2, 3]), pick(codes), instant(), maybe_instant()) for _ in range(orders)
         ],
-        shipments=[(n, order(), instant(), pick([None, instant()]), instant()) for n in range(orders)],
+        shipments=[(n, order(), instant(), maybe_instant(), instant()) for n in range(orders)],
         products=[(f"S{n}", f'Item "{n}",\nboxed', label("toys", "Toys", "tools")) for n in range(12)],
         currencies=[("EUR", 2), ("USD", 2), ("JPY", 0), ("KWD", 3), ("CLF", 4), ("LATE", 1), ("NONE", 2)],
         fx_daily=[

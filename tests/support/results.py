@@ -37,7 +37,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected)
 
 

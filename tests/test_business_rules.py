@@ -63,7 +63,12 @@ def test_each_amount_takes_the_fixing_in_force(shop):
     warehouse = shop(
         fx_daily=[(date(2025, 4, 17), "USD", Decimal("0.90")), (date(2025, 4, 22), "USD", Decimal("0.95"))],
         platform_orders=[order(1, at=before), order(2, at=utc("2025-04-17 13:00")), order(3, at=utc("2025-12-01"))],
-        order_lines=[line(1, 10_000, "USD", at=after), line(2, 10_000, "USD"), line(3, 10_000, "USD"), line(3, 1, "usd")],
+        order_lines=[
+            line(1, 10_000, "USD", at=after),
+            line(2, 10_000, "USD"),
+            line(3, 10_000, "USD"),
+            line(3, 1, "usd"),
+        ],
         payment_events=[payment(1, "capture", 10_000, after, "USD", occurred=before)],
     )
     assert by_key(warehouse.orders("net_eur", "line_count", "captured_eur")) == {

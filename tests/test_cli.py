@@ -42,6 +42,7 @@ def test_a_migration_from_start_to_finish(run, plain_folder, tmp_path):
         ("build", "--source", "legacy", "--data", extract, "--out", old),
         ("build", "--data", plain_folder, "--out", new),
         ("compare", old, new),
+        ("parity", "--data", plain_folder, "--extract", extract, "--staging"),
         ("audit", "--data", plain_folder, "--require-silence"),
         ("columns", "--data", extract, "--controls", "orders.status"),
         ("advance", "refund-rate", "--data", plain_folder, "--out", tmp_path / "refunds"),

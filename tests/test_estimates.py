@@ -39,9 +39,11 @@ def test_percentiles_are_real_lead_times_of_nearly_the_right_rank(spark, medium_
 
 def test_buyer_estimates_are_within_five_percent(spark, medium_folder):
     shop = Shop(read_feed(medium_folder))
-    regions = grouped([order for order in shop.orders if order.customer], lambda order: label(shop.profile(order, "region")))
+    attributed = [order for order in shop.orders if order.customer]
+    regions = grouped(attributed, lambda order: label(shop.profile(order, "region")))
     rows = bag(analytics.monthly_buyers_approx(spark, medium_folder))
-    assert {row[:2]: row[2] for row in rows} == Counter((name, month(order)) for name in regions for order in regions[name])
+    order_counts = Counter((name, month(order)) for name in regions for order in regions[name])
+    assert {row[:2]: row[2] for row in rows} == order_counts
     for region, first_day, _, buyers, to_date in rows:
         in_month = len({order.customer for order in regions[region] if month(order) == first_day})
         so_far = len({order.customer for order in regions[region] if month(order) <= first_day})
@@ -59,7 +61,8 @@ def test_refund_scores_rank_held_out_orders_as_well_as_category_rates(spark, med
     }
     category = {product.sku: product.category for product in feed["products"]}
     lines = [line for line in set(feed["order_lines"]) if line.order_id in placed and line.sku in category]
-    training = grouped([line for line in lines if placed[line.order_id] < TRAIN_BEFORE], lambda line: category[line.sku])
+    earlier = [line for line in lines if placed[line.order_id] < TRAIN_BEFORE]
+    training = grouped(earlier, lambda line: category[line.sku])
     rate = Counter({name: fmean(line.order_id in refunded for line in own) for name, own in training.items()})
     baskets = grouped(lines, lambda line: line.order_id)
 
@@ -96,7 +99,8 @@ def test_value_clusters_are_tighter_than_spend_quintiles(spark, medium_folder):
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 5))
+    within_quintiles = sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 5))
+    assert ((points - means[labels]) ** 2).sum() <= within_quintiles
     assert list(means[:, 2]) == sorted(means[:, 2])
 
 

@@ -40,13 +40,14 @@ def test_eur_amount_rounds_once_and_half_even(spark):
 def test_eur_amount_equals_exact_fractions_at_every_magnitude(spark):
     draw = random.Random(3)
     rows = [
-        (draw.choice([-1, 1]) * draw.randrange(10**digits), draw.randrange(5), Decimal(draw.randrange(10**size)).scaleb(-8))
+        (draw.randrange(-(10**digits), 10**digits), draw.randrange(5), Decimal(draw.randrange(10**size)).scaleb(-8))
         for digits in range(1, 24)
         for size in range(1, min(15, 25 - digits))
         for _ in range(5)
     ]
     rows += [(minor, 3, Decimal("0.5")) for start in (-40, 10**17) for minor in range(start, start + 80)]
-    assert eur(spark, rows) == [rounded(Fraction(minor, 10**exponent) * Fraction(rate), 2) for minor, exponent, rate in rows]
+    expected = [rounded(Fraction(minor, 10**exponent) * Fraction(rate), 2) for minor, exponent, rate in rows]
+    assert eur(spark, rows) == expected
 
 
 def test_an_amount_too_large_for_money_is_an_error(spark):
