@@ -1,43 +1,19 @@
 """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache, cached_property
-from threading import Lock
-from typing import TypeVar
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from martshift.errors import BuildError, MartshiftError
 
-K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
 
-class shared(cached_property):
-    """A cached property that is computed once even when several threads ask for it together."""
-
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
-
-
-def memoized(build: Callable[[K], T]) -> Callable[[K], T]:
-    """``build``, run once per argument even when several threads call it together."""
-    remembered, lock = cache(build), Lock()
-
-    def call(key: K) -> T:
-        with lock:
-            return remembered(key)
-
-    return call
-
-
 def for_each(spark: SparkSession, names: Iterable[str], task: Callable[[str], T]) -> dict[str, T]:
     """Run ``task(name)`` for all names concurrently. A failure says which name it belongs to."""
 
@@ -52,3 +28,24 @@ def for_each(spark: SparkSession, names: Iterable[str], task: Callable[[str], T]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
         return {name: future.result() for name, future in futures.items()}
+
+
+def once(outcomes: dict[Any, Future], key: Hashable, compute: Callable[[], T]) -> T:
+    """The first caller for a key computes. All others wait for it, and get its result or its failure."""
+    mine = Future()
+    outcome = outcomes.setdefault(key, mine)
+    if outcome is mine:
+        try:
+            mine.set_result(compute())
+        except BaseException as error:
+            mine.set_exception(error)
+    return outcome.result()
+
+
+def shared(method: Callable[[Any], Any]) -> property:
+    """A property that is computed once per object, even when several threads ask for it together."""
+
+    def get(self: Any) -> Any:
+        return once(vars(self).setdefault("_shared", {}), method, lambda: method(self))
+
+    return property(get, doc=method.__doc__)

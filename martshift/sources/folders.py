@@ -2,13 +2,13 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from threading import Lock
+from concurrent.futures import Future
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-from martshift.concurrency import for_each
+from martshift.concurrency import for_each, once
 from martshift.errors import SourceError
 from martshift.session import BATCH_DEFAULTS, apply_defaults
 from martshift.sources.files import Folder
@@ -21,29 +21,28 @@ class DerivedTables(Tables):
     """Named tables, each made once by ``build(name)`` when some thread first asks for it."""
 
     def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
-        self._locks = {name: Lock() for name in names}
+        self._names = tuple(names)
         self._build = build
-        self._built: dict[str, DataFrame] = {}
+        self._tables: dict[str, Future] = {}
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._locks)
+        return iter(self._names)
 
     def __len__(self) -> int:
-        return len(self._locks)
+        return len(self._names)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._locks
+        return name in self._names
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._built:
-                self._built[name] = self._build(name)
-            return self._built[name]
+        if name not in self._names:
+            raise KeyError(name)
+        return once(self._tables, name, lambda: self._build(name))
 
     @property
     def used(self) -> set[str]:
         """The tables that have been asked for so far."""
-        return set(self._built)
+        return set(self._tables)
 
 
 def replacing(tables: Tables, replacements: Tables) -> Tables:
@@ -104,7 +103,8 @@ class SourceFolder(DerivedTables):
         Without this check Spark reads a missing column as nulls, so every job that publishes something starts with it.
         """
         self._require(self)
-        self._built = for_each(self.spark, self, self._conform)
+        self._build, self._tables = self._conform, {}
+        for_each(self.spark, self, self.__getitem__)
         return self
 
     def _require(self, names: Iterable[str]) -> None:
