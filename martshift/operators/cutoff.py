@@ -30,10 +30,12 @@ class Cutoff:
 
     @staticmethod
     def from_micros(micros: int) -> "Cutoff":
+        """The cutoff at so many microseconds since the epoch."""
         return Cutoff(EPOCH + micros * MICROSECOND)
 
     @property
     def micros(self) -> int:
+        """The latest cutoff in microseconds since the epoch."""
         return (self.instant - EPOCH) // MICROSECOND
 
     @property

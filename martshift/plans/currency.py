@@ -77,12 +77,13 @@ class ExchangeRates:
 
     def convert(self, amounts: DataFrame, minor: Column, valuations: Mapping[str, Valuation]) -> DataFrame:
         """Add the EUR value of ``minor`` as one column per valuation, to rows that have their exponent."""
+        amounts = amounts.withColumn("_minor", minor)
         for name, valuation in valuations.items():
             day = valuation.fixing_day(valuation.priced_at)
             published = F.col("rate_to_eur")
             if valuation.max_age_days is not None:
                 published = F.when(F.datediff(day, "fixing_date") <= valuation.max_age_days, published)
             rate = F.when(F.col("currency") == BASE_CURRENCY, 1).otherwise(published)
-            value = eur_amount(minor, F.col("exponent"), rate, valuation.rounding)
+            value = eur_amount(F.col("_minor"), F.col("exponent"), rate, valuation.rounding)
             amounts = self.with_rate(amounts, day).withColumn(name, value).drop("fixing_date", "rate_to_eur")
-        return amounts
+        return amounts.drop("_minor")

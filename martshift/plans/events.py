@@ -56,6 +56,7 @@ class FeedEvents:
         return cls(spark, SourceFolder(spark, folder))
 
     def keep(self, table: DataFrame, label: str) -> DataFrame:
+        """``table``, stored if there is a workspace."""
         return self.workspace.keep(table, label) if self.workspace else table
 
     def visible(self, table: str, is_visible: Visibility = operator.lt) -> DataFrame:
@@ -69,6 +70,7 @@ class FeedEvents:
 
     @shared
     def rates(self) -> ExchangeRates:
+        """The feed's currencies and fixings. They are not cut: a later fixing is never in force earlier."""
         return ExchangeRates(self.feed["fx_daily"], self.feed["currencies"])
 
     @shared
@@ -98,20 +100,21 @@ class FeedEvents:
         found = next_deletions(self._placements.drop("guest_email"), self.deletions)
         return self.cutoff.spread(self.keep(found, "deletions"), "next_deletion_at")
 
-    def lines(self, valuations: Mapping[str, Valuation], with_labels: bool = True) -> DataFrame:
+    def lines(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """The visible lines of known orders and listed currencies, with ``placed_at_utc`` and a column per valuation.
 
         Repeats are dropped after the join and on a key that starts with the order. The largest table of the feed is
-        thereby shuffled once for the join, the repeats and any sum per order together. The labels ``sku`` and
-        ``currency`` are part of that key, because Spark would sort rather than hash to carry text along.
+        thereby shuffled once for the join, the repeats and any sum per order together. Text columns are part of that
+        key, because Spark would sort rather than hash to carry them along.
         """
-        early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
-        placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
-        valued = self.rates.convert(placed, net_minor(), valuations).drop("exponent")
-        key, labels = ["order_id", "order_line_id"], ["sku", "currency"]
-        once = valued.dropDuplicates(key + labels) if with_labels else valued.drop(*labels).dropDuplicates(key)
+        once = self._valued_lines(valuations).dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
         return self.cutoff.spread(self.keep(once, "lines"))
 
+    def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
+        """``lines`` without text and never stored, for when they are only summed per order."""
+        values = self._valued_lines(valuations).drop("sku", "currency")
+        return self.cutoff.spread(values.dropDuplicates(["order_id", "order_line_id"]))
+
     def payments(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """The visible payments with a column per valuation. In an unlisted currency, ``exponent`` is null."""
         once = self.cutoff.drop_tail(self.feed["payment_events"]).dropDuplicates(["payment_id", "kind", "currency"])
@@ -119,6 +122,11 @@ class FeedEvents:
         valued = self.rates.convert(scaled, F.col("amount_minor"), valuations)
         return self.cutoff.spread(self.keep(valued, "payments"))
 
+    def _valued_lines(self, valuations: Mapping[str, Valuation]) -> DataFrame:
+        early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
+        placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
+        return self.rates.convert(placed, net_minor(), valuations).drop("exponent")
+
     @shared
     def _placements(self) -> DataFrame:
         return placements(self.feed["platform_orders"])

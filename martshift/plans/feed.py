@@ -150,7 +150,7 @@ class FeedWarehouse(StagedWarehouse):
 
     def _line_sums(self) -> DataFrame:
         rule = self.rules.lines
-        lines = self._lines if self.workspace else self.events.lines({"net_eur": rule.valuation}, with_labels=False)
+        lines = self._lines if self.workspace else self.events.line_values({"net_eur": rule.valuation})
         return self.rollup(lines, "order_id", **rule.measures())
 
     def _settlements(self) -> DataFrame:

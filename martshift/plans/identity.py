@@ -58,6 +58,7 @@ def account_state(events: DataFrame, scope: Scope = ()) -> DataFrame:
 
 
 def active_accounts(accounts: DataFrame) -> DataFrame:
+    """The accounts that are not deleted."""
     return accounts.where("deleted_at IS NULL")
 
 

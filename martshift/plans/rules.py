@@ -24,12 +24,15 @@ class Placement:
     ranking_zone: str = LOCAL_ZONE
 
     def placed_at(self) -> Column:
+        """The placement time that reports show."""
         return local_time("placed_at_utc", self.report_zone)
 
     def ranked_at(self) -> Column:
+        """The time by which a customer's orders are put in sequence."""
         return local_time("placed_at_utc", self.ranking_zone)
 
     def day(self) -> Column:
+        """The day on which the order is reported."""
         return local_date("placed_at_utc", self.report_zone)
 
     def dated(self, rows: DataFrame, cutoff: Column) -> DataFrame:

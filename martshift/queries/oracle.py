@@ -11,6 +11,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a file for a query."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

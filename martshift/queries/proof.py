@@ -19,7 +19,7 @@ def staging_route_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 def migration_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison of the marts at nine past cutoffs around clock changes and bank holidays."""
-    return parity.backtest(spark, SourceFolder(spark, folder).verified())
+    return parity.backtest(spark, SourceFolder(spark, folder).verified(without=["extract_meta"]))
 
 
 def rule_impact_time(spark: SparkSession, folder: str) -> DataFrame:

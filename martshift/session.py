@@ -13,9 +13,10 @@ BATCH_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Spark's size estimates come from compressed files, and overlook that rows are repeated per cutoff or variant.
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
-    # Hash join instead of sorting both sides, where every measured partition of one side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "128k",
+    # Hash join instead of sorting both sides, where every measured partition of one side is this small. Keep it low:
+    # a task holds one hash table per event table, and these cannot spill.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
 }
 
 STREAM_DEFAULTS = {

@@ -39,4 +39,5 @@ class OwnFolder(Folder):
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         self._system.delete(self._path, True)

@@ -1,7 +1,7 @@
 """Folders that hold one Parquet dataset per table."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 
 from pyspark.errors import AnalysisException
@@ -97,14 +97,16 @@ class SourceFolder(DerivedTables):
         parent, _, entry = self._datasets[name].rpartition("/")
         return reader.parquet(f"{parent}/{{{entry}}}")
 
-    def verified(self) -> "SourceFolder":
+    def verified(self, without: Collection[str] = ()) -> "SourceFolder":
         """Open every table now and fail, by name, on a missing table or a missing or mistyped column.
 
         Without this check Spark reads a missing column as nulls, so every job that publishes something starts with it.
+        ``without`` names tables that the job does not need.
         """
-        self._require(self)
+        names = [name for name in self if name not in without]
+        self._require(names)
         self._build, self._tables = self._conform, {}
-        for_each(self.spark, self, self.__getitem__)
+        for_each(self.spark, names, self.__getitem__)
         return self
 
     def _require(self, names: Iterable[str]) -> None:

@@ -48,6 +48,7 @@ class KeyedTable:
         return commits[-1].version if commits else None
 
     def has_reached(self, version: int) -> bool:
+        """Whether this or a later version is committed."""
         reached = self.version
         return reached is not None and reached >= version
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martshift.errors import MartshiftError
 from martshift.plans.events import FeedEvents
 from martshift.session import BATCH_DEFAULTS, STREAM_DEFAULTS, apply_defaults
 from martshift.sources.folders import SourceFolder, replacing
@@ -66,6 +67,8 @@ class UpsertingJob(StreamingJob):
 
     def _start_upserts(self, updates: DataFrame, merge: Merge) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
+            if self.table.has_reached(batch_id + 1):
+                raise MartshiftError(f"the table in {self.home} is ahead of its checkpoint; start in a new folder")
             with Workspace(self.spark) as workspace:
                 # Every batch is computed exactly once, even a replayed one: that is what commits its state.
                 merge(workspace.keep(batch, "batch"), batch_id, workspace)

@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martshift.queries import oracle
+from martshift.sources.files import Folder
 from martshift.sources.folders import SourceFolder
 from martshift.streaming.currency_revenue import CurrencyRevenue
 from martshift.streaming.customer_state import CustomerState
@@ -37,17 +40,28 @@ def forget_last_commit(home: Path) -> None:
         entry.unlink()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_a_job_converges_to_its_batch_counterpart(spark, awkward, awkward_folder, tmp_path, job):
-    folder, home = tmp_path / "feed", tmp_path / "home"
+@pytest.fixture
+def home(tmp_path):
+    return tmp_path / "home"
+
+
+@pytest.fixture
+def catch_up(spark, awkward, tmp_path, home, job):
+    """Delivers some of the four parts into which each streamed table is shuffled, and runs the job anew."""
+    folder = tmp_path / "feed"
     write_feed({table: rows for table, rows in awkward.items() if table not in job.streamed}, folder)
     arrivals = {table: random.Random(9).sample(awkward[table], len(awkward[table])) for table in job.streamed}
 
-    def catch_up(*parts):
+    def run(*parts):
         for part in parts:
             write_feed({table: rows[part::4] for table, rows in arrivals.items()}, folder, part)
         job(spark, str(home)).follow(SourceFolder(spark, str(folder)), max_files_per_batch=1).awaitTermination()
 
+    return run
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_converges_to_its_batch_counterpart(spark, awkward_folder, home, catch_up, job):
     catch_up(0, 1)
     forget_last_commit(home)
     catch_up(2)
@@ -56,6 +70,31 @@ def test_a_job_converges_to_its_batch_counterpart(spark, awkward, awkward_folder
     assert_matches_sql(job(spark, str(home)).read(), oracle.statement(JOBS[job]), awkward_folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(OrderStatus, "table"), (CurrencyRevenue, "table"), (CurrencyRevenue, "waiting")]
+)
+def test_a_stop_between_the_tables_of_a_batch_is_harmless(spark, awkward_folder, home, catch_up, job, table):
+    commit = Folder.touch
+
+    def stop_at_table(folder, marker):
+        if folder.uri.endswith(table):
+            raise InterruptedError
+        commit(folder, marker)
+
+    catch_up(0)
+    with patch.object(Folder, "touch", stop_at_table), pytest.raises(StreamingQueryException):
+        catch_up(1)
+    catch_up(2, 3)
+    assert_matches_sql(job(spark, str(home)).read(), oracle.statement(JOBS[job]), awkward_folder)
+
+
+@pytest.mark.parametrize("job", [CustomerState])
+def test_a_table_that_is_ahead_of_the_checkpoint_is_refused(spark, home, catch_up, job):
+    job(spark, str(home)).table.upsert(7, spark.range(1))
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        catch_up(0)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_an_empty_feed_gives_an_empty_table(spark, tmp_path, job):
     started = job(spark, str(tmp_path / "home"))
