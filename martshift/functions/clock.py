@@ -5,6 +5,7 @@ they run backwards once a year, in the repeated autumn hour. Nothing here reads
 """
 
 from datetime import UTC, date, datetime, time
+from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -66,13 +67,17 @@ def start_of_month(day: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    """Hours between two wall-clock times, to two places, after dropping the seconds of both."""
+    """Hours between two wall-clock times, to two places, after dropping the seconds of both.
+
+    A minute is 5/3 hundredths of an hour, so there are no ties, and integers do the work of a slow decimal division.
+    """
 
     def minute_number(moment: Column) -> Column:
-        return F.unix_date(moment.cast("date")).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+        return (moment - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("interval minute").cast("long")
 
-    minutes = minute_number(end) - minute_number(start)
-    return F.bround(minutes.cast("decimal(12,0)") / 60, 2).cast("decimal(18,2)")
+    thirds = (minute_number(end) - minute_number(start)) * 5 + 1
+    hundredths = F.call_function("div", thirds - F.pmod(thirds, 3), F.lit(3))
+    return (hundredths * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def local_midnight(day: date, zone: str = LOCAL_ZONE) -> datetime:

@@ -40,7 +40,7 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The sum of amounts of money: nulls are skipped, and only nulls give null.
+    """The sum of amounts with two decimal places: nulls are skipped, and only nulls give null.
 
     It adds whole cents. Summing the decimals themselves takes twice as long, because their sum needs over 64 bits.
     """

@@ -107,10 +107,10 @@ class Attribution:
         buyers = stack(members, self.guests(accounts, scope).where("email_key IS NOT NULL"))
         return buyers.selectExpr("struct(account_id, email_key) AS _buyer", *scope, "canonical_id AS _linked_id")
 
-    def apply(self, orders: DataFrame, links: DataFrame, into: str = "customer_id") -> DataFrame:
-        """Add the reporting customer to rows that have ``account_id`` and ``guest_email``."""
+    def apply(self, orders: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the reporting ``customer_id`` to rows that have ``account_id`` and ``guest_email``."""
         guest = F.when(F.isnull("account_id"), self.guest_key("guest_email"))
         buyers = orders.withColumn("_buyer", F.struct("account_id", guest.alias("email_key")))
         linked = lookup(buyers, links, [name for name in links.columns if name != "_linked_id"])
         customer = F.coalesce("_linked_id", "account_id", F.lit(self.unmatched_guest))
-        return linked.withColumn(into, customer).drop("_buyer", "_linked_id")
+        return linked.withColumn("customer_id", customer).drop("_buyer", "_linked_id")

@@ -37,7 +37,7 @@ _ACTIVITY: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
     "orders_with_lines": (("line_count",), lambda: F.count("line_count")),
     "line_revenue_eur": (("net_eur",), lambda: money_sum("net_eur")),
     "shipped_count": (("shipped_at",), lambda: F.count("shipped_at")),
-    "lead_time_hours": (("placed_at", "shipped_at"), lambda: F.sum(lead_time_hours())),
+    "lead_time_hours": (("placed_at", "shipped_at"), lambda: money_sum(lead_time_hours())),
 }
 
 

@@ -109,6 +109,8 @@ def test_hours_count_wall_clock_minutes(spark):
         ("2025-05-05 10:00:59", "2025-05-05 10:01:00"): "0.02",
         ("2025-05-05 10:00:00", "2025-05-05 10:00:59"): "0.00",
         ("2025-05-05 10:20:00", "2025-05-04 10:00:30"): "-24.33",
+        ("2025-05-05 10:01:00", "2025-05-05 10:00:59"): "-0.02",
+        ("1969-12-31 23:58:30", "1970-01-01 00:00:30"): "0.03",
         ("2025-03-09 01:30:00", "2025-03-09 02:30:00"): "1.00",
         ("2025-03-30 01:30:00", "2025-03-30 03:30:00"): "2.00",
     }
