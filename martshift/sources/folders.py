@@ -148,6 +148,7 @@ def publish(source: SourceFolder, out: str, names: Iterable[str], build: Callabl
     """Write ``build(name)`` as the dataset ``out/name`` for all names, and return the written tables.
 
     Each dataset replaces the one that an earlier run left, complete or not. Other entries of ``out`` are not touched.
+    Nothing is written if that would replace the input or anything but Spark's own part files.
     """
     spark = source.spark
     folder = Folder(spark, out)
@@ -155,6 +156,9 @@ def publish(source: SourceFolder, out: str, names: Iterable[str], build: Callabl
     origin = f"{Folder(spark, source.path).uri}/"
     if origin == f"{folder.uri}/" or any(origin.startswith(f"{folder.child(name)}/") for name in names):
         raise SourceError(f"writing to {out} would replace the input in {source.path}")
+    for name in names:
+        if strays := [entry for entry in Folder(spark, folder.child(name)).entries() if not entry.startswith("part-")]:
+            raise SourceError(f"{folder.child(name)} is not an earlier output: it holds {strays[0]}")
 
     def write(name: str) -> DataFrame:
         table = build(name)

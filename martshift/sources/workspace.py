@@ -64,9 +64,13 @@ class Workspace:
     def __exit__(self, *_exception) -> None:
         self._folder.remove()
 
+    def path(self, label: str) -> str:
+        """An unused path inside the workspace."""
+        return self._folder.child(f"{label}-{uuid4().hex}")
+
     def keep(self, frame: DataFrame, label: str) -> DataFrame:
         """Compute ``frame`` now and return it as a table that is valid while the workspace is open."""
-        path = self._folder.child(f"{label}-{uuid4().hex}")
+        path = self.path(label)
         # Building dictionaries takes half the time of a write, and is not worth it for a table that is soon gone.
         frame.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)

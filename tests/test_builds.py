@@ -103,6 +103,14 @@ def test_a_job_does_not_write_over_its_input(spark, snapshot):
         build.run_extract(spark, snapshot[0], snapshot[0] + "/")
 
 
+def test_a_job_replaces_nothing_but_earlier_output(spark, snapshot, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "invoice.pdf").write_text("not ours")
+    with pytest.raises(SourceError, match="invoice.pdf"):
+        build.run_extract(spark, snapshot[0], str(tmp_path))
+    assert [entry.name for entry in tmp_path.rglob("*")] == ["orders", "invoice.pdf"]
+
+
 @pytest.mark.parametrize("broken", ["raise_error('no such luck')", "1D"])
 def test_a_failing_or_inexact_mart_is_named(spark, extract, tmp_path, monkeypatch, broken):
     def mart(warehouse):

@@ -8,6 +8,7 @@ import pytest
 
 from martshift.plans import marts
 from martshift.plans.feed import FeedWarehouse
+from martshift.plans.models import payments
 from martshift.plans.order_rules import PromoRule
 from martshift.plans.rules import Rules
 from tests.support.feeds import CUTOFF, DAY, HOUR, MICRO, make_feed, utc, write_feed
@@ -152,6 +153,14 @@ def test_refunds_outrank_cancellations_and_are_judged_in_eur(shop):
     assert by_key(warehouse.orders("status")) == expected
 
 
+def test_a_late_refund_is_reported_on_the_day_of_its_order(shop):
+    capture, refund = payment(1, "capture", 6000, day(1)), payment(1, "refund", 2000, day(40))
+    warehouse = shop(platform_orders=[order(1)], payment_events=[capture, refund, payment(404, "refund", 1, day(1))])
+    assert bag(payments.captures(warehouse)) == {(capture[0], 1, START.date(), "EUR", 60): 1}
+    assert bag(payments.refunds(warehouse)) == {(refund[0], 1, START.date(), "EUR", 20): 1}
+    assert by_key(marts.refund_rate(warehouse)) == {START.date(): (60, 20, Decimal("0.3333"))}
+
+
 def test_a_code_below_its_minimum_spend_yields_to_the_next(shop):
     codes = [(1, "PROMO-SAVE10", START), (2, "GOLD", START), (3, "LATER", START + HOUR), (3, "SOONER", START)]
     warehouse = shop(
