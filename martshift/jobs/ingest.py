@@ -8,7 +8,6 @@ from martshift.errors import SourceError
 from martshift.operators.joins import labels, lookup, stack, summarise
 from martshift.operators.timeline import Timeline
 from martshift.plans.events import FeedEvents, delivered_cutoff
-from martshift.plans.order_rules import net_minor
 from martshift.plans.rules import Rules
 from martshift.sources.folders import SourceFolder, publish
 from martshift.sources.schemas import FEED_EVENT_TIME, FEED_NULLABLE, FEED_UNIQUE, FEED_VALUES
@@ -111,13 +110,11 @@ class _RowChecks:
         return self._events.rates.with_exponent(rows, keep_unlisted=True), F.isnull("exponent")
 
     def no_rate(self, table: str, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The build keeps the row but cannot value it. Needs the lookups of the order and the currency."""
-        rules = Rules()
-        is_line = table == "order_lines"
-        minor, valuation = (net_minor(), rules.lines.valuation) if is_line else (F.col("amount_minor"), rules.payments)
+        """The build keeps the row but could value no amount on it. Needs the lookups of order and currency."""
+        valuation = Rules().lines.valuation if table == "order_lines" else Rules().payments
         is_visible = F.col("committed_at") < self._events.cutoff.literal
         is_staged = is_visible & F.isnotnull("exponent") & F.isnotnull(valuation.priced_at)
-        return self._events.rates.convert(rows, minor, {"eur": valuation}), is_staged & F.isnull("eur")
+        return self._events.rates.convert(rows, F.lit(0), {"eur": valuation}), is_staged & F.isnull("eur")
 
     def overlapping_version(self, _table: str, rows: DataFrame) -> tuple[DataFrame, Column]:
         timeline = Timeline.measured("customer_id", "valid_from", census=rows)

@@ -1,6 +1,6 @@
 """The feed route: the state that the legacy database held at a cutoff, rebuilt from events."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from martshift.plans import order_rules
 from martshift.plans.events import FeedEvents
 from martshift.plans.identity import customer_dimension
 from martshift.plans.rules import Rules
-from martshift.plans.warehouse import StagedWarehouse
+from martshift.plans.warehouse import COMMON_ORDER_COLUMNS, StagedWarehouse
 
 # The order columns that are read off the placement.
 _PLACEMENT_COLUMNS = ("account_id", "guest_email", "channel", "placed_at_utc", "placed_at", "ranked_at")
@@ -31,19 +31,23 @@ _INPUTS = {
     "shipped_at": ("shipments",),
 }
 
+ALL_ORDER_COLUMNS = (*_PLACEMENT_COLUMNS, *_INPUTS)
+
 
 class FeedWarehouse(StagedWarehouse):
     """Staging tables derived from an event feed under one set of rules.
 
     Besides the common order columns it offers ``account_id`` and ``guest_email`` as given at checkout, ``channel``,
     ``placed_at_utc``, ``captured_eur``, ``refunded_eur``, and ``operational_status``, the status that the operational
-    database would have stored.
+    database would have stored. If the events have a workspace, the order columns in ``stored`` are computed once for
+    all models, and any others whenever they are asked for.
     """
 
-    def __init__(self, events: FeedEvents, rules: Rules = Rules()):
+    def __init__(self, events: FeedEvents, rules: Rules = Rules(), stored: Sequence[str] = COMMON_ORDER_COLUMNS):
         super().__init__(events.views, events.workspace)
         self.events = events
         self.rules = rules
+        self._stored = stored
         self._cutoff = events.cutoff.column
 
     @classmethod
@@ -52,7 +56,8 @@ class FeedWarehouse(StagedWarehouse):
         return cls(FeedEvents.open(spark, folder))
 
     def orders(self, *columns: str) -> DataFrame:
-        is_stored = self.workspace and any(column in _INPUTS for column in columns)
+        # Placements alone are cheap, so a model that needs no more does not wait for the stored table.
+        is_stored = self.workspace and set(columns) <= set(self._stored) and not _INPUTS.keys().isdisjoint(columns)
         table = self._stored_orders if is_stored else self._assemble_orders(columns)
         return table.select(*self.scope, "order_id", *columns)
 
@@ -109,8 +114,8 @@ class FeedWarehouse(StagedWarehouse):
 
     @shared
     def _stored_orders(self) -> DataFrame:
-        columns = [*_PLACEMENT_COLUMNS, *_INPUTS]
-        return self.workspace.keep(self._assemble_orders(columns).select(*self.keys("order_id"), *columns), "orders")
+        orders = self._assemble_orders(self._stored)
+        return self.workspace.keep(orders.select(*self.keys("order_id"), *self._stored), "orders")
 
     def _assemble_orders(self, columns: Collection[str]) -> DataFrame:
         """Sum each event table that ``columns`` need per order, join the sums to the orders, and apply the rules.

@@ -13,6 +13,20 @@ from martshift.functions.money import money_sum
 from martshift.operators.joins import lookup, summarise
 from martshift.sources.workspace import Workspace
 
+# The order columns that every warehouse offers. ``ranked_at`` is the time that decides which order is a customer's
+# first. ``line_count`` and ``net_eur`` are null for an order without lines.
+COMMON_ORDER_COLUMNS = (
+    "customer_id",
+    "placed_at",
+    "ranked_at",
+    "total_eur",
+    "line_count",
+    "net_eur",
+    "status",
+    "promo_id",
+    "shipped_at",
+)
+
 
 def order_day() -> Column:
     """The day on which an order, and everything that belongs to it, is reported."""
@@ -57,12 +71,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def orders(self, *columns: str) -> DataFrame:
-        """One row per order, with ``order_id`` and the given columns. Only the work for these is planned.
-
-        Every warehouse offers ``customer_id``, ``placed_at``, ``total_eur``, ``status``, ``promo_id`` and
-        ``shipped_at``; ``ranked_at``, the time that decides which order is a customer's first; and ``line_count`` and
-        ``net_eur``, which are null for an order without lines.
-        """
+        """One row per order, with ``order_id`` and the given columns. Only the work for these is planned."""
 
     @property
     @abstractmethod
