@@ -12,7 +12,7 @@ from martshift.errors import MartshiftError
 from martshift.functions.money import money_sum
 from martshift.operators.changes import changed_rows
 from martshift.operators.cutoff import Cutoff
-from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.joins import KeySet, stack, summarise
 from martshift.plans import marts
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
@@ -49,9 +49,8 @@ def advance_orders(spark: SparkSession, feed: Tables, path: str, cutoff: Cutoff)
         return operational_orders(FeedWarehouse(FeedEvents(spark, tables, cutoff)))
 
     def revise(_stored: DataFrame, since: Cutoff, workspace: Workspace) -> DataFrame:
-        touched = workspace.keep(_touched_orders(feed, since, cutoff), "touched")
-        narrowed = {name: lookup(feed[name], touched, "order_id", "left_semi") for name in _ORDER_EVENT_TIMES}
-        return build(replacing(feed, narrowed))
+        touched = KeySet(workspace.keep(_touched_orders(feed, since, cutoff), "touched"))
+        return build(replacing(feed, {name: touched.within(feed[name]) for name in _ORDER_EVENT_TIMES}))
 
     return _advance(KeyedTable(spark, path, ["id"]), cutoff, lambda: build(feed), revise)
 
@@ -110,7 +109,7 @@ def _touched_orders(feed: Tables, since: Cutoff, until: Cutoff) -> DataFrame:
 
     own = [recent(table, time) for table, times in _ORDER_EVENT_TIMES.items() for time in times]
     deleted = recent("customer_status_events", "committed_at").where("event_type = 'deleted'").select("customer_id")
-    orphaned = lookup(feed["platform_orders"], deleted.distinct(), "customer_id", "left_semi")
+    orphaned = KeySet(deleted).within(feed["platform_orders"])
     return stack(*[rows.select("order_id") for rows in (*own, orphaned)]).distinct()
 
 
@@ -135,7 +134,7 @@ class StoredCustomerHistory:
         if self.periods.has_reached(batch):
             return
         self._events.upsert(batch, status_events.select(*self._events.keys).distinct())
-        accounts, keys = status_events.select("customer_id"), self.periods.keys
+        accounts, keys = KeySet(status_events.select("customer_id")), self.periods.keys
         with Workspace(self.periods.spark) as workspace:
             before = workspace.keep(self.periods.read(accounts), "before")
             # Every change of profile starts a stored period, so the periods can stand in for the versions.

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Some tens of megabytes of ids.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _NO_PARTITION_LIMIT = 2**31 - 1
 
 
@@ -20,6 +23,25 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column,
     return facts.join(dimension.coalesce(_NO_PARTITION_LIMIT), on, how)
 
 
+class KeySet:
+    """The distinct rows of a table of keys, for picking their rows out of much larger tables.
+
+    The keys are counted now. Few enough are broadcast, so that the large tables are only scanned; more are shuffled.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._columns = keys.columns
+        self._keys = F.broadcast(keys.distinct()) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return lookup(rows, self._keys, self._columns, "left_semi").select(*rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return lookup(rows, self._keys, self._columns, "left_anti").select(*rows.columns)
+
+
 def summarise(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """One row per key with the named aggregates."""
     return events.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])

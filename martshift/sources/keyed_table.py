@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martshift.errors import SourceError
-from martshift.operators.joins import lookup, stack
+from martshift.operators.joins import KeySet, stack
 from martshift.sources.files import Folder
 from martshift.sources.folders import literal_path
 
@@ -52,17 +52,15 @@ class KeyedTable:
         reached = self.version
         return reached is not None and reached >= version
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching``, which has some of the key columns."""
+    def read(self, matching: KeySet | None = None) -> DataFrame:
+        """The current rows, or those among them that are ``matching`` on some of the key columns."""
         commits = self._commits()
         if not commits:
             raise SourceError(f"no table at {self._folder.uri}")
 
         def scan(*paths: str) -> DataFrame:
             stored = self.spark.read.parquet(*paths)
-            if matching is None:
-                return stored
-            return lookup(stored, matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
+            return matching.within(stored) if matching else stored
 
         start = max(position for position, commit in enumerate(commits) if commit.kind == _FULL)
         full, *upserts = [literal_path(self._folder.child(commit.name)) for commit in commits[start:]]
@@ -70,10 +68,11 @@ class KeyedTable:
         if not upserts:
             return rows
         changes = scan(*upserts)
+        changed = KeySet(changes.select(*self.keys))
         if len(upserts) > 1:
             newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             changes = changes.withColumn("_rank", newest_first).where("_rank = 1")
-        return self._apply(rows, changes)
+        return _with_changes(changed.outside(rows), changes)
 
     def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys of ``removed``, unless the table has reached ``version``."""
@@ -85,17 +84,21 @@ class KeyedTable:
             gone = [] if removed is None else [removed.selectExpr(*self.keys, "true AS _removed")]
             rows = stack(rows.selectExpr("*", "false AS _removed"), *gone).selectExpr("*", f"{version}L AS _version")
             if all(earlier.kind == _UPSERT for earlier in commits[-MAX_PENDING_UPSERTS:]):
-                rows = self._apply(self.read(), rows)
+                rows = self._rewritten(rows)
             else:
                 kind = _UPSERT
         commit = _Commit(version, kind, uuid4().hex)
         rows.write.parquet(self._folder.child(commit.name))
         self._folder.touch(commit.name + _DONE)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.keys, "left_anti")
-        return untouched.select(*rows.columns).union(changes.where("NOT _removed").select(*rows.columns))
+    def _rewritten(self, changes: DataFrame) -> DataFrame:
+        current = self.read()
+        return _with_changes(current.join(changes, self.keys, "left_anti").select(*current.columns), changes)
 
     def _commits(self) -> list[_Commit]:
         markers = [entry.split(".") for entry in self._folder.entries() if entry.endswith(_DONE)]
         return sorted(_Commit(int(version), kind, attempt) for version, kind, attempt, _ in markers)
+
+
+def _with_changes(untouched: DataFrame, changes: DataFrame) -> DataFrame:
+    return untouched.union(changes.where("NOT _removed").select(*untouched.columns))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martshift.functions.money import money_sum
 from martshift.operators.changes import changed_rows
-from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.joins import KeySet, lookup, stack, summarise
 from martshift.plans.currency import ExchangeRates
 from martshift.plans.events import FeedEvents
 from martshift.plans.order_rules import net_minor
@@ -62,9 +62,11 @@ class CurrencyRevenue(FeedJob, UpsertingJob):
         orders = batch.where("placed_at_utc IS NOT NULL").select("order_id", "placed_at_utc")
         self._orders.upsert(batch_id, orders)
         entries = batch.where("placed_at_utc IS NULL").drop("placed_at_utc")
-        released = entries.limit(0) if self._waiting.version is None else self._waiting.read(orders.select("order_id"))
-        entries = stack(entries, released)
-        placed = lookup(entries, workspace.keep(self._orders.read(batch.select("order_id")), "known"), "order_id")
+        released = entries.limit(0)
+        if self._waiting.version is not None:
+            released = self._waiting.read(KeySet(orders.select("order_id")))
+        known = workspace.keep(self._orders.read(KeySet(batch.select("order_id"))), "known")
+        placed = lookup(stack(entries, released), known, "order_id")
 
         rules, matched = Rules(), placed.where("placed_at_utc IS NOT NULL")
         valued = rates.convert(matched, F.col("minor"), {"eur": rules.lines.valuation})

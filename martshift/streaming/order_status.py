@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martshift.functions.money import or_zero
-from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.joins import KeySet, stack, summarise
 from martshift.plans import order_rules
 from martshift.plans.events import FeedEvents, placements
 from martshift.plans.history import status_contributions
@@ -49,8 +49,8 @@ class OrderStatus(FeedJob, UpsertingJob):
         sums = {name: or_zero(name) for name in ("captured_eur", "refunded_eur")}
         orders = batch.where("placed_at_utc IS NOT NULL").drop("deleted_account", "deleted_at").withColumns(sums)
         if self.table.version is not None and not deletions.isEmpty():
-            accounts = deletions.selectExpr("customer_id AS account_id").distinct()
-            exposed = lookup(self.table.read(), accounts, "account_id", "left_semi").drop("status")
+            accounts = KeySet(deletions.selectExpr("customer_id AS account_id"))
+            exposed = accounts.within(self.table.read()).drop("status")
             orders = workspace.keep(stack(orders, exposed.join(orders, "order_id", "left_anti")), "revised")
 
         placed = orders.select("order_id", "account_id", "placed_at_utc")

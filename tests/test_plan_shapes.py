@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martshift.operators import timeline
+from martshift.operators import joins, timeline
 from martshift.plans import identity, order_rules
 from martshift.plans.currency import ExchangeRates
 from martshift.plans.events import FeedEvents
@@ -106,3 +106,12 @@ def test_rates_are_broadcast_only_within_their_bound(awkward_tables, configure):
     assert "Broadcast" in planned(within)
     assert "Broadcast" not in planned(beyond)
     assert bag(within) == bag(beyond)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(4, True), (3, False)])
+def test_touched_keys_are_broadcast_only_within_their_bound(spark, configure, monkeypatch, limit, is_broadcast):
+    configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    keys, rows = joins.KeySet(spark.createDataFrame([(1,), (1,), (2,), (9,)], "id long")), spark.range(4)
+    assert ("Broadcast" in planned(keys.within(rows))) == is_broadcast
+    assert (bag(keys.within(rows)), bag(keys.outside(rows))) == ({(1,): 1, (2,): 1}, {(0,): 1, (3,): 1})
