@@ -25,6 +25,8 @@ SHARD_KEYS = 2_000_000
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
+_MESSAGE = "part string, block long, shard long, size long, counts binary"
+
 # Cells are large and compressed already. Parquet would otherwise buffer a hundred before it looks at their size.
 _LARGE_CELLS = {
     "compression": "none",
@@ -51,8 +53,9 @@ class Counts:
 class Blocks:
     """Documents stored in compressed blocks. All documents of a block belong to the same ``part`` of the corpus."""
 
-    table: DataFrame
+    stored: DataFrame
     workspace: Workspace
+    parts: tuple[str, ...] | None = None
 
     @classmethod
     def pack(cls, docs: DataFrame, workspace: Workspace, part: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -63,11 +66,11 @@ class Blocks:
 
     def only(self, *parts: str) -> "Blocks":
         """The blocks of some parts."""
-        return replace(self, table=self.table.where(F.col("part").isin(*parts)))
+        return replace(self, parts=parts)
 
     def size(self) -> tuple[int, int]:
         """The number of documents, and an upper bound on the number of words."""
-        docs, words = self.table.agg(F.sum("docs"), F.sum("words")).first()
+        docs, words = self._own(self.stored).agg(F.sum("docs"), F.sum("words")).first()
         return docs or 0, words or 0
 
     def count(
@@ -81,16 +84,13 @@ class Blocks:
         shard_bits = max(3, (self.size()[1] * keys_per_word // SHARD_KEYS).bit_length())
         key_bits = min(key_bits, 64 - shard_bits)
         dropped_bits = 64 - shard_bits - key_bits
-        questions = self.table.select("block", F.col("part").isin(*parts), "payload").mapInArrow(
-            partial(_ask, keys_of, key_bits, dropped_bits), "block long, shard long, size long, keys binary, counts binary"
-        )
-        answers = questions.groupBy("shard").applyInArrow(
-            _answer, "block long, shard long, size long, counts binary, occurrences long, distinct long"
-        )
+        blocks = self._own(self.stored).select("part", "block", F.col("part").isin(*parts), "payload")
+        questions = blocks.mapInArrow(partial(_ask, keys_of, key_bits, dropped_bits), f"{_MESSAGE}, keys binary")
+        answers = questions.groupBy("shard").applyInArrow(_answer, f"{_MESSAGE}, occurrences long, distinct long")
         return Counts(_keep(answers, self.workspace), dropped_bits)
 
     def map(self, function: Callable[..., pa.Table], counts: Sequence[Counts], schema: str) -> DataFrame:
-        """Call ``function(ids, texts, *count_of)`` on every block.
+        """Call ``function(ids, texts, *count_of)`` on every block, and add the block's ``part`` to its rows.
 
         It gets one ``count_of`` for each of ``counts``, which takes all the block's keys and returns their counts.
         """
@@ -102,11 +102,15 @@ class Blocks:
                 partial(_look_up, answers.filter(pc.field("number") == number), bits)
                 for number, bits in enumerate(dropped_bits)
             ]
-            return function(docs["doc_id"], docs["text"], *lookups)
+            rows = function(docs["doc_id"], docs["text"], *lookups)
+            return rows.append_column("part", pa.repeat(block["part"][0], len(rows)))
 
         answers = stack(*[each.answers.withColumn("number", F.lit(number)) for number, each in enumerate(counts)])
-        answers = answers.join(self.table.select(F.col("block").alias("own")), F.expr("block = own"), "left_semi")
-        return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        paired = self._own(self.stored).groupBy("block").cogroup(self._own(answers).groupBy("block"))
+        return paired.applyInArrow(run, f"{schema}, part string")
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows if self.parts is None else rows.where(F.col("part").isin(*self.parts))
 
 
 def _keep(frame: DataFrame, workspace: Workspace) -> DataFrame:
@@ -135,18 +139,19 @@ def _open(payload: pa.BinaryScalar) -> pa.RecordBatch:
 
 def _ask(keys_of: Callable, key_bits: int, dropped_bits: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, counted, payload in zip(*batch.columns):
+        for part, block, counted, payload in zip(*batch.columns):
             keys, counts = np.unique(keys_of(_open(payload)["text"]) >> dropped_bits, return_counts=True)
             shards, starts = np.unique(keys >> key_bits, return_index=True)
             keys &= (1 << key_bits) - 1
             counts *= counted.as_py()
             questions = [
                 {
+                    "part": part,
                     "block": block,
                     "shard": shard,
                     "size": len(own_keys),
-                    "keys": _squeeze(np.diff(own_keys, prepend=np.uint64(0))),
                     "counts": _squeeze(own_counts),
+                    "keys": _squeeze(np.diff(own_keys, prepend=np.uint64(0))),
                 }
                 for shard, own_keys, own_counts in zip(
                     shards.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:])
@@ -164,7 +169,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     answers = np.split(totals[numbers], questions["size"].to_numpy().cumsum()[:-1])
     first = np.arange(len(questions)) == 0
     return pa.table(
-        {name: questions[name] for name in ("block", "shard", "size")}
+        {name: questions[name] for name in ("part", "block", "shard", "size")}
         | {
             "counts": [_squeeze(answer) for answer in answers],
             "occurrences": first * totals.sum(),

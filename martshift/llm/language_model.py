@@ -90,11 +90,10 @@ def score_documents(
         )
         weights = _fit_weights(workspace.keep(events, "events"), order, max_iterations, tolerance)
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        score = partial(_score, training, weights)
-        seen = blocks.only(_RETAINED, _DELETED).map(score, counts, schema).withColumn("held_out", F.lit(False))
-        unseen = blocks.only(_UNSEEN).map(score, counts, schema).withColumn("held_out", F.lit(True))
-        scores = seen.unionByName(unseen).select(
-            *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"),
+        scores = blocks.map(partial(_score, training, weights), counts, schema).select(
+            "doc_id",
+            (F.col("part") == _UNSEEN).alias("held_out"),
+            *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
             F.expr("pow(10, -score / n_tokens)").alias("perplexity"),
         )
         return ScoredCorpus(stored(scores, "scores"), weights.reshape(order + 1, COUNT_CLASSES, order + 1))
