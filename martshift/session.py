@@ -1,19 +1,18 @@
 """Spark settings that the plans are tuned for. They affect speed only, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-BATCH_DEFAULTS = {
+BATCH_SETTINGS = {
     # Most joins here feed an aggregate on the join key. Without this, Spark leaves their hot keys unsplit.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shuffled rows compress to some 20 bytes here, so Spark's default sizes would let one task take ten million.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Spark's size estimates come from compressed files, and overlook that rows are repeated per cutoff or variant.
-    "spark.sql.autoBroadcastJoinThreshold": "128k",
+    # Estimates come from compressed files and overlook that rows are repeated per cutoff. Measured sizes do not.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Hash join instead of sorting both sides, where every measured partition of one side is this small. Keep it low:
     # a task holds one hash table per event table, and these cannot spill.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
@@ -28,18 +27,28 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CHANGING_SETTINGS = Lock()
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Set those of ``defaults`` that the session's owner has not set."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, set those of ``defaults`` that the session's owner has not set."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def session_builder(app_name: str = "martshift") -> SparkSession.Builder:
-    """A session builder for the command line; master, memory and parallelism come from ``spark-submit``."""
+    """A builder with the recommended settings; master, memory and parallelism come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
+        .config(map=BATCH_SETTINGS)
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,5 +1,8 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._markers: set[str] = set()
+        given = _java(spark, "fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -17,16 +21,43 @@ class Folder:
         """The full path of an entry."""
         return f"{self.uri}/{name}"
 
-    def entries(self) -> dict[str, bool]:
-        """The names in the folder, each with whether it is a folder. Hidden entries are left out."""
+    def names(self) -> list[str]:
+        """The names in the folder. Hidden entries are left out."""
         if not self._system.exists(self._path):
-            return {}
-        listed = {status.getPath().getName(): status.isDirectory() for status in self._system.listStatus(self._path)}
-        return {name: is_folder for name, is_folder in listed.items() if not name.startswith(("_", "."))}
+            return []
+        paths = _java(self._spark, "fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        # One call for all entries: each call into the JVM costs more than listing a small folder.
+        listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        _, *names = f",{listed}".split(f",{self.uri.rstrip('/')}/")
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def holds_folder(self, name: str) -> bool:
+        """Whether an entry is a folder."""
+        return self._system.isDirectory(self._entry(name))
 
     def touch(self, name: str) -> None:
-        """Create an empty file. Fails if it is there already."""
-        self._system.create(self._path.suffix(f"/{name}"), False).close()
+        """Create an empty marker file. Fails if it is there already."""
+        self._system.create(self._entry(name), False).close()
+        self._markers.add(name)
+
+    def withdraw(self, name: str) -> None:
+        """Remove a marker file that this very object has created."""
+        self._markers.remove(name)
+        self._system.delete(self._entry(name), False)
+
+    def write_text(self, name: str, pieces: Iterable[str]) -> None:
+        """Write a text file piece by piece."""
+        with closing(self._system.create(self._entry(name), True)) as file:
+            for piece in pieces:
+                file.write(piece.encode())
+
+    def read_text(self, name: str) -> str:
+        """The whole of a small text file."""
+        with closing(self._system.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
+
+    def _entry(self, name: str):
+        return self._path.suffix(f"/{name}")
 
 
 class OwnFolder(Folder):
@@ -41,3 +72,11 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         self._system.delete(self._path, True)
+
+    def remove_file(self, name: str) -> None:
+        """Remove one file of the folder."""
+        self._system.delete(self._entry(name), False)
+
+
+def _java(spark: SparkSession, hadoop_class: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{hadoop_class}")

@@ -4,15 +4,15 @@ import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType
 
 from martshift.concurrency import for_each, once
 from martshift.errors import SourceError
-from martshift.session import BATCH_DEFAULTS, apply_defaults
 from martshift.sources.files import Folder
-from martshift.sources.schemas import FEED, SourceKind
+from martshift.sources.footers import file_schemas
+from martshift.sources.schemas import FEED, FEED_NULLABLE, SourceKind
 
 Tables = Mapping[str, DataFrame]
 
@@ -50,22 +50,22 @@ def replacing(tables: Tables, replacements: Tables) -> Tables:
     return DerivedTables(tables, lambda name: replacements[name] if name in replacements else tables[name])
 
 
-def find_datasets(spark: SparkSession, path: str) -> dict[str, str]:
-    """Table name to path, for every ``name.parquet`` and every sub-folder ``name`` in a folder."""
+def find_datasets(spark: SparkSession, path: str, among: Collection[str] | None = None) -> dict[str, str]:
+    """Table name to path, for every ``name.parquet`` and every sub-folder ``name`` in a folder, or ``among`` some."""
     folder = Folder(spark, path)
     datasets = {}
-    for entry, is_folder in folder.entries().items():
+    for entry in folder.names():
         name = entry.removesuffix(".parquet")
-        if is_folder or name != entry:
+        if (among is None or name in among) and (name != entry or folder.holds_folder(entry)):
             if name in datasets:
                 raise SourceError(f"{path} holds table {name} twice")
             datasets[name] = literal_path(folder.child(entry))
     return datasets
 
 
-def open_datasets(spark: SparkSession, path: str) -> Tables:
+def open_datasets(spark: SparkSession, path: str, among: Collection[str] | None = None) -> Tables:
     """Whatever tables a folder holds, each under the schema of its own files."""
-    datasets = find_datasets(spark, path)
+    datasets = find_datasets(spark, path, among)
     return DerivedTables(datasets, lambda name: spark.read.parquet(datasets[name]))
 
 
@@ -75,37 +75,47 @@ def literal_path(path: str) -> str:
 
 
 class SourceFolder(DerivedTables):
-    """The tables of a delivered folder under their declared schemas."""
+    """The tables of a delivered folder under their declared schemas. Other entries of the folder are ignored.
+
+    When a table is first used, every one of its files is checked, and a missing or mistyped column fails by name.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kind: SourceKind = FEED):
         super().__init__(kind.schemas, self._read)
-        apply_defaults(spark, BATCH_DEFAULTS)
         self.spark = spark
         self.path = path
         self.kind = kind
-        self._datasets = find_datasets(spark, path)
+        self._datasets = find_datasets(spark, path, among=kind.schemas)
         if not self._datasets:
             raise SourceError(f"no data files in {path}")
 
+    def holds(self, name: str) -> bool:
+        """Whether a table was delivered."""
+        return name in self._datasets
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are or will be in its dataset."""
-        self._require([name])
-        reader = self.spark.readStream.schema(self.kind.schemas[name])
+        """A table as a stream of the files that are or will be in its dataset.
+
+        Later files cannot be checked beforehand, so a feed's stream stops at a null in a column that may hold none.
+        """
+        declared = StructType.fromDDL(self.kind.schemas[name])
+        reader = self.spark.readStream.schema(self._stored_schema(name, declared, self._scan(name, declared).inputFiles()))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream accepts a dataset of a single file only when it is named by a pattern.
         parent, _, entry = self._datasets[name].rpartition("/")
-        return reader.parquet(f"{parent}/{{{entry}}}")
+        rows = reader.parquet(f"{parent}/{{{entry}}}").to(declared)
+        required = set(rows.columns) - set(FEED_NULLABLE.get(name, ())) if self.kind is FEED else ()
+        complaints = {column: f"column {name}.{column} is missing or null" for column in required}
+        return rows.withColumns({column: F.coalesce(column, F.raise_error(text)) for column, text in complaints.items()})
 
     def verified(self, without: Collection[str] = ()) -> "SourceFolder":
-        """Open every table now and fail, by name, on a missing table or a missing or mistyped column.
+        """Open every table now, so that a job fails before it has written anything.
 
-        Without this check Spark reads a missing column as nulls, so every job that publishes something starts with it.
         ``without`` names tables that the job does not need.
         """
         names = [name for name in self if name not in without]
         self._require(names)
-        self._build, self._tables = self._conform, {}
         for_each(self.spark, names, self.__getitem__)
         return self
 
@@ -114,27 +124,43 @@ class SourceFolder(DerivedTables):
         if missing:
             raise SourceError(f"{self.path} is no complete {self.kind.name} folder: missing {', '.join(missing)}")
 
-    def _read(self, name: str) -> DataFrame:
+    def _scan(self, name: str, schema: StructType) -> DataFrame:
         self._require([name])
-        return self.spark.read.schema(self.kind.schemas[name]).parquet(self._datasets[name])
+        return self.spark.read.schema(schema).parquet(self._datasets[name])
 
-    def _conform(self, name: str) -> DataFrame:
-        try:
-            delivered = self.spark.read.parquet(self._datasets[name])
-        except AnalysisException as error:
-            raise SourceError(f"table {name} has no readable data files") from error
+    def _read(self, name: str) -> DataFrame:
         declared = StructType.fromDDL(self.kind.schemas[name])
-        found = {field.name: field.dataType for field in delivered.schema}
-        for column in found:
+        rows = self._scan(name, declared)
+        if not (files := rows.inputFiles()):
+            raise SourceError(f"table {name} has no readable data files")
+        stored = self._stored_schema(name, declared, files)
+        return rows if stored == declared == rows.schema else self._scan(name, stored).to(declared)
+
+    def _stored_schema(self, name: str, declared: StructType, files: list[str]) -> StructType:
+        """The declared columns in types under which all files can be read."""
+        layouts = [{field.name: field.dataType for field in schema} for schema in file_schemas(self.spark, files)]
+        for column in {column for layout in layouts for column in layout}:
             if f"{name}.{column}" in self.kind.foreign_columns:
                 raise SourceError(f"{self.path} is no {self.kind.name} folder: it has the column {name}.{column}")
+        stored = StructType()
         for field in declared:
-            if field.name not in found:
+            is_in_paths = all(f"/{field.name}=" in file for file in files)
+            found = {field.dataType} if is_in_paths else {layout.get(field.name) for layout in layouts}
+            if None in found:
                 raise SourceError(f"table {name} is missing column {field.name}")
-            if not _converts_exactly(found[field.name], field.dataType):
-                types = f"{found[field.name].simpleString()}, not {field.dataType.simpleString()}"
-                raise SourceError(f"column {name}.{field.name} is {types}")
-        return delivered.to(declared)
+            for kind in found:
+                if not _converts_exactly(kind, field.dataType):
+                    types = f"{kind.simpleString()}, not {field.dataType.simpleString()}"
+                    raise SourceError(f"column {name}.{field.name} is {types}")
+            stored.add(field.name, _holding_all(found))
+        return stored
+
+
+def _holding_all(kinds: set[DataType]) -> DataType:
+    kind, *others = kinds
+    if not others:
+        return kind
+    return LongType() if isinstance(kind, IntegralType) else DecimalType(38, max(each.scale for each in kinds))
 
 
 def _converts_exactly(found: DataType, declared: DataType) -> bool:
@@ -157,7 +183,7 @@ def publish(source: SourceFolder, out: str, names: Iterable[str], build: Callabl
     if origin == f"{folder.uri}/" or any(origin.startswith(f"{folder.child(name)}/") for name in names):
         raise SourceError(f"writing to {out} would replace the input in {source.path}")
     for name in names:
-        if strays := [entry for entry in Folder(spark, folder.child(name)).entries() if not entry.startswith("part-")]:
+        if strays := [entry for entry in Folder(spark, folder.child(name)).names() if not entry.startswith("part-")]:
             raise SourceError(f"{folder.child(name)} is not an earlier output: it holds {strays[0]}")
 
     def write(name: str) -> DataFrame:

@@ -4,27 +4,21 @@ A result with several consumers is written there as Parquet instead of being cac
 executor, its lineage is cut, and each consumer reads only the columns that it needs.
 """
 
-import tempfile
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martshift.concurrency import for_each
-from martshift.errors import MartshiftError
 from martshift.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the folder named by ``spark.checkpoint.dir``."""
+    """An unused path below the folder named by ``spark.checkpoint.dir``, or where that is unset below the warehouse."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise MartshiftError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martshift-"))
-        root = spark.sparkContext.getCheckpointDir()
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/martshift-{label}-{uuid4().hex}"
 
 

@@ -12,11 +12,12 @@ pytest.register_assert_rewrite("tests.support.results")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in an unrelated time zone with its own clock changes, on which no result may depend."""
     session = (
         session_builder("martshift-tests")
         .master("local[*]")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
