@@ -1,13 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Some tens of megabytes of ids.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_LISTED_KEYS = 200
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 
@@ -27,21 +30,41 @@ class KeySet:
     """The distinct rows of a table of keys, for picking their rows out of much larger tables.
 
     The keys are counted now. Few enough are broadcast, so that the large tables are only scanned; more are shuffled.
+    Where the first column is an id, its range or its few values are also pushed into the scan, which then skips files.
     """
 
     def __init__(self, keys: DataFrame):
         self._columns = keys.columns
-        self._keys = F.broadcast(keys.distinct()) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+        first, kind = keys.dtypes[0]
+        leading = F.col(first) if kind == "bigint" else F.lit(0)
+        count, low, high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        self._keys = F.broadcast(keys.distinct()) if count <= MAX_BROADCAST_KEYS else keys.distinct()
+        self._may_match = leading.between(low, high)
+        if low != high and count <= MAX_LISTED_KEYS:
+            self._may_match = leading.isin([value for (value,) in keys.select(leading).collect()])
 
     def within(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return lookup(rows, self._keys, self._columns, "left_semi").select(*rows.columns)
+        return lookup(rows.where(self._may_match), self._keys, self._columns, "left_semi").select(*rows.columns)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return lookup(rows, self._keys, self._columns, "left_anti").select(*rows.columns)
 
 
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of each batch that a task reads.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, and would send all copies of a row to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def summarise(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """One row per key with the named aggregates."""
     return events.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
@@ -62,7 +85,7 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def labels(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> DataFrame:
+def labels(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """The row labels of a report as a table. Stacked under the findings, they give empty groups their row of zeros."""
     values = [F.lit(list(column)).alias(name) for name, column in zip(columns, zip(*rows))]
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*values)))

@@ -2,14 +2,15 @@
 
 import operator
 from collections.abc import Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martshift.concurrency import shared
+from martshift.concurrency import once, shared
 from martshift.errors import SourceError
 from martshift.operators.cutoff import Cutoff, Visibility
-from martshift.operators.joins import lookup
+from martshift.operators.joins import lookup, thin_repeats
 from martshift.plans.currency import ExchangeRates, Valuation
 from martshift.plans.identity import account_events, account_state
 from martshift.plans.order_rules import net_minor, next_deletions
@@ -49,6 +50,7 @@ class FeedEvents:
         self.scope = self.cutoff.scope
         self.views = self.cutoff.views(spark)
         self.workspace = workspace
+        self._valued: dict[tuple, Future] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "FeedEvents":
@@ -107,8 +109,8 @@ class FeedEvents:
         thereby shuffled once for the join, the repeats and any sum per order together. Text columns are part of that
         key, because Spark would sort rather than hash to carry them along.
         """
-        once = self._valued_lines(valuations).dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
-        return self.cutoff.spread(self.keep(once, "lines"))
+        distinct = self._valued_lines(valuations).dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
+        return self._kept_once(distinct, "lines", valuations)
 
     def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """``lines`` without text and never stored, for when they are only summed per order."""
@@ -117,10 +119,15 @@ class FeedEvents:
 
     def payments(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """The visible payments with a column per valuation. In an unlisted currency, ``exponent`` is null."""
-        once = self.cutoff.drop_tail(self.feed["payment_events"]).dropDuplicates(["payment_id", "kind", "currency"])
-        scaled = self.rates.with_exponent(once, keep_unlisted=True)
-        valued = self.rates.convert(scaled, F.col("amount_minor"), valuations)
-        return self.cutoff.spread(self.keep(valued, "payments"))
+        early = self.cutoff.drop_tail(self.feed["payment_events"])
+        if early.isStreaming:
+            early = thin_repeats(early, "payment_id")
+        scaled = self.rates.with_exponent(early.dropDuplicates(["payment_id", "kind", "currency"]), keep_unlisted=True)
+        return self._kept_once(self.rates.convert(scaled, F.col("amount_minor"), valuations), "payments", valuations)
+
+    def _kept_once(self, valued: DataFrame, label: str, valuations: Mapping[str, Valuation]) -> DataFrame:
+        """All users of these events who ask for the same valuations get the same table."""
+        return once(self._valued, (label, *valuations.items()), lambda: self.cutoff.spread(self.keep(valued, label)))
 
     def _valued_lines(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))

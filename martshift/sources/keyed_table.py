@@ -1,51 +1,65 @@
 """A Parquet table with one current row per key that can be upserted in place of being rewritten."""
 
+import json
+from collections import deque
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martshift.errors import SourceError
 from martshift.operators.joins import KeySet, stack
-from martshift.sources.files import Folder
+from martshift.sources.files import Folder, OwnFolder
 from martshift.sources.folders import literal_path
 
-# After this many upserts the next one rewrites the table, so that reading it stays cheap.
+# After this many upserts the next one merges them into the files that they touch, so that reading stays cheap.
 MAX_PENDING_UPSERTS = 10
+# A DataFrame from ``read`` stays valid until so many further commits have been made.
+KEPT_COMMITS = 10
 
-_FULL, _UPSERT, _DONE = "full", "upsert", ".done"
+_DONE = ".done"
+_CONTENTS = "contents.json"
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    attempt: str
+class _Contents(NamedTuple):
+    """What a commit consists of: files of rows, and the files of each later upsert. Paths start below ``data``."""
+
+    schema: dict
+    settled: list[str]
+    pending: list[list[str]]
 
     @property
-    def name(self) -> str:
-        return f"{self.version:020d}.{self.kind}.{self.attempt}"
+    def changes(self) -> list[str]:
+        return [file for upsert in self.pending for file in upsert]
 
 
 class KeyedTable:
-    """A folder of numbered commits: a full copy of the table, followed by the rows that later upserts changed.
+    """Files that each hold a range of keys, followed by the rows that the latest upserts changed.
+
+    The caller numbers the commits, so ``version`` records how far the table has come. A commit counts only once its
+    marker file exists. A stopped write therefore leaves the table as it was, and a repeated one is skipped. There must
+    be only one writer at a time. It removes the commits and files that it wrote itself once they are superseded.
 
-    The caller numbers the commits, by micro-batch or by cutoff, so ``version`` records how far the table has come. A
-    commit counts only once its marker file exists. A stopped write therefore leaves the table as it was, and a repeated
-    one is skipped. Nothing is ever overwritten or removed. There must be only one writer at a time.
+    Files get a Bloom filter for each column in ``looked_up_by``, so that reading a few of its values skips most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], looked_up_by: Sequence[str] = ()):
         self.spark = spark
         self.keys = list(keys)
         self._folder = Folder(spark, path)
+        self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in looked_up_by}
+        self._options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        self._own_commits: deque[tuple[str, OwnFolder, _Contents]] = deque()
+        self._own_files: dict[OwnFolder, set[str]] = {}
 
     @property
     def version(self) -> int | None:
         """The number of the last commit; ``None`` for a table that was never written."""
-        commits = self._commits()
-        return commits[-1].version if commits else None
+        head = self._head()
+        return None if head is None else _version_of(head)
 
     def has_reached(self, version: int) -> bool:
         """Whether this or a later version is committed."""
@@ -53,51 +67,113 @@ class KeyedTable:
         return reached is not None and reached >= version
 
     def read(self, matching: KeySet | None = None) -> DataFrame:
-        """The current rows, or those among them that are ``matching`` on some of the key columns."""
-        commits = self._commits()
-        if not commits:
-            raise SourceError(f"no table at {self._folder.uri}")
+        """The current rows, or those that are ``matching`` on key columns or on others that no upsert changes."""
+        contents = self._contents()
+        rows = self._scan(contents.settled, contents.schema, matching)
+        if not contents.changes:
+            return rows
+        changes = self._latest_changes(contents, matching)
+        return _with_changes(KeySet(changes.select(*self.keys)).outside(rows), changes)
 
-        def scan(*paths: str) -> DataFrame:
-            stored = self.spark.read.parquet(*paths)
-            return matching.within(stored) if matching else stored
+    def note(self) -> DataFrame:
+        """The table that the last commit was given as its note."""
+        return self.spark.read.parquet(literal_path(self._commit_folder().child("note")))
 
-        start = max(position for position, commit in enumerate(commits) if commit.kind == _FULL)
-        full, *upserts = [literal_path(self._folder.child(commit.name)) for commit in commits[start:]]
-        rows = scan(full)
-        if not upserts:
-            return rows
-        changes = scan(*upserts)
-        changed = KeySet(changes.select(*self.keys))
-        if len(upserts) > 1:
-            newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_rank", newest_first).where("_rank = 1")
-        return _with_changes(changed.outside(rows), changes)
-
-    def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and drop the keys of ``removed``, unless the table has reached ``version``."""
-        commits = self._commits()
-        if commits and commits[-1].version >= version:
-            return
-        kind = _FULL
-        if commits:
+    def upsert(
+        self, version: int, rows: DataFrame, removed: DataFrame | None = None, note: DataFrame | None = None
+    ) -> None:
+        """Insert or replace ``rows`` and drop the keys of ``removed``, unless the table has reached ``version``.
+
+        A ``note`` on how the rows came about is committed together with them.
+        """
+        reached = self.version
+        if reached is None:
+            contents = _Contents(rows.schema.jsonValue(), self._write_ranges(rows), [])
+        elif reached < version:
             gone = [] if removed is None else [removed.selectExpr(*self.keys, "true AS _removed")]
             rows = stack(rows.selectExpr("*", "false AS _removed"), *gone).selectExpr("*", f"{version}L AS _version")
-            if all(earlier.kind == _UPSERT for earlier in commits[-MAX_PENDING_UPSERTS:]):
-                rows = self._rewritten(rows)
+            contents = self._contents()
+            contents.pending.append(self._write(rows))
+            if len(contents.pending) > MAX_PENDING_UPSERTS:
+                contents = self._merged(contents)
+        else:
+            return
+        name = f"{version}.{uuid4().hex}"
+        commit = OwnFolder(self.spark, self._folder.child(f"commits/{name}"))
+        commit.write_text(_CONTENTS, [json.dumps(contents._asdict())])
+        if note is not None:
+            note.write.parquet(commit.child("note"))
+        self._folder.touch(name + _DONE)
+        self._own_commits.append((name, commit, contents))
+        self._expire()
+
+    def _merged(self, contents: _Contents) -> _Contents:
+        """Rewrite only the files that hold a changed key."""
+        changes = self._latest_changes(contents)
+        changed = KeySet(changes.select(*self.keys))
+        touched = set()
+        if contents.settled:
+            file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+            holders = changed.within(self._scan(contents.settled, contents.schema).select(*self.keys, file))
+            touched = {name for (name,) in holders.select("_file").distinct().collect()}
+        rewritten = self._write_ranges(_with_changes(changed.outside(self._scan(touched, contents.schema)), changes))
+        return _Contents(contents.schema, [file for file in contents.settled if file not in touched] + rewritten, [])
+
+    def _latest_changes(self, contents: _Contents, matching: KeySet | None = None) -> DataFrame:
+        schema = StructType.fromJson(contents.schema).add("_removed", "boolean").add("_version", "long")
+        changes = self._scan(contents.changes, schema.jsonValue(), matching)
+        if len(contents.pending) == 1:
+            return changes
+        newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_rank", newest_first).where("_rank = 1")
+
+    def _scan(self, files: Sequence[str] | set[str], schema: dict, matching: KeySet | None = None) -> DataFrame:
+        paths = [literal_path(self._folder.child(f"data/{file}")) for file in files]
+        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        return matching.within(rows) if matching else rows
+
+    def _write_ranges(self, rows: DataFrame) -> list[str]:
+        return self._write(rows.orderBy(*self.keys))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = uuid4().hex
+        folder = OwnFolder(self.spark, self._folder.child(f"data/{name}"))
+        rows.write.mode("append").options(**self._options).parquet(folder.uri)
+        self._own_files[folder] = {f"{name}/{file}" for file in folder.names()}
+        return sorted(self._own_files[folder])
+
+    def _expire(self) -> None:
+        if len(self._own_commits) <= KEPT_COMMITS:
+            return
+        name, commit, _ = self._own_commits.popleft()
+        self._folder.withdraw(name + _DONE)
+        commit.remove()
+        needed = {file for *_, contents in self._own_commits for file in contents.settled + contents.changes}
+        for folder, files in list(self._own_files.items()):
+            if files.isdisjoint(needed):
+                folder.remove()
+                del self._own_files[folder]
             else:
-                kind = _UPSERT
-        commit = _Commit(version, kind, uuid4().hex)
-        rows.write.parquet(self._folder.child(commit.name))
-        self._folder.touch(commit.name + _DONE)
-
-    def _rewritten(self, changes: DataFrame) -> DataFrame:
-        current = self.read()
-        return _with_changes(current.join(changes, self.keys, "left_anti").select(*current.columns), changes)
-
-    def _commits(self) -> list[_Commit]:
-        markers = [entry.split(".") for entry in self._folder.entries() if entry.endswith(_DONE)]
-        return sorted(_Commit(int(version), kind, attempt) for version, kind, attempt, _ in markers)
+                for file in files - needed:
+                    folder.remove_file(file.partition("/")[2])
+                files &= needed
+
+    def _head(self) -> str | None:
+        commits = [entry.removesuffix(_DONE) for entry in self._folder.names() if entry.endswith(_DONE)]
+        return max(commits, key=_version_of, default=None)
+
+    def _commit_folder(self) -> Folder:
+        head = self._head()
+        if head is None:
+            raise SourceError(f"no table at {self._folder.uri}")
+        return Folder(self.spark, self._folder.child(f"commits/{head}"))
+
+    def _contents(self) -> _Contents:
+        return _Contents(**json.loads(self._commit_folder().read_text(_CONTENTS)))
+
+
+def _version_of(commit: str) -> int:
+    return int(commit.partition(".")[0])
 
 
 def _with_changes(untouched: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martshift.operators.joins import stack, summarise
+from martshift.operators.joins import KeySet, stack, summarise
 from martshift.sources.workspace import Workspace
 from martshift.streaming.job import UpsertingJob
 
@@ -34,5 +34,5 @@ class DualWriteCheck(UpsertingJob):
     def _merge(self, batch: DataFrame, batch_id: int, _workspace: Workspace) -> None:
         cleared = None
         if self.table.version is not None:
-            cleared = self.table.read().join(batch.where("verdict IS NULL"), "payment_id", "left_semi")
+            cleared = self.table.read(KeySet(batch.where("verdict IS NULL").select("payment_id")))
         self.table.upsert(batch_id, batch.where("verdict IS NOT NULL"), cleared)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martshift.errors import MartshiftError
 from martshift.plans.events import FeedEvents
-from martshift.session import BATCH_DEFAULTS, STREAM_DEFAULTS, apply_defaults
+from martshift.session import STREAM_DEFAULTS, temporary_defaults
 from martshift.sources.folders import SourceFolder, replacing
 from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import Workspace
@@ -34,8 +34,9 @@ class StreamingJob(ABC):
         """The stored result as of the last finished micro-batch."""
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        apply_defaults(self.spark, BATCH_DEFAULTS | STREAM_DEFAULTS)
-        return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**self._trigger).start()
+        # A stream copies the session's settings as it starts.
+        with temporary_defaults(self.spark, STREAM_DEFAULTS):
+            return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**self._trigger).start()
 
 
 class FeedJob(StreamingJob):
@@ -57,10 +58,11 @@ class UpsertingJob(StreamingJob):
     """A job whose result has one current row per ``keys``. A micro-batch that is replayed after a stop is skipped."""
 
     keys: tuple[str, ...]
+    looked_up_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, home: str, every: str | None = None):
         super().__init__(spark, home, every)
-        self.table = KeyedTable(spark, f"{home}/table", self.keys)
+        self.table = KeyedTable(spark, f"{home}/table", self.keys, self.looked_up_by)
 
     def read(self) -> DataFrame:
         return self.table.read()

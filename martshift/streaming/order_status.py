@@ -24,6 +24,7 @@ class OrderStatus(FeedJob, UpsertingJob):
 
     streamed = ("platform_orders", "payment_events", "order_lifecycle_events", "customer_status_events")
     keys = ("order_id",)
+    looked_up_by = ("account_id",)
 
     def __init__(self, spark: SparkSession, home: str, every: str | None = None):
         super().__init__(spark, home, every)
@@ -50,7 +51,7 @@ class OrderStatus(FeedJob, UpsertingJob):
         orders = batch.where("placed_at_utc IS NOT NULL").drop("deleted_account", "deleted_at").withColumns(sums)
         if self.table.version is not None and not deletions.isEmpty():
             accounts = KeySet(deletions.selectExpr("customer_id AS account_id"))
-            exposed = accounts.within(self.table.read()).drop("status")
+            exposed = self.table.read(accounts).drop("status")
             orders = workspace.keep(stack(orders, exposed.join(orders, "order_id", "left_anti")), "revised")
 
         placed = orders.select("order_id", "account_id", "placed_at_utc")
