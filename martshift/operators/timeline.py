@@ -1,8 +1,8 @@
 """Running state along each key's events, without ever handing one key's whole history to one task.
 
-A plain window sorts all rows of a key in one task. A ``Timeline`` cuts a key's history into slices of time and windows
-each slice alone. What came before a slice reaches it as one extra *carry* row, computed from one summary row per slice.
-Results do not depend on the slicing.
+A plain window sorts all rows of a key in one task. A ``Timeline`` cuts a long history into slices of about equal numbers
+of rows and windows each slice alone. What came before a slice reaches it as one extra *carry* row, computed from one
+summary row per slice. Results do not depend on the slicing.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,60 +11,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martshift.operators.joins import stack, summarise
+from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.slices import SLICE, Slices
 
 # Column name to the aggregate that merges its values: F.sum, F.min or F.max. A "latest value" is the F.max of a struct
 # that starts with the time.
 Measures = Mapping[str, Callable[[str], Column]]
 
-HOT_KEY_ROWS = 100_000
-# Only the largest keys are sliced. Any other holds less than 1 / MAX_HOT_KEYS of the rows and is windowed whole.
-MAX_HOT_KEYS = 5_000
-SLICES_PER_HOT_KEY = 10_000
-
-_HOUR_MICROS = 3_600_000_000
-_SLICE = "_slice"
-_WIDTH = "_slice_micros"
+# Nested periods of 2^40 microseconds (13 days), 2^32 and so on down to one.
+_PERIOD_BITS = (40, 32, 24, 16, 8, 0)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered by the non-null instant ``time`` within each ``key``.
-
-    ``slice_micros`` is the length of a slice: one number for all keys, a small table of the keys to slice, or ``None``
-    when no key needs slicing. Use ``hourly`` or ``measured`` to choose it.
-    """
+    """Rows ordered by the non-null instant ``time`` within each ``key``. Without ``slices``, no history is long."""
 
     key: str
     time: str
-    slice_micros: int | DataFrame | None
-
-    @staticmethod
-    def hourly(key: str, time: str) -> "Timeline":
-        """Slice every key by the hour. It needs no look at the data, and suits inputs that a filter has made small."""
-        return Timeline(key, time, _HOUR_MICROS)
+    slices: Slices | None
 
     @staticmethod
-    def measured(key: str, time: str, census: DataFrame, hot_key_rows: int | None = None) -> "Timeline":
-        """Slice only keys with many rows in ``census``, at the price of one narrow counting job that runs now."""
-        micros = F.unix_micros(time)
-        width = F.floor((F.max(micros) - F.min(micros)) / SLICES_PER_HOT_KEY) + 1
-        hot = (
-            summarise(census, [key], {"rows": F.count("*"), _WIDTH: width})
-            .where(F.col("rows") > (HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows))
-            .orderBy(F.desc("rows"))
-            .limit(MAX_HOT_KEYS)
-            .select(key, _WIDTH)
-        )
-        widths = hot.toArrow()
-        return Timeline(key, time, census.sparkSession.createDataFrame(widths) if widths.num_rows else None)
+    def measured(key: str, time: str, census: DataFrame) -> "Timeline":
+        """Slice the keys that have many rows in ``census``, at the price of one narrow job that runs now."""
+        return Timeline(key, time, Slices.measured(key, time, census))
 
     def running(self, rows: DataFrame, measures: Measures, backward: bool = False, strict: bool = False) -> DataFrame:
         """Replace each measure by its aggregate over the key's rows up to the row's own instant.
 
         ``backward`` runs from the future instead. ``strict`` leaves out the rows of the instant itself.
         """
-        return self._without_carries(self._scan(rows, measures, backward, strict))
+        if self.slices is None:
+            return self._scan(rows, measures, backward, strict)
+        return self._read_off(rows.drop(*measures), rows, measures, backward, strict).select(*rows.columns)
 
     def with_next_time(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the key's next strictly later instant, null after its last."""
@@ -75,13 +53,14 @@ class Timeline:
 
         ``state`` is an expression over the running measures. Events of one instant act together.
         """
-        if self.slice_micros is None:
+        if self.slices is None:
             # No key is large, so a single shuffle by key can serve both the grouping and the window.
-            events = events.repartition(self.key)
-        moments = summarise(events, [self.key, self.time], {name: merge(name) for name, merge in measures.items()})
-        states = self._scan(moments, measures, carried_from=events).withColumn("state", state)
+            moments = self._moments(events.repartition(self.key), measures)
+        else:
+            moments = self._sliced_moments(events, measures)
+        states = self._scan(moments, measures).withColumn("state", state)
         compared = states.withColumn("previous", F.lag("state").over(self._window()))
-        changed = self._without_carries(compared).where("NOT (state <=> previous)")
+        changed = compared.where(F.isnotnull(self.time)).where("NOT (state <=> previous)")
         return changed.select(self.key, self.time, "previous", "state")
 
     def asof_join(self, left: DataFrame, right: DataFrame, into: str, forward: bool = False) -> DataFrame:
@@ -92,44 +71,65 @@ class Timeline:
         """
         payload = [name for name in right.columns if name not in (self.key, self.time)]
         offers = right.select(self.key, self.time, F.struct(self.time, *payload).alias(into))
-        merged = stack(left.withColumn("_is_left", F.lit(True)), offers)
-        matched = self.running(merged, {into: F.min if forward else F.max}, backward=forward, strict=forward)
-        return matched.where("_is_left").drop("_is_left")
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        measures: Measures,
-        backward: bool = False,
-        strict: bool = False,
-        carried_from: DataFrame | None = None,
+        return self._read_off(left, offers, {into: F.min if forward else F.max}, backward=forward, strict=forward)
+
+    def _read_off(
+        self, rows: DataFrame, events: DataFrame, measures: Measures, backward: bool, strict: bool
     ) -> DataFrame:
-        """The running measures of ``rows`` and carries. ``carried_from`` is a cheaper table with the same totals."""
-        if self.slice_micros is not None:
-            carries = self._carries(self._sliced(rows if carried_from is None else carried_from), measures, backward)
-            rows = stack(self._sliced(rows), carries)
+        """``rows`` with the running measures of ``events``. They add nothing, so those of one instant can be spread."""
+        readers = rows.withColumn("_is_reader", F.lit(True))
+        if self.slices is not None:
+            readers, events = self.slices.spread(readers), self._sliced_moments(events, measures, backward, strict)
+        scanned = self._scan(stack(readers, events), measures, backward, strict)
+        return scanned.where("_is_reader").select(*rows.columns, *measures)
+
+    def _scan(self, rows: DataFrame, measures: Measures, backward: bool = False, strict: bool = False) -> DataFrame:
+        if self.slices is not None:
+            # Rows that a join has left partitioned by the key alone would satisfy the window as they are.
+            rows = rows.repartition(self.key, SLICE)
         so_far = self._window(backward).rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
         return rows.withColumns({name: merge(name).over(so_far) for name, merge in measures.items()})
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        if isinstance(self.slice_micros, DataFrame):
-            rows = rows.join(F.broadcast(self.slice_micros), self.key, "left")
-        else:
-            rows = rows.withColumn(_WIDTH, F.lit(self.slice_micros))
-        return rows.withColumn(_SLICE, F.expr(f"unix_micros({self.time}) div {_WIDTH}")).drop(_WIDTH)
+    def _moments(self, events: DataFrame, measures: Measures) -> DataFrame:
+        return summarise(events, [self.key, self.time], {name: merge(name) for name, merge in measures.items()})
 
-    def _carries(self, rows: DataFrame, measures: Measures, backward: bool) -> DataFrame:
-        """Per slice, the aggregate of all slices before it. A carry has a null time, which sorts it first."""
+    def _sliced_moments(
+        self, events: DataFrame, measures: Measures, backward: bool = False, strict: bool = False
+    ) -> DataFrame:
+        """One row per instant, and per slice a carry with the aggregate of those before. Its null time sorts it first.
+
+        An instant on a cut is scanned ahead of all slices that touch it, or if ``strict`` after them.
+        """
+        sliced = self.slices.first if backward == strict else self.slices.last
         merged = {name: merge(name) for name, merge in measures.items()}
-        slices = summarise(rows.where(F.isnotnull(_SLICE)), [self.key, _SLICE], merged)
-        in_order = Window.partitionBy(self.key).orderBy(F.desc(_SLICE) if backward else _SLICE)
+        in_order = Window.partitionBy(self.key).orderBy(F.desc(SLICE) if backward else SLICE)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return slices.withColumns({name: value.over(earlier) for name, value in merged.items()})
+        long_histories = sliced(events.join(self.slices.cuts, self.key, "left_semi"))
+        totals = summarise(stack(long_histories, self.slices.all), [self.key, SLICE], merged)
+        carries = totals.withColumns({name: value.over(earlier) for name, value in merged.items()})
+        return stack(sliced(self._moments(events, measures)), carries)
 
     def _window(self, backward: bool = False) -> WindowSpec:
         position = F.unix_micros(self.time)
-        keys = [self.key] if self.slice_micros is None else [self.key, _SLICE]
+        keys = [self.key] if self.slices is None else [self.key, SLICE]
         return Window.partitionBy(*keys).orderBy(-position if backward else position)
 
-    def _without_carries(self, rows: DataFrame) -> DataFrame:
-        return rows if self.slice_micros is None else rows.where(F.isnotnull(self.time)).drop(_SLICE)
+
+def first_after(rows: DataFrame, events: DataFrame, key: str, time: str, into: str) -> DataFrame:
+    """For the rows that an event of their key follows: their other columns, once, and the first such event's time.
+
+    It suits events that few keys have, and needs no look at the data. Time is divided into nested periods. A row's next
+    event is the first of some period that has the same parent as the row's own period. So a row meets only those firsts,
+    at most 256 for each of its periods, however many events its key has.
+    """
+
+    def with_periods(table: DataFrame) -> DataFrame:
+        periods = [f"shiftright(unix_micros({time}), {bits})" for bits in _PERIOD_BITS]
+        levels = [f"{level}, {own}, {parent}" for level, (own, parent) in enumerate(zip(periods, ["0L", *periods]))]
+        return table.selectExpr("*", f"stack({len(levels)}, {', '.join(levels)}) AS (_level, _period, _parent)")
+
+    family = [key, "_level", "_parent"]
+    firsts = summarise(with_periods(events), [*family, "_period"], {into: F.min(time)}).drop("_period")
+    candidates = lookup(with_periods(rows.join(events.select(key), key, "left_semi")), firsts, family, "inner")
+    others = [name for name in rows.columns if name not in (key, time)]
+    return summarise(candidates.where(F.col(into) > F.col(time)), others, {into: F.min(into)})

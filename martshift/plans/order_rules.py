@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from martshift.functions.clock import local_micros, local_time
 from martshift.functions.money import gross_minor, money_sum, or_zero
 from martshift.operators.cutoff import mask_future
-from martshift.operators.joins import lookup, summarise
-from martshift.operators.timeline import Timeline
+from martshift.operators.timeline import first_after
 from martshift.plans.currency import Valuation
 
 # (time of revocation, cutoff) to the time of revocation as far as it counts.
@@ -24,8 +23,6 @@ Revocation = Callable[[Column, Column], Column]
 # (status, condition over the measures); the first condition that holds decides.
 Precedence = tuple[tuple[str, str], ...]
 
-MAX_DELETIONS_TO_JOIN = 16
-
 # The placing account was deleted while the order was still unpaid and unfulfilled.
 DELETED_WHILE_OPEN = (
     "next_deletion_at IS NOT NULL AND (least(first_capture_at, first_fulfilled_at) <= next_deletion_at) IS NOT TRUE"
@@ -112,21 +109,9 @@ def next_deletions(orders: DataFrame, deletions: DataFrame) -> DataFrame:
 
     If that deletion comes too late to cancel the order, so does every later one. ``orders`` has ``account_id`` and
     ``placed_at_utc``, and ``deletions`` has ``customer_id`` and ``committed_at``.
-
-    A plain join does it when no account has more than a few deletions, which is checked now. Otherwise the join could
-    multiply a busy account's orders, and the two sides are merged in time order instead.
     """
     deletions = deletions.selectExpr("customer_id AS account_id", "committed_at AS at")
-    if deletions.groupBy("account_id").count().where(f"count > {MAX_DELETIONS_TO_JOIN}").isEmpty():
-        later = orders.join(deletions, "account_id").where("at > placed_at_utc")
-        order_key = [name for name in orders.columns if name not in ("account_id", "placed_at_utc")]
-        return summarise(later, order_key, {"next_deletion_at": F.min("at")})
-
-    last_deletions = summarise(deletions, ["account_id"], {"_last": F.max("at")})
-    placements = orders.withColumnRenamed("placed_at_utc", "at")
-    exposed = lookup(placements, last_deletions, "account_id", "inner").where("at < _last").drop("_last").distinct()
-    matched = Timeline.hourly("account_id", "at").asof_join(exposed, deletions.distinct(), "_next", forward=True)
-    return matched.selectExpr("* EXCEPT (account_id, at, _next)", "_next.at AS next_deletion_at")
+    return first_after(orders.withColumnRenamed("placed_at_utc", "at"), deletions, "account_id", "at", "next_deletion_at")
 
 
 def net_minor() -> Column:

@@ -6,17 +6,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martshift.operators import joins, timeline
-from martshift.plans import identity, order_rules
+from martshift.operators import joins, slices
+from martshift.operators.cutoff import Cutoff
+from martshift.plans import identity
 from martshift.plans.currency import ExchangeRates
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.marts import MARTS
-from martshift.queries import analytics, oracle, staging
+from martshift.plans.models import sales
+from martshift.queries import analytics, oracle, staging, streams
+from martshift.session import BATCH_SETTINGS
 from martshift.sources.folders import SourceFolder, replacing
+from martshift.sources.workspace import write_through
+from tests.support.feeds import CUTOFF
 from tests.support.results import assert_matches_sql, bag, executed_plan
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 SKEW_SHOWS_EARLY = NOTHING_IS_SMALL | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -63,12 +68,12 @@ def test_lines_are_shuffled_once_for_join_deduplication_and_totals(warehouse, co
         ("platform_orders", "order_id", "customer_id", "status"),
     ],
 )
-def test_a_hot_key_is_split_between_tasks(spark, medium_folder, configure, table, key, hot, column):
+def test_a_hot_key_is_split_between_tasks(spark, medium_folder, configure, tmp_path, table, key, hot, column):
     feed = SourceFolder(spark, medium_folder)
     configure(SKEW_SHOWS_EARLY)
     (hot_value,) = feed[table].agg(F.min(hot)).first()
     skewed = feed[table].withColumn(hot, F.when(F.col(key) % 2 == 0, hot_value).otherwise(F.col(hot)))
-    tables = replacing(feed, {table: skewed.repartition(8)})
+    tables = replacing(feed, {table: write_through(skewed.repartition(8), str(tmp_path / table))})
     assert "skew=true" in executed_plan(FeedWarehouse(FeedEvents(spark, tables)).orders(column))
 
 
@@ -84,16 +89,33 @@ def test_an_address_shared_by_most_accounts_is_split_between_tasks(spark, awkwar
     "query", [staging.order_status_history, staging.customer_history_build, analytics.segment_revenue_asof]
 )
 def test_slicing_hot_histories_changes_no_result(spark, awkward_folder, monkeypatch, query):
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(timeline, "MAX_HOT_KEYS", 40)
+    monkeypatch.setattr(slices, "SLICE_ROWS", 2)
     assert_matches_sql(query(spark, awkward_folder), oracle.statement(query.__name__), awkward_folder)
 
 
-def test_accounts_with_many_deletions_take_the_as_of_join(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr(order_rules, "MAX_DELETIONS_TO_JOIN", 1)
-    cascade = staging.deletion_cascade(spark, awkward_folder)
-    assert "Window" in planned(cascade)
-    assert_matches_sql(cascade, oracle.statement("deletion_cascade"), awkward_folder)
+def test_checking_the_input_and_planning_deletions_run_no_job(spark, awkward_folder):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    assert FeedEvents(spark, SourceFolder(spark, awkward_folder).verified(), Cutoff(CUTOFF)).next_deletions.columns
+    assert max(jobs(), default=-1) == before
+
+
+def test_a_catalog_of_ordinary_size_is_broadcast(spark, small_folder, tmp_path):
+    spark.range(50_000).selectExpr("concat('S', id) AS sku", "sku AS name", "'toys' AS category").write.parquet(
+        str(tmp_path / "products")
+    )
+    feed = replacing(SourceFolder(spark, small_folder), {"products": SourceFolder(spark, str(tmp_path))["products"]})
+    assert "BroadcastHashJoin [sku" in planned(sales.product_lines(FeedWarehouse(FeedEvents(spark, feed))))
+
+
+@pytest.mark.parametrize("query", [staging.stg_payments, streams.stream_customer_state])
+def test_a_query_leaves_the_callers_settings_alone(spark, small_folder, query):
+    session = spark.newSession()
+    for setting in BATCH_SETTINGS:
+        session.conf.unset(setting)
+    before = session.conf.getAll
+    query(session, small_folder).collect()
+    assert session.conf.getAll == before
 
 
 def test_rates_are_broadcast_only_within_their_bound(awkward_tables, configure):

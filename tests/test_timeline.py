@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martshift.operators.timeline import Timeline
+from martshift.operators import slices
+from martshift.operators.timeline import Timeline, first_after
 from tests.support.brute_force import total
-from tests.support.feeds import HOUR, utc
+from tests.support.feeds import HOUR, MICRO, utc
 from tests.support.results import bag
 
 SCHEMA = "key long, at timestamp, value long"
@@ -26,17 +27,16 @@ def random_events(seed):
 EVENTS = random_events(1)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def events(spark):
-    return spark.createDataFrame(EVENTS, SCHEMA)
+    return spark.createDataFrame(spark.createDataFrame(EVENTS, SCHEMA).toArrow())
 
 
-@pytest.fixture(params=["whole", "hourly", "hot keys"])
-def timeline(request, events):
-    if request.param == "hourly":
-        return Timeline.hourly("key", "at")
-    measured = Timeline.measured("key", "at", events, hot_key_rows=50 if request.param == "hot keys" else 1_000)
-    assert (measured.slice_micros is None) == (request.param == "whole")
+@pytest.fixture(params=[1_000_000, 40, 1], ids=["whole", "hot key", "every row"])
+def timeline(request, events, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", request.param)
+    measured = Timeline.measured("key", "at", events)
+    assert (measured.slices is None) == (request.param > len(EVENTS))
     return measured
 
 
@@ -76,3 +76,23 @@ def test_asof_join(spark, timeline, events, forward):
     joined = timeline.asof_join(events, spark.createDataFrame(offers, SCHEMA), "match", forward)
     flat = joined.selectExpr("key", "at", "value", "match.at AS since", "match.value AS offer")
     assert bag(flat) == Counter((*row, *match(*row[:2])) for row in EVENTS)
+
+
+@pytest.mark.parametrize("micros", ["id * 2000", "IF(id % 2 = 0, 5000, id)"], ids=["ten minutes", "one instant"])
+def test_a_burst_after_one_old_row_is_cut_into_even_slices(spark, monkeypatch, micros):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 10_000)
+    at = f"timestamp_micros(IF(id = 0, 0, 1700000000000000 + {micros})) AS at"
+    rows = spark.range(300_000, numPartitions=4).selectExpr("1 AS key", at, "id")
+    sizes = Timeline.measured("key", "at", rows).slices.spread(rows).groupBy(slices.SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 25_000
+
+
+def test_first_after_finds_the_next_event_at_any_distance(spark):
+    draw = random.Random(3)
+    times = [utc("1970-01-01") + draw.randint(-3, 3) * 2 ** draw.randrange(48) * MICRO for _ in range(900)]
+    rows, events = ([(n % 3, at, n) for n, at in enumerate(times[start::2])] for start in (0, 1))
+    expected = [
+        (n, min(later)) for key, at, n in rows if (later := [t for k, t, _ in events if k == key != 2 and t > at])
+    ]
+    left, right = spark.createDataFrame(rows * 2, SCHEMA), spark.createDataFrame(events, SCHEMA).where("key != 2")
+    assert bag(first_after(left, right, "key", "at", "next")) == Counter(expected)
