@@ -61,6 +61,11 @@ class FeedWarehouse(StagedWarehouse):
         table = self._stored_orders if is_stored else self._assemble_orders(columns)
         return table.select(*self.scope, "order_id", *columns)
 
+    @property
+    def accounts(self) -> DataFrame:
+        """Every account's profile and deletion time, duplicates included."""
+        return self.events.accounts
+
     @shared
     def customers(self) -> DataFrame:
         return customer_dimension(self.rules.directory(self.events), self.views)
@@ -149,7 +154,7 @@ class FeedWarehouse(StagedWarehouse):
             "refunded_eur": lambda: or_zero("refunded_eur"),
             "status": lambda: order_rules.order_status(rules.status),
             "operational_status": lambda: order_rules.order_status(order_rules.OPERATIONAL_PRECEDENCE),
-            "promo_id": rules.promotions.winner,
+            "promo_id": lambda: rules.promotions.winner(),
         }
         return orders.withColumns({name: derived[name]() for name in columns if name in derived})
 

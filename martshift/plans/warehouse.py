@@ -128,16 +128,18 @@ class Warehouse(ABC):
         without orders. Orders are summed before they meet the dimension, so neither the guest nor a reseller is a hot
         key, and all customer marts can share one pass over the orders.
         """
-        return self._stored_activity if self.workspace else self._activity(("order_count", *measures))
+        return self.whole_activity if self.workspace else self._activity(("order_count", *measures))
+
+    @shared
+    def whole_activity(self) -> DataFrame:
+        """``customer_activity`` with all measures, stored if there is a workspace."""
+        activity = self._activity(tuple(_ACTIVITY))
+        return self.workspace.keep(activity, "activity") if self.workspace else activity
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         key = self.keys("order_id")
         return lookup(rows, self.orders("placed_at").select(*key, order_day()), key, "inner")
 
-    @shared
-    def _stored_activity(self) -> DataFrame:
-        return self.workspace.keep(self._activity(tuple(_ACTIVITY)), "activity")
-
     def _activity(self, measures: tuple[str, ...]) -> DataFrame:
         columns = sorted({column for name in measures for column in _ACTIVITY[name][0]})
         aggregates = {name: _ACTIVITY[name][1]() for name in measures}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.proof import audits, impact, parity, variants
 from martshift.sources.folders import SourceFolder
@@ -44,7 +45,7 @@ def rule_impact_promo_shipping(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_impact_status(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that change status under wrong status rules."""
-    return impact.status_impact(spark, SourceFolder(spark, folder), variants.STATUS)
+    return impact.status_impact(FeedEvents.open(spark, folder), variants.STATUS)
 
 
 def rule_regression_matrix(spark: SparkSession, folder: str) -> DataFrame:
