@@ -7,10 +7,11 @@ from martshift.concurrency import shared
 from martshift.functions.clock import local_time
 from martshift.operators.cutoff import mask_future, single_view
 from martshift.operators.joins import attach_summary, summarise
+from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.identity import Attribution, customer_dimension
 from martshift.plans.warehouse import StagedWarehouse
-from martshift.sources.folders import DerivedTables, Tables
+from martshift.sources.folders import DerivedTables, Tables, replacing
 from martshift.sources.schemas import LEGACY
 from martshift.sources.workspace import Workspace
 
@@ -23,17 +24,19 @@ STAGING_NAMES = {
     "order_lifecycle": {"id": "event_id"},
 }
 
+_LINE_SUMS = ("line_count", "net_eur")
+
 
 def operational_customers(warehouse: FeedWarehouse) -> DataFrame:
     """Every account with its current profile and deletion time, duplicates included."""
     return warehouse.events.accounts.withColumnRenamed("customer_id", "id")
 
 
-def operational_orders(warehouse: FeedWarehouse) -> DataFrame:
+def operational_orders(warehouse: FeedWarehouse, *more: str) -> DataFrame:
     """Every order with its stored total, status and promotion, before accounts are merged and guests linked."""
     columns = ("account_id", "guest_email", "channel", "placed_at", "total_eur", "operational_status", "promo_id")
     names = {"order_id": "id", "account_id": "customer_id", "operational_status": "status"}
-    return warehouse.orders(*columns).withColumnsRenamed(names)
+    return warehouse.orders(*columns, *more).withColumnsRenamed(names)
 
 
 def operational_shipments(warehouse: FeedWarehouse) -> DataFrame:
@@ -98,17 +101,11 @@ class LegacyWarehouse(StagedWarehouse):
         super().__init__(single_view(extract["products"].sparkSession) if views is None else views, workspace)
         self.extract = extract
 
-    @classmethod
-    def rebuilt_from(cls, warehouse: FeedWarehouse) -> "LegacyWarehouse":
-        """The second route to the marts: from the feed by way of the operational snapshot and its extract."""
-        extract = legacy_extract(operational_snapshot(warehouse), warehouse.views, warehouse.workspace)
-        return cls(extract, warehouse.views, warehouse.workspace)
-
     def orders(self, *columns: str) -> DataFrame:
         key = self.keys("order_id")
         # The extract has no instants; its only placement time stands in for the other two.
         orders = self._staged("orders").selectExpr("*", "placed_at AS ranked_at", "placed_at AS placed_at_utc")
-        if "line_count" in columns or "net_eur" in columns:
+        if set(_LINE_SUMS) & (set(columns) - set(orders.columns)):
             line_sums = {"line_count": F.count("*"), "net_eur": F.sum("net_eur")}
             orders = attach_summary(orders, self.order_lines, key, line_sums)
         if "shipped_at" in columns:
@@ -149,3 +146,21 @@ class LegacyWarehouse(StagedWarehouse):
 
     def _staged(self, name: str) -> DataFrame:
         return self.extract[name].withColumnsRenamed(STAGING_NAMES[name])
+
+
+class RebuiltWarehouse(LegacyWarehouse):
+    """The second route to the marts: from the feed by way of the operational snapshot and its extract.
+
+    It deduplicates, values and sums the feed itself. Give it events of its own, and it shares no result with the direct
+    route. The rebuild has joined lines to their orders already, so their days and sums are carried along.
+    """
+
+    def __init__(self, events: FeedEvents):
+        self._rebuild = FeedWarehouse(events, stored=())
+        orders = DerivedTables(["orders"], lambda _name: operational_orders(self._rebuild, *_LINE_SUMS))
+        snapshot = replacing(operational_snapshot(self._rebuild), orders)
+        super().__init__(legacy_extract(snapshot, events.views, events.workspace), events.views, events.workspace)
+
+    @property
+    def dated_lines(self) -> DataFrame:
+        return self._rebuild.dated_lines
