@@ -3,23 +3,22 @@
 Every job here can be stopped at any point and run again: the stored rows end up the same.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martshift.errors import MartshiftError
-from martshift.functions.money import money_sum
+from martshift.functions.clock import local_date, local_midnight
 from martshift.operators.changes import changed_rows
-from martshift.operators.cutoff import Cutoff
-from martshift.operators.joins import KeySet, stack, summarise
+from martshift.operators.cutoff import Cutoff, single_view
+from martshift.operators.joins import KeySet, stack
 from martshift.plans import marts
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.history import customer_history
 from martshift.plans.legacy import operational_orders
-from martshift.plans.models.payments import daily_payments
-from martshift.sources.folders import Tables, replacing
+from martshift.sources.folders import SourceFolder, Tables, replacing
 from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import Workspace
 
@@ -32,85 +31,118 @@ _ORDER_EVENT_TIMES = {
     "order_promo_applications": ("applied_at", "removed_at"),
 }
 
+_ORDER_INPUTS = (*_ORDER_EVENT_TIMES, "customer_status_events", "fx_daily", "currencies")
+_REFUND_INPUTS = ("platform_orders", "payment_events", "fx_daily", "currencies")
+
+_FILE = ("file_path", "file_size", "file_modification_time")
+
 
 def reached_cutoff(table: KeyedTable) -> Cutoff | None:
     """The cutoff at which a table kept by ``advance_orders`` or ``advance_refund_rate`` stands."""
-    version = table.version
-    return None if version is None else Cutoff.from_micros(version)
+    return None if table.version is None else Cutoff.from_micros(table.note().first().cutoff_micros)
 
 
-def advance_orders(spark: SparkSession, feed: Tables, path: str, cutoff: Cutoff) -> KeyedTable:
-    """Create the operational order table at ``path``, or bring it forward to ``cutoff``.
+def advance_orders(spark: SparkSession, feed: SourceFolder, path: str, cutoff: Cutoff) -> KeyedTable:
+    """Create the operational order table at ``path``, or make it equal to a full build at ``cutoff``.
 
-    Only orders with an event since the cutoff that the table has reached are rebuilt, however old they are.
+    Only orders with an event since the cutoff that the table has reached, or with a row in a file that has arrived
+    since, are rebuilt, however old they are.
     """
 
     def build(tables: Tables) -> DataFrame:
         return operational_orders(FeedWarehouse(FeedEvents(spark, tables, cutoff)))
 
-    def revise(_stored: DataFrame, since: Cutoff, workspace: Workspace) -> DataFrame:
-        touched = KeySet(workspace.keep(_touched_orders(feed, since, cutoff), "touched"))
-        return build(replacing(feed, {name: touched.within(feed[name]) for name in _ORDER_EVENT_TIMES}))
+    def narrow(orders: DataFrame, _workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        return orders, orders.toDF("id")
 
-    return _advance(KeyedTable(spark, path, ["id"]), cutoff, lambda: build(feed), revise)
+    return _advance(KeyedTable(spark, path, ["id"]), feed, _ORDER_INPUTS, cutoff, build, narrow)
 
 
-def advance_refund_rate(spark: SparkSession, feed: Tables, path: str, cutoff: Cutoff) -> KeyedTable:
-    """Create the refund mart at ``path``, or bring it forward to ``cutoff`` by adding to the stored sums.
+def advance_refund_rate(spark: SparkSession, feed: SourceFolder, path: str, cutoff: Cutoff) -> KeyedTable:
+    """Create the refund mart at ``path``, or make it equal to a full build at ``cutoff``.
 
-    A payment counts from the moment that both it and its order are visible. What is new are therefore the new payments
-    of any order, and the earlier payments of new orders.
+    The days of the orders that ``advance_orders`` would rebuild are summed anew. Adding to the stored sums instead
+    would count a payment twice when it is delivered again.
     """
 
-    def sums(**narrowed: DataFrame) -> DataFrame:
-        return daily_payments(FeedWarehouse(FeedEvents(spark, replacing(feed, narrowed), cutoff)))
+    def build(tables: Tables) -> DataFrame:
+        return marts.refund_rate(FeedWarehouse(FeedEvents(spark, tables, cutoff)))
 
-    def revise(stored: DataFrame, since: Cutoff, _workspace: Workspace) -> DataFrame:
-        is_new, payments = _during("committed_at", since, cutoff), feed["payment_events"]
-        parts = stack(
-            stored,
-            sums(payment_events=payments.where(is_new)),
-            sums(payment_events=since.visible(payments), platform_orders=feed["platform_orders"].where(is_new)),
-        )
-        totals = {name: money_sum(name) for name in ("captured_eur", "refunded_eur")}
-        return marts.with_refund_rate(summarise(parts, ["day"], totals))
+    def narrow(orders: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        dated = feed["platform_orders"].select("order_id", local_date("committed_at").alias("day"))
+        days = workspace.keep(KeySet(orders).within(dated).select("day").distinct(), "days")
+        return workspace.keep(KeySet(days).within(dated).select("order_id"), "orders"), days
 
-    return _advance(KeyedTable(spark, path, ["day"]), cutoff, lambda: marts.with_refund_rate(sums()), revise)
+    return _advance(KeyedTable(spark, path, ["day"]), feed, _REFUND_INPUTS, cutoff, build, narrow)
 
 
 def _advance(
     table: KeyedTable,
+    feed: SourceFolder,
+    inputs: Sequence[str],
     cutoff: Cutoff,
-    build: Callable[[], DataFrame],
-    revise: Callable[[DataFrame, Cutoff, Workspace], DataFrame],
+    build: Callable[[Tables], DataFrame],
+    narrow: Callable[[DataFrame, Workspace], tuple[DataFrame, DataFrame]],
 ) -> KeyedTable:
-    """The cutoff is the number of the commit, so the rows and the record of their cutoff appear together."""
-    since = reached_cutoff(table)
-    if since is None:
-        table.upsert(cutoff.micros, build())
-    elif since.instant > cutoff.instant:
+    """Each commit notes its cutoff and the files that it has seen, so the rows and that record appear together.
+
+    ``narrow`` turns the touched orders into the orders to build from and the keys of the rows that they yield. All rows
+    are built if the currencies have changed, or if a file seen before was altered or is gone.
+    """
+    version, since = table.version, reached_cutoff(table)
+    if since and since.instant > cutoff.instant:
         raise MartshiftError(f"the table has reached {since.instant} and cannot go back to {cutoff.instant}")
-    elif since.instant < cutoff.instant:
-        with Workspace(table.spark) as workspace:
-            stored = table.read()
-            table.upsert(cutoff.micros, changed_rows(stored, revise(stored, since, workspace), table.keys))
+    with Workspace(table.spark) as workspace:
+        files = [_with_file(feed[name]).select(F.lit(name).alias("table_name"), *_FILE) for name in inputs]
+        files = workspace.keep(stack(*files).distinct(), "files")
+        # The extra row carries the cutoff where all files are empty.
+        note = stack(files, single_view(table.spark)).withColumn("cutoff_micros", F.lit(cutoff.micros))
+        if since is None:
+            table.upsert(0, build(feed), note=note)
+            return table
+
+        seen = table.note().select(*files.columns).dropna()
+        arrived = workspace.keep(files.exceptAll(seen), "arrived")
+        if not stack(seen.exceptAll(files), arrived.where("table_name = 'currencies'")).isEmpty():
+            before, after = table.read(), build(feed)
+        elif since.instant < cutoff.instant or not arrived.isEmpty():
+            touched = _touched_orders({name: feed[name] for name in inputs}, arrived, since, cutoff)
+            orders, keys = map(KeySet, narrow(workspace.keep(touched, "touched"), workspace))
+            narrowed = {name: orders.within(feed[name]) for name in inputs if name in _ORDER_EVENT_TIMES}
+            before, after = table.read(keys), build(replacing(feed, narrowed))
+        else:
+            return table
+        after = workspace.keep(after, "after")
+        gone = before.join(after, table.keys, "left_anti")
+        table.upsert(version + 1, changed_rows(before, after, table.keys), gone, note)
     return table
 
 
-def _during(time: str, since: Cutoff, until: Cutoff) -> Column:
-    return (F.col(time) >= since.literal) & (F.col(time) < until.literal)
-
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *[f"_metadata.{name}" for name in _FILE])
 
-def _touched_orders(feed: Tables, since: Cutoff, until: Cutoff) -> DataFrame:
-    """The orders that have an event of their own, or a deletion of their account, between two cutoffs."""
 
-    def recent(table: str, time: str) -> DataFrame:
-        return feed[table].where(_during(time, since, until))
+def _touched_orders(inputs: Tables, arrived: DataFrame, since: Cutoff, until: Cutoff) -> DataFrame:
+    """The orders with an event of their own, or a deletion of their account, that is new or has newly arrived.
 
-    own = [recent(table, time) for table, times in _ORDER_EVENT_TIMES.items() for time in times]
-    deleted = recent("customer_status_events", "committed_at").where("event_type = 'deleted'").select("customer_id")
-    orphaned = KeySet(deleted).within(feed["platform_orders"])
-    return stack(*[rows.select("order_id") for rows in (*own, orphaned)]).distinct()
+    A fixing that arrives late revalues whatever happened from its date on, so those events count as new too.
+    """
+    new_files = KeySet(arrived.select("file_path"))
+
+    def late(table: str) -> DataFrame:
+        return new_files.within(_with_file(inputs[table]))
+
+    def news(table: str, *times: str) -> DataFrame:
+        rows = inputs[table]
+        return stack(late(table), *[rows.where((rows[time] >= start) & (rows[time] < until.literal)) for time in times])
+
+    (first_fixing,) = late("fx_daily").agg(F.min("date")).first()
+    start = Cutoff(min(since.instant, local_midnight(first_fixing))).literal if first_fixing else since.literal
+    touched = [news(table, *times) for table, times in _ORDER_EVENT_TIMES.items() if table in inputs]
+    if "customer_status_events" in inputs:
+        deleted = news("customer_status_events", "committed_at").where("event_type = 'deleted'")
+        touched.append(KeySet(deleted.select("customer_id")).within(inputs["platform_orders"]))
+    return stack(*[rows.select("order_id") for rows in touched]).distinct()
 
 
 class StoredCustomerHistory:

@@ -5,10 +5,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martshift.jobs import build, incremental, ingest
+from martshift.jobs import build, export, incremental, ingest
 from martshift.operators.changes import label_changes
 from martshift.operators.cutoff import Cutoff
 from martshift.plans.events import FeedEvents, delivered_cutoff
+from martshift.proof.parity import BACKTEST_DAYS
 from martshift.sources.folders import SourceFolder
 from martshift.sources.keyed_table import KeyedTable
 from martshift.sources.workspace import fresh_path
@@ -37,6 +38,11 @@ def operational_snapshot_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return build.rebuild_snapshot(spark, folder, fresh_path(spark, "snapshot"))
 
 
+def feed_window_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the sealed copies of the feed as it stood at each of the nine past cutoffs."""
+    return export.export_windows(SourceFolder(spark, folder), BACKTEST_DAYS, fresh_path(spark, "windows"))
+
+
 def operational_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The order table, stored ten days before the cutoff and then advanced to it, with what that did to each row."""
     return _restated(spark, folder, incremental.advance_orders)
