@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martshift.functions.clock import start_of_month
-from martshift.functions.labels import clean_string, or_unknown
-from martshift.functions.money import money_sum, ratio_pct
+from martshift.functions.clock import local_date, start_of_month
+from martshift.functions.labels import address, clean_string, or_unknown
+from martshift.functions.money import exact_quotient, money_sum, ratio_pct
 from martshift.operators.components import connected_components
 from martshift.operators.joins import lookup, stack, summarise
 from martshift.operators.timeline import Timeline
@@ -62,6 +62,33 @@ def monthly_buyers(warehouse: Warehouse) -> DataFrame:
     return months.withColumns(estimates).drop("sketch")
 
 
+def guest_signups(events: FeedEvents) -> DataFrame:
+    """Per month of their first order: the guests, those who had an account by then, and how soon others opened one.
+
+    A guest is an address, and its signup is the first version of any account with that address.
+    """
+    guest_orders = events.visible("platform_orders").where("customer_id IS NULL AND guest_email != ''")
+    sightings = stack(
+        guest_orders.select(address("guest_email").alias("address"), F.col("committed_at").alias("start")),
+        events.visible("customer_versions").select(address("email").alias("address"), F.col("valid_from").alias("signup")),
+    )
+    guests = summarise(sightings, ["address"], {name: F.min(name) for name in ("start", "signup")})
+    waited = F.when(F.expr("signup > start"), F.datediff(local_date("signup"), local_date("start")))
+    counts = {
+        "guest_count": F.count("*"),
+        "known_count": F.expr("count_if(signup <= start)"),
+        "converted_count": F.count(waited),
+    }
+    first_month = start_of_month(local_date("start")).alias("first_month")
+    months = summarise(guests.where("start IS NOT NULL"), [first_month], counts | {"days": F.sum(waited)})
+    converted = F.col("converted_count")
+    ratios = {
+        "conversion_rate": exact_quotient(converted, F.expr("guest_count - known_count"), 4),
+        "avg_days_to_signup": exact_quotient(F.col("days"), converted, 2),
+    }
+    return months.withColumns(ratios).drop("days")
+
+
 def with_profile_at_placement(events: FeedEvents, orders: DataFrame) -> DataFrame:
     """Add ``profile``, the version of ``account_id`` in force at ``placed_at_utc``; null where there was none yet."""
     key, time = "account_id", "placed_at_utc"

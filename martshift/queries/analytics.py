@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martshift.analytics import customers, operations, refund_risk, value_clusters
+from martshift.analytics import customers, margins, operations, refund_risk, value_clusters
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 
@@ -27,6 +27,16 @@ def account_link_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return customers.linked_accounts(FeedEvents.open(spark, folder))
 
 
+def guest_signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many guests of each month later open an account, and how soon."""
+    return customers.guest_signups(FeedEvents.open(spark, folder))
+
+
+def product_gross_to_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales from list value through discounts and refunds down to the EUR kept."""
+    return margins.gross_to_net(FeedWarehouse.open(spark, folder))
+
+
 def daily_status_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The orders in each status at the end of every day."""
     return operations.status_backlog(FeedEvents.open(spark, folder))
