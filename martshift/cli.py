@@ -1,7 +1,7 @@
 """Command line: build marts, check a migration, and keep tables current.
 
-Every command prints a report. The exit status is 0 on success, 1 if a check finds something, and 2 if the input is
-unusable.
+Every command prints its whole report, or with --report stores it as Parquet. The exit status is 0 on success, 1 if a
+check finds something, and 2 if the input is unusable.
 """
 
 import argparse
@@ -10,18 +10,18 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martshift.errors import MartshiftError
-from martshift.jobs import build, incremental, ingest
+from martshift.jobs import build, deliveries, export, incremental, ingest
 from martshift.operators.cutoff import Cutoff
 from martshift.plans.events import delivered_cutoff
-from martshift.proof import audits, gates, impact, manifest, parity, variants
+from martshift.proof import audits, baseline, gates, impact, manifest, parity, reconcile, variants
 from martshift.session import session_builder
 from martshift.sources.folders import SourceFolder
-from martshift.sources.schemas import LEGACY
-from martshift.sources.workspace import Workspace
+from martshift.sources.schemas import LEGACY, OPERATIONAL
+from martshift.sources.workspace import Workspace, write_through
 from martshift.streaming.currency_revenue import CurrencyRevenue
 from martshift.streaming.customer_state import CustomerState
 from martshift.streaming.dual_write import DualWriteCheck
@@ -38,8 +38,6 @@ _STREAMS = {
 }
 _ADVANCES = {"orders": incremental.advance_orders, "refund-rate": incremental.advance_refund_rate}
 
-# Longer reports are cut on screen. Failing rows are always listed in full.
-_SHOWN_ROWS = 1_000
 _ROUTES_DIFFER = "only_a + only_b > 0"
 
 
@@ -55,27 +53,47 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     spark = spark or session_builder().getOrCreate()
     try:
-        return _present(args.run(spark, args))
+        outcome = args.run(spark, args)
+        return CHECK_FAILED if (_store(outcome, args.report) if args.report else _print(outcome)) else SUCCESS
     except MartshiftError as error:
         print(f"error: {error}", file=sys.stderr)
         return UNUSABLE_INPUT
 
 
-def _present(outcome: Outcome) -> int:
-    status = SUCCESS
+def _store(outcome: Outcome, path: str) -> int:
+    """Write a report to a new folder and return the number of failing rows. Suits reports of any length."""
+    rows, failures = write_through(outcome.report, path).selectExpr("count(*)", f"count_if({outcome.failing})").first()
+    print(f"{rows} rows written to {path}")
+    if failures:
+        print(f"FAILED {failures} rows, those where {outcome.failing}", file=sys.stderr)
+    return failures
+
+
+def _print(outcome: Outcome) -> int:
+    """Stream every row to the screen, and the failing ones to standard error too. Return the number of those."""
+    names, failures = outcome.report.columns, 0
     with Workspace(outcome.report.sparkSession) as workspace:
-        report = workspace.keep(outcome.report, "report").orderBy(*outcome.report.columns)
-        report.show(_SHOWN_ROWS, truncate=False)
-        for row in report.where(outcome.failing).toLocalIterator():
-            print("FAILED", *[f"{name}={value}" for name, value in row.asDict().items()], file=sys.stderr)
-            status = CHECK_FAILED
-    return status
+        report = workspace.keep(outcome.report, "report")
+        cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in names]
+        longest = report.agg(*[F.max(F.length(cell)) for cell in cells]).first()
+        line = "|" + "".join(f"{{:{max(len(name), width or 0)}}}|" for name, width in zip(names, longest))
+        print(line.format(*names))
+        for *row, is_failing in report.orderBy(*names).select(*cells, F.expr(outcome.failing)).toLocalIterator():
+            print(line.format(*row))
+            if is_failing:
+                print("FAILED", *map("{}={}".format, names, row), file=sys.stderr)
+                failures += 1
+    return failures
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> SourceFolder:
     return SourceFolder(spark, args.data).verified()
 
 
+def _past_feed(spark: SparkSession, args: argparse.Namespace) -> SourceFolder:
+    return SourceFolder(spark, args.data).verified(without=["extract_meta"])
+
+
 def _row_count(table: DataFrame) -> DataFrame:
     return table.agg(F.count("*").alias("row_count"))
 
@@ -118,13 +136,37 @@ def _parity(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Compare both routes at the start of several past days."""
-    return Outcome(parity.backtest(spark, _feed(spark, args), args.days), _ROUTES_DIFFER)
+    """At the start of several past days, compare both routes with each other or with stored legacy marts."""
+    feed, days = _past_feed(spark, args), args.days or parity.BACKTEST_DAYS
+    if args.baselines:
+        folders = {day: f"{args.baselines}/{day}" for day in days}
+        return Outcome(baseline.compare_with_baselines(spark, feed, folders), "verdict != 'match'")
+    return Outcome(parity.backtest(spark, feed, days), _ROUTES_DIFFER)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Count the delicate situations in a feed."""
-    return Outcome(audits.risk_summary(spark, _feed(spark, args)), "NOT is_silent" if args.require_silence else "false")
+    """Count the delicate situations in a feed, at its own cutoff or on past days, if wanted against stored snapshots."""
+    days = args.days or (parity.BACKTEST_DAYS if args.snapshots else ())
+    failing = "false" if args.require_silence is None else "NOT is_silent"
+    if args.require_silence:
+        if not set(args.require_silence) <= set(days):
+            raise MartshiftError("silence can only be required on days that are audited")
+        failing += f" AND string(cutoff_date) IN ({', '.join(repr(str(day)) for day in args.require_silence)})"
+    if not days:
+        return Outcome(audits.risk_summary(spark, _feed(spark, args)), failing)
+    snapshots = {day: args.snapshots and SourceFolder(spark, f"{args.snapshots}/{day}", OPERATIONAL) for day in days}
+    return Outcome(audits.risks_by_cutoff(spark, _past_feed(spark, args), snapshots), failing)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List the records on which a stored snapshot disagrees with the feed."""
+    snapshot = SourceFolder(spark, args.snapshot, OPERATIONAL)
+    return Outcome(reconcile.reconcile_snapshot(spark, _feed(spark, args), snapshot, args.cutoff), "true")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Write a sealed copy of the feed as it stood on each of several past days."""
+    return Outcome(export.export_windows(SourceFolder(spark, args.data), args.days or parity.BACKTEST_DAYS, args.out))
 
 
 def _impact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -133,9 +175,12 @@ def _impact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _matrix(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Show which wrong rules a parity check would catch on which day."""
+    """Show which wrong rules a parity check would catch on which day. Fails if one is caught on none."""
     chosen = {name: variants.ALL[name] for name in args.variants}
-    return Outcome(impact.regression_matrix(spark, _feed(spark, args), chosen, parity.midnights(args.days)))
+    cutoffs = parity.midnights(args.days or parity.BACKTEST_DAYS)
+    matrix = impact.regression_matrix(spark, _past_feed(spark, args), chosen, cutoffs)
+    is_ever_caught = F.bool_or("is_caught").over(Window.partitionBy("variant"))
+    return Outcome(matrix.withColumn("is_ever_caught", is_ever_caught), "NOT is_ever_caught")
 
 
 def _columns(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -157,12 +202,20 @@ def _prove(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _advance(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Create a stored table, or bring it forward to a later cutoff."""
+    """Create a stored table, or update it for a later cutoff and for files that have arrived."""
     feed = _feed(spark, args)
     table = _ADVANCES[args.table](spark, feed, args.out, args.cutoff or delivered_cutoff(feed))
     return Outcome(_row_count(table.read()))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Take a delivery into a store of the order table and all marts, and show what that restated."""
+    store = deliveries.MartStore(spark, args.out)
+    before = store.tables()
+    store.take_in(args.data, args.cutoff or delivered_cutoff(SourceFolder(spark, args.data)))
+    return Outcome(deliveries.restatement(spark, before, store.tables()))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Keep a table current from the files that arrive in a feed folder."""
     job = _STREAMS[args.job](spark, args.out, args.every)
@@ -186,6 +239,7 @@ def _instant(text: str) -> Cutoff:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+_DAYS = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict] = {
     "a": {"help": "first folder"},
     "b": {"help": "second folder"},
@@ -199,8 +253,12 @@ _OPTIONS: dict[str, dict] = {
     "--source": {"choices": build.MART_SOURCES, "default": "feed", "help": "what the input folder holds"},
     "--cutoff": {"type": _instant, "help": "ISO instant with offset; default: the feed's own"},
     "--staging": {"action": "store_true", "help": "compare the staging tables instead of the marts"},
-    "--days": {"type": date.fromisoformat, "nargs": "+", "default": parity.BACKTEST_DAYS, "metavar": "YYYY-MM-DD"},
-    "--require-silence": {"action": "store_true", "help": "fail on any hit"},
+    "--days": _DAYS | {"nargs": "+", "help": "days whose start is a cutoff"},
+    "--require-silence": _DAYS | {"nargs": "*", "help": "fail on any hit, or on any hit on these days"},
+    "--baselines": {"help": "folder with a folder YYYY-MM-DD of legacy marts for each day"},
+    "--snapshots": {"help": "folder with a folder YYYY-MM-DD of operational tables for each day"},
+    "--snapshot": {"required": True, "help": "folder with the operational tables"},
+    "--report": {"help": "new folder to store the report in, instead of printing it"},
     "--variants": {"choices": variants.ALL, "nargs": "+", "default": list(variants.ALL), "metavar": "NAME"},
     "--unused": {"nargs": "+", "default": impact.COLUMNS_MISSING_FROM_FEED, "metavar": "TABLE.COLUMN"},
     "--controls": {"nargs": "+", "default": (), "metavar": "TABLE.COLUMN", "help": "columns that may change marts"},
@@ -216,14 +274,17 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Outcome]
     "extract": (_extract, "--data --out"),
     "compare": (_compare, "a b"),
     "parity": (_parity, "--data --extract --staging"),
-    "backtest": (_backtest, "--data --days"),
-    "audit": (_audit, "--data --require-silence"),
+    "backtest": (_backtest, "--data --days --baselines"),
+    "audit": (_audit, "--data --days --snapshots --require-silence"),
+    "reconcile": (_reconcile, "--data --snapshot --cutoff"),
+    "export": (_export, "--data --out --days"),
     "impact": (_impact, "--data --variants"),
     "matrix": (_matrix, "--data --variants --days"),
     "columns": (_columns, "--data --unused --controls"),
     "manifest": (_manifest, "--data --manifest"),
     "prove": (_prove, "--data --manifest"),
     "advance": (_advance, "table --data --out --cutoff"),
+    "refresh": (_refresh, "--data --out --cutoff"),
     "stream": (_stream, "job --data --out --every --max-files"),
     "dual-write": (_dual_write, "--data --legacy --out --every --max-files"),
 }
@@ -235,6 +296,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in [*options.split(), "--report"]:
             command.add_argument(option, **_OPTIONS[option])
     return parser

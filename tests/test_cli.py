@@ -33,7 +33,8 @@ def plain_folder(tmp_path):
 
 
 def test_a_migration_from_start_to_finish(run, plain_folder, tmp_path):
-    snapshot, extract, old, new = (tmp_path / name for name in ("snapshot", "extract", "old", "new"))
+    day = "2026-01-15"
+    snapshot, extract, old, new = (tmp_path / name / day for name in ("snapshot", "extract", "old", "new"))
     for command in [
         ("ingest", "--data", plain_folder),
         ("validate", "--data", plain_folder, "--out", tmp_path / "quarantine"),
@@ -44,6 +45,12 @@ def test_a_migration_from_start_to_finish(run, plain_folder, tmp_path):
         ("compare", old, new),
         ("parity", "--data", plain_folder, "--extract", extract, "--staging"),
         ("audit", "--data", plain_folder, "--require-silence"),
+        ("audit", "--data", plain_folder, "--days", day, "--snapshots", snapshot.parent, "--require-silence", day),
+        ("backtest", "--data", plain_folder, "--days", day, "--baselines", old.parent),
+        ("reconcile", "--data", plain_folder, "--snapshot", snapshot, "--report", tmp_path / "reconciled"),
+        ("export", "--data", plain_folder, "--days", day, "--out", tmp_path / "windows"),
+        ("manifest", "--data", tmp_path / "windows" / day, "--manifest", tmp_path / "windows" / day / "manifest.json"),
+        ("refresh", "--data", tmp_path / "windows" / day, "--out", tmp_path / "store"),
         ("columns", "--data", extract, "--controls", "orders.status"),
         ("advance", "refund-rate", "--data", plain_folder, "--out", tmp_path / "refunds"),
         ("stream", "payment-ledger", "--data", plain_folder, "--out", tmp_path / "ledger"),
@@ -53,6 +60,7 @@ def test_a_migration_from_start_to_finish(run, plain_folder, tmp_path):
         assert (status, failures) == (SUCCESS, []), command
 
     assert run("compare", old, extract)[0] == CHECK_FAILED
+    assert run("reconcile", "--data", plain_folder, "--snapshot", snapshot, "--cutoff", "2025-01-01T00Z")[0] == CHECK_FAILED
     status, _, (failure,) = run("columns", "--data", extract, "--unused", "orders.status")
     assert status == CHECK_FAILED
     assert "column_name=orders.status mart=mart_order_status_distribution" in failure
@@ -69,6 +77,12 @@ def test_parity_and_silence_can_be_demanded(run, awkward_folder):
     assert run("audit", "--data", awkward_folder, "--require-silence")[0] == CHECK_FAILED
 
 
+def test_a_long_matrix_comes_out_whole_and_fails_on_mistakes_that_no_day_catches(run, plain_folder):
+    days = [f"2025-06-{day:02}" for day in range(1, 31)]
+    status, printed, failures = run("matrix", "--data", plain_folder, "--days", *days)
+    assert (status, len(printed.splitlines()), len(failures)) == (CHECK_FAILED, 1 + 38 * 30, 37 * 30)
+
+
 def test_the_proof_runs_all_gates_and_lists_failures_in_order(run, plain_folder, tmp_path):
     files = Path(plain_folder).glob("*/*.parquet")
     hashes = {str(file.relative_to(plain_folder)): sha256(file.read_bytes()).hexdigest() for file in files}
