@@ -10,16 +10,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martshift.llm.frames import stored
 from martshift.llm.texts import run_starts
-from martshift.operators.joins import lookup, summarise
+from martshift.operators.joins import summarise
 
 # Searches advance side by side in batches of this size.
 _BATCH = 256
 _ENTRIES = 16
+_MAX_TASKS = 50_000
 _NODES = "dims int, shard long, node long, vec_ids array<long>, vector array<double>, edges array<int>, entry boolean"
 
 
@@ -43,8 +44,10 @@ class GraphIndex:
         def build_shard(rows: pa.Table) -> pa.Table:
             return _build_shard(degree, beam, alpha, rows)
 
-        shards = _dealt(_usable(vectors), "shard", shard_rows).groupBy("dims", "shard")
-        return cls(stored(shards.applyInArrow(build_shard, _NODES), "graph"))
+        rows = _usable(vectors)
+        shards = _per_length(rows, F.ceil(F.count("*") / shard_rows))
+        groups = _spread(_dealt(rows, "shard", shards), sum(shards.values()), "dims", "shard")
+        return cls(stored(groups.applyInArrow(build_shard, _NODES), "graph"))
 
     def search(self, queries: DataFrame, k: int = 10, beam: int = 96, block_rows: int = 8192) -> DataFrame:
         """The ``k`` nearest found for each query, other than its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -52,10 +55,13 @@ class GraphIndex:
         The score is the Euclidean distance in double precision, and ties go to the smaller id. Where an id has several
         vectors, the nearest counts.
         """
-        queries = _dealt(_usable(queries), "block", block_rows)
-        asked = _for_every(queries, self.nodes, "shard").groupBy("dims", "shard", "block")
-        nodes = _for_every(self.nodes, queries, "block").withColumnsRenamed({"dims": "d", "shard": "s", "block": "b"})
-        found = asked.cogroup(nodes.groupBy("d", "s", "b")).applyInArrow(
+        queries = _usable(queries)
+        blocks = _per_length(queries, F.ceil(F.count("*") / block_rows))
+        shards = _per_length(self.nodes, F.max("shard") + 1)
+        visits = sum(count * shards.get(dims, 0) for dims, count in blocks.items())
+        asked = _spread(_for_every(_dealt(queries, "block", blocks), "shard", shards), visits, "dims", "shard", "block")
+        nodes = _for_every(self.nodes, "block", blocks).withColumnsRenamed({"dims": "d", "shard": "s", "block": "b"})
+        found = asked.cogroup(_spread(nodes, visits, "d", "s", "b")).applyInArrow(
             partial(_search_shard, k + 1, max(beam, k + 1)), "query_id long, vec_ids array<long>, score double"
         )
         found = found.withColumn("vec_id", F.explode(F.slice("vec_ids", 1, k + 1))).where("vec_id != query_id")
@@ -70,17 +76,27 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(sound & F.col("vec_id").isNotNull()).distinct().withColumn("dims", F.size("vector"))
 
 
-def _dealt(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Number the rows of each length into groups of about ``size``."""
-    groups = summarise(rows, ["dims"], {"groups": F.ceil(F.count("*") / size)})
-    group = F.pmod(F.xxhash64("vec_id", "vector"), F.col("groups"))
-    return lookup(rows, groups, "dims", "inner").withColumn(name, group).drop("groups")
+def _per_length(rows: DataFrame, measure: Column) -> dict[int, int]:
+    return dict(rows.groupBy("dims").agg(measure).collect())
 
 
-def _for_every(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for all the group numbers ``name`` that ``others`` of its length have."""
-    last = summarise(others, ["dims"], {"last": F.max(name)})
-    return lookup(rows, last, "dims", "inner").withColumn(name, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+def _own_count(counts: dict[int, int]) -> Column:
+    return F.create_map(*[F.lit(number) for pair in ({0: 1} | counts).items() for number in pair])[F.col("dims")]
+
+
+def _dealt(rows: DataFrame, name: str, counts: dict[int, int]) -> DataFrame:
+    """Give each row the number of one of the groups for its length."""
+    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), _own_count(counts)))
+
+
+def _for_every(rows: DataFrame, name: str, counts: dict[int, int]) -> DataFrame:
+    """Repeat each row with the numbers of all groups for its length."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), _own_count(counts) - 1)))
+
+
+def _spread(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """A group is far more work than its size suggests, so Spark is not left to pack many into a task."""
+    return rows.repartition(min(2 * groups + 1, _MAX_TASKS), *keys).groupBy(*keys)
 
 
 def _points(rows: pa.Table) -> np.ndarray:
