@@ -51,12 +51,11 @@ def find_contamination(
     """
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must be from 0 to 99 and min_words positive")
-    texts = docs.select(*row_key(), "text")
+    texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
+    items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+    indexes = (_PieceIndex(share, error_percent, min_words) for share in _shares(items, max_item_bytes))
     schema = f"{ROW_KEY_SCHEMA}, item_id long, distance int, end_word long"
-    found = [
-        stored(rows_from_batches(texts, partial(_scan, _PieceIndex(share, error_percent, min_words)), schema), "matches")
-        for share in _shares(items.select(F.col("item_id").cast("long"), "text").distinct(), max_item_bytes)
-    ]
+    found = [stored(rows_from_batches(texts, partial(_scan, index), schema), "matches") for index in indexes]
     matches = F.sort_array(F.collect_set(F.struct("item_id", "distance", "end_word")))
     findings = summarise(stack(*found), ROW_KEY, {"matches": matches})
     return unwrap(with_findings(docs, findings), matches=F.coalesce("matches", F.array()))
@@ -97,8 +96,9 @@ def _shares(items: DataFrame, max_bytes: int, bit: int = 0) -> Iterator[pa.Table
     if count <= 1 or count + (size or 0) <= max_bytes:
         yield items.toArrow()
     else:
+        half = F.getbit(F.xxhash64("item_id", "text"), F.lit(bit))
         for side in (0, 1):
-            yield from _shares(items.where(F.getbit(F.xxhash64("item_id", "text"), F.lit(bit)) == side), max_bytes, bit + 1)
+            yield from _shares(items.where(half == side), max_bytes, bit + 1)
 
 
 def _words(texts: pa.Array) -> Ragged:

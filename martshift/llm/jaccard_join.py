@@ -10,6 +10,7 @@ typical holder only, which settles a crowd of near copies in linear time. Only h
 the rest, in tiles of bounded size and behind an exact bitmap filter.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -122,12 +123,13 @@ class JaccardJoin:
     def _links(self, sets: DataFrame, all_links: bool, workspace: Workspace) -> DataFrame:
         postings = sets.select("doc_id", "rarity", F.explode("signatures").alias("signature"))
         if all_links:
-            return self._verified(self._unconnected(postings.withColumn("label", F.col("doc_id")), sets, workspace), sets)
+            unlabelled = postings.withColumn("label", F.col("doc_id"))
+            return self._verified(self._unconnected(unlabelled, sets, workspace), sets)
         measures = {"pivot": F.min(F.struct("rarity", "doc_id")), "holders": F.count("*")}
         pivots = summarise(postings, ["signature"], measures).where("holders > 1")
         postings = workspace.keep(lookup(postings, pivots, "signature", "inner"), "postings")
-        tried = postings.selectExpr("doc_id", "pivot.doc_id AS other_id", "pivot").where("doc_id != other_id").distinct()
-        stars = workspace.keep(self._verified(tried, sets), "stars")
+        tried = postings.selectExpr("doc_id", "pivot.doc_id AS other_id", "pivot").where("doc_id != other_id")
+        stars = workspace.keep(self._verified(tried.distinct(), sets), "stars")
         labels = summarise(stars, ["doc_id"], {"label": F.min("pivot")["doc_id"]})
         labelled = lookup(postings.where("holders > 2"), labels, "doc_id")
         pairs = self._unconnected(labelled.withColumn("label", F.coalesce("label", "doc_id")), sets, workspace)
@@ -140,13 +142,13 @@ class JaccardJoin:
         """
         typical = F.min(F.struct("rarity", "label"))
         by_label = summarise(postings, ["signature", "label"], {"typical": typical, "holders": F.count("*")})
-        measures = {"main": F.min("typical")["label"], "holders": F.sum("holders"), "settled": F.min_by("holders", "typical")}
-        grids = summarise(by_label, ["signature"], measures).where("settled < holders").select(
-            "signature",
-            "main",
-            F.ceil((F.col("holders") - F.col("settled")) / self.tile_rows).alias("rows"),
-            F.ceil(F.col("holders") / self.tile_rows).alias("columns"),
-        )
+        strays = F.sum("holders") - F.min_by("holders", "typical")
+        measures = {
+            "main": F.min("typical")["label"],
+            "rows": F.ceil(strays / self.tile_rows),
+            "columns": F.ceil(F.sum("holders") / self.tile_rows),
+        }
+        grids = summarise(by_label, ["signature"], measures).where("rows > 0")
         holders = lookup(postings.select("signature", "doc_id", "label"), grids, "signature", "inner")
         holders = lookup(holders, sets.select("doc_id", "size", "lone", "bitmap"), "doc_id", "inner")
         holders = workspace.keep(holders, "holders")
@@ -155,9 +157,9 @@ class JaccardJoin:
             every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
             return side.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own))).withColumn(other, every)
 
-        strays = tiled(holders.where("label != main"), "rows", "columns").alias("a")
-        others = tiled(holders, "columns", "rows").alias("b")
-        met = strays.hint("merge").join(others, ["signature", "rows", "columns"])
+        left = tiled(holders.where("label != main"), "rows", "columns").alias("a")
+        right = tiled(holders, "columns", "rows").alias("b")
+        met = left.hint("merge").join(right, ["signature", "rows", "columns"])
         met = met.where("b.label = b.main OR b.label < a.label").where(self._may_be_similar())
         pairs = met.selectExpr("greatest(a.doc_id, b.doc_id) AS doc_id", "least(a.doc_id, b.doc_id) AS other_id")
         return pairs.distinct()
@@ -238,7 +240,9 @@ class SignatureScheme:
         return found
 
 
-def _describe(shingles: partial, scheme: SignatureScheme, ids: pa.Array, texts: pa.Array, count_of: CountOf) -> pa.Table:
+def _describe(
+    shingles: Callable[[pa.Array], Ragged], scheme: SignatureScheme, ids: pa.Array, texts: pa.Array, count_of: CountOf
+) -> pa.Table:
     """One row per text. Only sets that share enough with the corpus get a digest, and one copy of each its details."""
     sets = shingles(texts)
     frequencies = count_of(sets.values)

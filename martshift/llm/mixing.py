@@ -1,8 +1,8 @@
 """Mix a corpus to target weights when documents belong to domains only by degree.
 
-A classifier, learned from a table of labelled documents, spreads each document's tokens over the domains. Every document
-then gets a nonnegative sampling rate of its own, fitted by projected gradient descent so that the expected tokens per
-domain come as close to their targets as they can, in the sense of least squares.
+A classifier, learned from a table of labelled documents, spreads each document's tokens over the domains. Every
+document then gets a nonnegative sampling rate of its own, fitted by projected gradient descent so that the expected
+tokens per domain come as close to their targets as they can, in the sense of least squares.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours on sharded, robustly pruned graphs (Vamana; Subramanya et al., 2019).
 
-Vectors are dealt into shards of bounded size by a hash of their id, so no cluster of vectors can overload one. Each shard
-is a directed graph. A new node's neighbours are proposed by a greedy search for it, and pruned so that they point in
-different directions. Queries visit every shard in blocks, with a beam search, and the shards' best are merged.
+Vectors are dealt into shards of bounded size by a hash of their id, so no cluster of vectors can overload one. Each
+shard is a directed graph. A new node's neighbours are proposed by a greedy search for it, and pruned so that they point
+in different directions. Queries visit every shard in blocks, with a beam search, and the shards' best are merged.
 """
 
 from dataclasses import dataclass

@@ -21,7 +21,7 @@ from martshift.llm.neighbours import GraphIndex
 from martshift.llm.quality import QualityModel
 from martshift.llm.substring_dedup import remove_repeats
 from martshift.llm.token_counts import count_tokens, read_vocabulary
-from martshift.operators.joins import lookup
+from martshift.operators.joins import lookup, stack
 from martshift.sources.folders import literal_path
 from martshift.sources.workspace import Workspace
 
@@ -90,10 +90,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         archives = warc.write_archives(table(spark, sf_dir, "pages"), workspace.path("monolithic"), now)
         index = workspace.keep(warc.read_index(warc.normalise(archives, workspace.path("seekable"))), "index")
         records = stored(warc.read_records(index).drop("payload", "url"), "records")
-    responses = records.where("record_type = 'response'").selectExpr("record_id AS refers_to_record", "page_id AS refers_to")
-    return lookup(records, responses.distinct(), "refers_to_record").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    responses = records.where("record_type = 'response'")
+    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to").distinct()
+    revisits = lookup(records.where("record_type = 'revisit'"), targets, "refers_to_record")
+    return stack(responses, revisits).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's share in each language, and how often it is drawn so that the corpus meets the target weights."""
+    """Every document's share in each language, and how often it is drawn to meet the target weights."""
     mixture = language_mixture(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     shares = [F.col("posteriors")[number].alias(f"p_{domain}") for number, domain in enumerate(mixture.wanted)]
     return mixture.rates.select("doc_id", "n_tokens", "rate", "copies", *shares)

@@ -3,8 +3,8 @@
 Suffixes are ordered by most-significant-digit radix passes through their first ``window`` bytes and no further. Those
 that still share a group after the last pass are exactly the repeated windows.
 
-The first pass spreads the suffixes over the cluster. Were its digit a suffix's leading bytes, every suffix would have to
-travel with its own copy of a window. Its digit is instead the least hash of the window's substrings of one length.
+The first pass spreads the suffixes over the cluster. Were its digit a suffix's leading bytes, every suffix would have
+to travel with its own copy of a window. Its digit is instead the least hash of the window's substrings of one length.
 Equal windows agree on that too, and so do neighbouring suffixes, which therefore travel together as a *run*. A bucket
 with a single run is finished before any text moves. An oversized bucket is dealt again by longer substrings, in the end
 by the whole window. Hashes only choose buckets: what is equal is always decided on bytes.
@@ -252,4 +252,5 @@ def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
         return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
-    return pa.array([spans and rest(text.as_py(), spans) for text, spans in zip(texts, removed.to_pylist())], pa.binary())
+    rests = [spans and rest(text.as_py(), spans) for text, spans in zip(texts, removed.to_pylist())]
+    return pa.array(rests, pa.binary())

@@ -1,8 +1,8 @@
 """Count the tokens of the most probable unigram segmentation (Kudo, 2018) without producing them.
 
-The best score of a prefix does not depend on what follows. So each task inserts its distinct pre-tokens in a trie, whose
-nodes hold that forward score and the number of pieces behind it. A prefix is scored once, however many pre-tokens share
-it, and a pre-token's count is the one stored in its last node. Nothing is shuffled.
+The best score of a prefix does not depend on what follows. So each task inserts its distinct pre-tokens in a trie,
+whose nodes hold that forward score and the number of pieces behind it. A prefix is scored once, however many pre-tokens
+share it, and a pre-token's count is the one stored in its last node. Nothing is shuffled.
 """
 
 import math
@@ -54,7 +54,7 @@ def token_count(text: Column, vocabulary: Mapping[str, float], max_nodes: int =
         for texts in batches:
             yield pa.array(np.concatenate([_count_texts(trie, texts[rows]) for rows in slices(texts, 4 << 20)]))
 
-    return F.arrow_udf(count, "long")(text)
+    return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:

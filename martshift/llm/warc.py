@@ -53,8 +53,8 @@ def write_archives(
 ) -> DataFrame:
     """Write each of ``pages`` (``page_id``, ``url``, ``html``) as a record of ``date``; return the files' ``path``.
 
-    Each file is one gzip stream over about ``file_bytes`` of records at most. Of pages with the same payload of at least
-    ``min_revisit_bytes``, that with the largest id is a response and the others revisit it. Null html is an empty
+    Each file is one gzip stream over about ``file_bytes`` of records at most. Of pages with the same payload of at
+    least ``min_revisit_bytes``, that with the largest id is a response and the others revisit it. Null html is an empty
     payload, a null URL is ``about:blank``, and a null id is the smallest. Repeated rows give repeated records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -88,9 +88,9 @@ def read_index(normalised: DataFrame) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records of some or all index entries, each by its offset.
 
-    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload`` (null for a revisit), ``refers_to_record``,
-    and the full payload's ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest``. For a revisit those two are what
-    its headers declare, and otherwise measured.
+    Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload`` (null for a revisit),
+    ``refers_to_record``, and the full payload's ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest``. For a
+    revisit those two are what its headers declare, and otherwise measured.
     """
     schema = (
         "record_id string, record_type string, page_id long, url string, refers_to_record string, payload binary,"
@@ -246,8 +246,8 @@ def _describe(record: _Record) -> tuple:
         content = None, _integer(_fields(http.splitlines()).get("content-length")), digest
     else:
         content = payload, len(payload), hashlib.sha1(payload).hexdigest()
-    page_id = _integer(field(_PAGE_ID.lower()))
-    return field("warc-record-id"), field("warc-type"), page_id, field("warc-target-uri"), field("warc-refers-to"), *content
+    page = _integer(field(_PAGE_ID.lower())), field("warc-target-uri")
+    return field("warc-record-id"), field("warc-type"), *page, field("warc-refers-to"), *content
 
 
 def _integer(text: str | None) -> int | None:

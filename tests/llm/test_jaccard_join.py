@@ -1,32 +1,12 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 
 from martshift.llm.jaccard_join import JaccardJoin, SignatureScheme
-from tests.llm.corpora import CLASHING, Rows, documents, edited, odd_rows, prose, words_of
-
-
-def shingles(text: str | None, size: int) -> frozenset:
-    words = words_of(text)
-    return frozenset(tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words))))
-
-
-def brute_force(rows: Rows, size: int, percent: int) -> tuple[Counter, set]:
-    sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
-    links = {
-        frozenset((a, b))
-        for (a, left), (b, right) in combinations(sets, 2)
-        if left and None not in (a, b) and a != b
-        and (100 + percent) * len(left & right) >= percent * (len(left) + len(right))
-    }
-    roots = {doc_id: doc_id for doc_id, _ in sets}
-    for link in links:
-        low, high = sorted(roots[end] for end in link)
-        roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
-    return Counter((doc_id, len(own), roots[doc_id]) for doc_id, own in sets), links
+from tests.llm import plain
+from tests.llm.corpora import CLASHING, Rows, documents, edited, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -47,16 +27,16 @@ def rows() -> Rows:
 
 @pytest.mark.parametrize("join", [JaccardJoin(4, 85), JaccardJoin(5, 80, (1, 8), tile_rows=8, block_bytes=9000)])
 def test_components_equal_those_of_all_pairs(spark, rows, join):
-    expected, links = brute_force(rows, join.shingle_words, join.percent)
+    expected, links = plain.jaccard_join(rows, join.shingle_words, join.percent)
     result = join.run(documents(spark, rows))
     assert Counter(map(tuple, result.documents.collect())) == expected
     assert {frozenset(link[:2]) for link in result.links.collect()} < links
 
 
 def test_all_links_between_different_texts(spark, rows):
-    distinct = list({shingles(text, 4): (doc_id, text) for doc_id, text in rows}.values())
+    distinct = list({plain.shingles(text, 4): (doc_id, text) for doc_id, text in rows}.values())
     found = JaccardJoin(4, 70, (2, 20), tile_rows=16).run(documents(spark, distinct), all_links=True).links.collect()
-    assert Counter(frozenset(link[:2]) for link in found) == Counter(brute_force(distinct, 4, 70)[1])
+    assert Counter(frozenset(link[:2]) for link in found) == Counter(plain.jaccard_join(distinct, 4, 70)[1])
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):

@@ -62,7 +62,8 @@ def test_scores_equal_a_plain_model_and_beat_the_unigram(spark, rows, order):
         own = events(texts[row.doc_id], order)
         counts = np.array([model.counts[event[-1:]] for event in own])
         assert row[1:5] == (not trains(row.doc_id), len(own), np.count_nonzero(counts), total)
-        assert row.base_score == pytest.approx(np.log10((counts + 0.5) / (total + 0.5 + len(model.vocabulary) / 2)).sum())
+        smoothed = (counts + 0.5) / (total + 0.5 * (len(model.vocabulary) + 1))
+        assert row.base_score == pytest.approx(np.log10(smoothed).sum())
         assert row.score == pytest.approx(sum(math.log10(model.probability(event, result.weights)) for event in own))
     unseen = [row for row in scores if row.held_out]
     assert sum(row.score for row in unseen) > 0.8 * sum(row.base_score for row in unseen)
@@ -82,7 +83,8 @@ def test_weights_are_those_of_expectation_maximisation_on_the_deleted_fold(spark
         estimates = np.array([each for own, each in held_out if own == bucket])
         weights = prior = (np.arange(3) <= bucket[0]) / (bucket[0] + 1)
         for _ in range(3):
-            weights = (prior + (weights * estimates / (estimates @ weights)[:, None]).sum(axis=0)) / (len(estimates) + 1)
+            shares = weights * estimates / (estimates @ weights)[:, None]
+            weights = (prior + shares.sum(axis=0)) / (len(estimates) + 1)
         assert learned[bucket] == pytest.approx(weights, rel=1e-5)
 
 

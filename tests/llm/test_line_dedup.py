@@ -4,20 +4,8 @@ from collections import Counter
 import pytest
 
 from martshift.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpora import CLASHING, Rows, documents, odd_rows
-
-
-def brute_force(rows: Rows, min_lines: int) -> dict[int, tuple[str, int]]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(rows):
-        lines, doomed = text.split("\n"), set()
-        for start in range(len(lines) - min_lines + 1):
-            run = tuple(lines[start : start + min_lines])
-            if run in seen:
-                doomed.update(range(start, start + min_lines))
-            seen.add(run)
-        results[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in doomed), len(doomed)
-    return results
+from tests.llm import plain
+from tests.llm.corpora import CLASHING, documents, odd_rows
 
 
 @pytest.mark.parametrize("min_lines, gram_lines, alphabet", [(3, 2, 14), (6, 2, 4), (1, 1, 900)])
@@ -26,7 +14,8 @@ def test_equals_remembering_every_run(spark, min_lines, gram_lines, alphabet):
     lengths = [*(rng.randint(1, 30) for _ in range(150)), 20_000]
     rows = list(enumerate("\n".join(f"line {rng.randrange(alphabet)}" for _ in range(count)) for count in lengths))
     result = remove_repeated_lines(documents(spark, rows), min_lines, gram_lines).collect()
-    assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == brute_force(rows, min_lines)
+    expected = plain.without_repeated_lines(rows, min_lines)
+    assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == expected
 
 
 def test_white_space_and_odd_rows(spark):

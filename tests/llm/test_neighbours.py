@@ -1,7 +1,7 @@
 import numpy as np
-import pytest
 
 from martshift.llm.neighbours import Graph, GraphIndex
+from tests.llm import plain
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -9,19 +9,6 @@ def vectors(spark, rows: list):
     return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
 
 
-def recall(points: np.ndarray, queries: np.ndarray, found: list) -> float:
-    """The share of the true ten nearest among the found, whose scores have to be exact."""
-    hits = 0
-    for query in queries:
-        distances = np.linalg.norm(points.astype(float) - points[query], axis=1)
-        distances[query] = np.inf
-        own = sorted((row for row in found if row.query_id == query), key=lambda row: row.rank)
-        assert [row.rank for row in own] == list(range(1, 11))
-        assert [row.score for row in own] == pytest.approx(sorted(distances[[row.vec_id for row in own]]), rel=1e-12)
-        hits += len({row.vec_id for row in own} & set(np.argsort(distances, kind="stable")[:10]))
-    return hits / (10 * len(queries))
-
-
 def test_recall_with_a_third_in_one_tight_cluster_and_many_copies(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(3000, 32)).astype(np.float32)
@@ -30,7 +17,7 @@ def test_recall_with_a_third_in_one_tight_cluster_and_many_copies(spark):
     table = vectors(spark, list(enumerate(points.tolist())))
     index = GraphIndex.build(table, shard_rows=1000)
     found = index.search(table.where("vec_id % 7 = 0"), block_rows=300).collect()
-    assert recall(points, np.arange(0, 3000, 7), found) >= 0.95
+    assert plain.recall(points, np.arange(0, 3000, 7), found) >= 0.95
     assert sorted(vec_id for node in index.nodes.collect() for vec_id in node.vec_ids) == list(range(3000))
 
 

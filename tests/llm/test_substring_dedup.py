@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -8,23 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martshift.llm.substring_dedup import radix_sort, remove_repeats
+from tests.llm import plain
 from tests.llm.corpora import CLASHING, documents, edited, odd_rows, prose
 
 
-def brute_force(texts: list[str | None], window: int) -> dict[str | None, tuple[list, bytes]]:
-    data = [(text or "").encode() for text in texts]
-    counts = Counter(each[start : start + window] for each in data for start in range(len(each) - window + 1))
-    results = {}
-    for text, each in zip(texts, data):
-        marks = bytearray(len(each))
-        for start in range(len(each) - window + 1):
-            if counts[each[start : start + window]] > 1:
-                marks[start : start + window] = b"x" * window
-        spans = [match.span() for match in re.finditer(b"x+", marks)]
-        results[text] = spans, bytes(byte for byte, mark in zip(each, marks) if not mark)
-    return results
-
-
 def corpus(window: int) -> list:
     rng = random.Random(window)
     passage, original = prose(rng, window // 3), prose(rng, 2 * window)
@@ -39,7 +25,7 @@ def corpus(window: int) -> list:
 @pytest.mark.parametrize("window, max_bucket_bytes", [(400, 1 << 18), (130, 600), (7, 30)])
 def test_equals_counting_every_window(spark, window, max_bucket_bytes):
     rows = corpus(window)
-    expected = brute_force([text for _, text in rows], window)
+    expected = plain.without_repeated_windows([text for _, text in rows], window)
     result = remove_repeats(documents(spark, rows), window, max_bucket_bytes).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)
     for row in result:

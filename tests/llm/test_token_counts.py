@@ -1,34 +1,18 @@
-import os
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from martshift.llm.queries import VOCABULARY_FILE
-from martshift.llm.token_counts import WORD_START, PrefixTrie, count_tokens, read_vocabulary, token_count
+from martshift.llm.token_counts import WORD_START, PrefixTrie, count_tokens, token_count
+from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose
 
 
-@pytest.fixture(scope="module")
-def vocabulary() -> dict[str, float]:
-    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-
-def full_encoder(vocabulary: dict[str, float]) -> Tokenizer:
-    pieces = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256)), *vocabulary.items()]
-    encoder = Tokenizer(models.Unigram(pieces, 0, byte_fallback=True))
-    encoder.normalizer = normalizers.Prepend(WORD_START)
-    encoder.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="never")
-    return encoder
-
-
-def test_counts_equal_those_of_a_full_unigram_encoder(spark, vocabulary):
-    rng = random.Random(3)
+def test_counts_equal_those_of_a_full_unigram_encoder(spark):
+    rng, vocabulary = random.Random(3), plain.vocabulary()
     texts = [prose(rng, rng.randrange(80), "theringsoaÉß.,1\n漢𐍈") for _ in range(200)]
     texts += ["Internationalisation  of  counts ", f"a{WORD_START}b", prose(rng, 20_000).replace(" ", "")]
-    rows, encoder = [*enumerate(texts), *odd_rows(1000)], full_encoder(vocabulary)
+    rows, encoder = [*enumerate(texts), *odd_rows(1000)], plain.unigram_encoder(vocabulary)
     docs = documents(spark, rows).withColumn("n_tokens", F.lit("replaced"))
     result = count_tokens(docs, vocabulary).withColumn("small", token_count(F.col("text"), vocabulary, 50)).collect()
     expected = Counter((doc_id, len(encoder.encode(text or ""))) for doc_id, text in rows)

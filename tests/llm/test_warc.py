@@ -38,11 +38,13 @@ def test_every_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path):
     members = [local(entry.path).read_bytes()[entry.offset : entry.offset + entry.length] for entry in entries]
     assert list(map(gzip.decompress, members)) == records * 2
     assert b"".join(members[:4]) == local(entries[0].path).read_bytes()
-    assert [row.payload for row in warc.read_records(index.where("record_id = '<urn:n:2>'")).collect()] == [blocks[2]] * 2
+    fetched = warc.read_records(index.where("record_id = '<urn:n:2>'")).collect()
+    assert [row.payload for row in fetched] == [blocks[2]] * 2
 
 
 # Made-up damage: a stream that ends early, a record that does, a header that does, and no archive at all.
-DAMAGED = [gzip.compress(record(1, b"x" * 99))[:-9], *map(gzip.compress, [record(1, b"xyz")[:-6], b"WARC/1.0\r\n", b"?"])]
+WHOLE = record(1, b"xyz")
+DAMAGED = [gzip.compress(WHOLE)[:-9], *map(gzip.compress, [WHOLE[:-6], b"WARC/1.0\r\n", b"?"])]
 
 
 @pytest.mark.parametrize("content", DAMAGED, ids=range(len(DAMAGED)))
@@ -62,7 +64,9 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path):
     large, small = "é" * 500, "\r\n\r\n" + "s" * 995
     responses = [(7, large), (7, large), (3, small), (4, small), (5, None), (-6, "")]
     revisits = [(1, large), (None, large)]
-    found = round_trip(spark, tmp_path, [(n, n and "http://a.example/é\r\nX: y", html) for n, html in responses + revisits])
+    # A made-up address that tries to smuggle in a header.
+    url = "http://a.example/é\r\nX: y"
+    found = round_trip(spark, tmp_path, [(page_id, page_id and url, html) for page_id, html in responses + revisits])
     expected = []
     for kind, pages in {"response": responses, "revisit": revisits}.items():
         for page_id, html in pages:
