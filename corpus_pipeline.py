@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and reread by the next."""
     docs = table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with Workspace(spark) as workspace:
