@@ -88,6 +88,15 @@ def dedupe_map(accounts: DataFrame, scope: Scope = (), canonical: AccountMap = c
     return mapped.select(*scope, "member_id", "email_key", "canonical_id")
 
 
+def _members_and_addresses(accounts: DataFrame, scope: Scope) -> DataFrame:
+    """``dedupe_map`` and ``canonical_accounts`` from one join: each canonical account also stands for its address."""
+    keyed = accounts.withColumn("email_key", address("email"))
+    mapped = lookup(keyed, canonical_accounts(accounts, scope), ["email_key", *scope], "inner")
+    own_address = "IF(deleted_at IS NULL AND customer_id = canonical_id, email_key, NULL)"
+    both = f"stack(2, customer_id, NULL, NULL, {own_address}) AS (account_id, email_key)"
+    return mapped.selectExpr(both, "canonical_id", *scope).where("account_id IS NOT NULL OR email_key IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Attribution:
     """How orders find their reporting customer.
@@ -103,8 +112,11 @@ class Attribution:
 
     def links(self, accounts: DataFrame, scope: Scope = ()) -> DataFrame:
         """The customer of each known buyer. A buyer is an account or else an address, so one join serves both."""
-        members = self.members(accounts, scope).selectExpr("member_id AS account_id", "canonical_id", *scope)
-        buyers = stack(members, self.guests(accounts, scope).where("email_key IS NOT NULL"))
+        if (self.members, self.guests) == (dedupe_map, canonical_accounts):
+            buyers = _members_and_addresses(accounts, scope)
+        else:
+            members = self.members(accounts, scope).selectExpr("member_id AS account_id", "canonical_id", *scope)
+            buyers = stack(members, self.guests(accounts, scope).where("email_key IS NOT NULL"))
         return buyers.selectExpr("struct(account_id, email_key) AS _buyer", *scope, "canonical_id AS _linked_id")
 
     def apply(self, orders: DataFrame, links: DataFrame) -> DataFrame:
