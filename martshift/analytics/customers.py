@@ -68,9 +68,10 @@ def guest_signups(events: FeedEvents) -> DataFrame:
     A guest is an address, and its signup is the first version of any account with that address.
     """
     guest_orders = events.visible("platform_orders").where("customer_id IS NULL AND guest_email != ''")
+    versions = events.visible("customer_versions")
     sightings = stack(
         guest_orders.select(address("guest_email").alias("address"), F.col("committed_at").alias("start")),
-        events.visible("customer_versions").select(address("email").alias("address"), F.col("valid_from").alias("signup")),
+        versions.select(address("email").alias("address"), F.col("valid_from").alias("signup")),
     )
     guests = summarise(sightings, ["address"], {name: F.min(name) for name in ("start", "signup")})
     waited = F.when(F.expr("signup > start"), F.datediff(local_date("signup"), local_date("start")))

@@ -145,7 +145,7 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Count the delicate situations in a feed, at its own cutoff or on past days, if wanted against stored snapshots."""
+    """Count the delicate situations in a feed, now or on past days, if wanted against stored snapshots."""
     days = args.days or (parity.BACKTEST_DAYS if args.snapshots else ())
     failing = "false" if args.require_silence is None else "NOT is_silent"
     if args.require_silence:

@@ -1,8 +1,8 @@
 """Running state along each key's events, without ever handing one key's whole history to one task.
 
-A plain window sorts all rows of a key in one task. A ``Timeline`` cuts a long history into slices of about equal numbers
-of rows and windows each slice alone. What came before a slice reaches it as one extra *carry* row, computed from one
-summary row per slice. Results do not depend on the slicing.
+A plain window sorts all rows of a key in one task. A ``Timeline`` cuts a long history into slices of about equal
+numbers of rows and windows each slice alone. What came before a slice reaches it as one extra *carry* row, computed
+from one summary row per slice. Results do not depend on the slicing.
 """
 
 from collections.abc import Callable, Mapping
@@ -119,8 +119,8 @@ def first_after(rows: DataFrame, events: DataFrame, key: str, time: str, into: s
     """For the rows that an event of their key follows: their other columns, once, and the first such event's time.
 
     It suits events that few keys have, and needs no look at the data. Time is divided into nested periods. A row's next
-    event is the first of some period that has the same parent as the row's own period. So a row meets only those firsts,
-    at most 256 for each of its periods, however many events its key has.
+    event is the first of some period that has the same parent as the row's own period. So a row meets only those
+    firsts, at most 256 for each of its periods, however many events its key has.
     """
 
     def with_periods(table: DataFrame) -> DataFrame:

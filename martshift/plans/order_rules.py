@@ -111,7 +111,8 @@ def next_deletions(orders: DataFrame, deletions: DataFrame) -> DataFrame:
     ``placed_at_utc``, and ``deletions`` has ``customer_id`` and ``committed_at``.
     """
     deletions = deletions.selectExpr("customer_id AS account_id", "committed_at AS at")
-    return first_after(orders.withColumnRenamed("placed_at_utc", "at"), deletions, "account_id", "at", "next_deletion_at")
+    placements = orders.withColumnRenamed("placed_at_utc", "at")
+    return first_after(placements, deletions, "account_id", "at", "next_deletion_at")
 
 
 def net_minor() -> Column:

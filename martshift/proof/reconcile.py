@@ -40,7 +40,8 @@ def _differences(table: str, rebuilt: DataFrame, stored: DataFrame) -> DataFrame
         raise SourceError(f"snapshot table {table} repeats the id {repeated.id}")
     columns = sorted(set(rebuilt.columns) - {"id", *ONE_SIDED_COLUMNS})
     values = F.struct(*columns)
-    paired = rebuilt.select("id", values.alias("feed")).join(stored.select("id", values.alias("snapshot")), "id", "full")
+    ours, theirs = rebuilt.select("id", values.alias("feed")), stored.select("id", values.alias("snapshot"))
+    paired = ours.join(theirs, "id", "full")
     verdict = F.when(F.isnull("snapshot"), "only_feed").when(F.isnull("feed"), "only_snapshot").otherwise("different")
     changed = [F.expr(f"IF(feed.{name} <=> snapshot.{name}, NULL, '{name}')") for name in columns]
     eur = _TABLES[table]

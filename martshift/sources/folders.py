@@ -99,15 +99,16 @@ class SourceFolder(DerivedTables):
         Later files cannot be checked beforehand, so a feed's stream stops at a null in a column that may hold none.
         """
         declared = StructType.fromDDL(self.kind.schemas[name])
-        reader = self.spark.readStream.schema(self._stored_schema(name, declared, self._scan(name, declared).inputFiles()))
+        files = self._scan(name, declared).inputFiles()
+        reader = self.spark.readStream.schema(self._stored_schema(name, declared, files))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream accepts a dataset of a single file only when it is named by a pattern.
         parent, _, entry = self._datasets[name].rpartition("/")
         rows = reader.parquet(f"{parent}/{{{entry}}}").to(declared)
         required = set(rows.columns) - set(FEED_NULLABLE.get(name, ())) if self.kind is FEED else ()
-        complaints = {column: f"column {name}.{column} is missing or null" for column in required}
-        return rows.withColumns({column: F.coalesce(column, F.raise_error(text)) for column, text in complaints.items()})
+        complaints = {column: F.raise_error(f"column {name}.{column} is missing or null") for column in required}
+        return rows.withColumns({column: F.coalesce(column, complaint) for column, complaint in complaints.items()})
 
     def verified(self, without: Collection[str] = ()) -> "SourceFolder":
         """Open every table now, so that a job fails before it has written anything.

@@ -131,7 +131,7 @@ def findings(spark, feed) -> Counter:
 
 @pytest.fixture(scope="module")
 def snapshot(spark, feed, tmp_path_factory):
-    """A stored snapshot in which order 151 is missing, order 92 is cancelled at another total, and account 1 is extra."""
+    """A snapshot that lacks order 151, has order 92 cancelled at another total, and has an extra account."""
     folder = str(tmp_path_factory.mktemp("snapshot"))
     rebuild_snapshot(spark, feed.path, folder)
     stored, is_altered = SourceFolder(spark, folder, OPERATIONAL), F.col("id") == 92
@@ -149,9 +149,9 @@ def test_an_audit_finds_its_hit_and_not_the_near_miss(findings, audit):
 
 def test_audits_per_cutoff_take_a_stored_snapshot_as_it_is(spark, feed, snapshot):
     early, last = date(2025, 1, 1), date(2026, 1, 15)
-    timeless = audits.FAMILIES["audit_fx_timing"].audits
+    uncut = (*audits.FAMILIES["audit_fx_timing"].audits, "multi_refund", "guest_case_mismatch")
     expected = {
-        early: {audit: hits if audit in (*timeless, "multi_refund", "guest_case_mismatch") else {} for audit, hits in HITS.items()},
+        early: {audit: hits if audit in uncut else {} for audit, hits in HITS.items()},
         last: HITS | {"deleted_owner_cancelled": {131: 1, 132: 1, 161: 1}},
     }
     expected[early] |= {
@@ -160,7 +160,9 @@ def test_audits_per_cutoff_take_a_stored_snapshot_as_it_is(spark, feed, snapshot
         "promo_shadowing": {191: 1, 192: 1},
     }
     assert bag(audits.risks_by_cutoff(spark, feed, {early: None, last: snapshot}).drop("family")) == Counter(
-        (day, audit, len(hits), sum(hits.values()), not hits) for day in expected for audit, hits in expected[day].items()
+        (day, audit, len(hits), sum(hits.values()), not hits)
+        for day in expected
+        for audit, hits in expected[day].items()
     )
 
 

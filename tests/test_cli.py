@@ -60,7 +60,8 @@ def test_a_migration_from_start_to_finish(run, plain_folder, tmp_path):
         assert (status, failures) == (SUCCESS, []), command
 
     assert run("compare", old, extract)[0] == CHECK_FAILED
-    assert run("reconcile", "--data", plain_folder, "--snapshot", snapshot, "--cutoff", "2025-01-01T00Z")[0] == CHECK_FAILED
+    too_early = "--cutoff", "2025-01-01T00Z"
+    assert run("reconcile", "--data", plain_folder, "--snapshot", snapshot, *too_early)[0] == CHECK_FAILED
     status, _, (failure,) = run("columns", "--data", extract, "--unused", "orders.status")
     assert status == CHECK_FAILED
     assert "column_name=orders.status mart=mart_order_status_distribution" in failure
