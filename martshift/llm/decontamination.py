@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martshift.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, row_key, rows_from_batches, stored, unwrap, with_findings
+from martshift.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    row_key,
+    rows_from_batches,
+    sized,
+    stored,
+    unwrap,
+    with_findings,
+)
 from martshift.llm.texts import WHITE_SPACE, Ragged, chain, slices, word_hashes
 from martshift.operators.joins import stack, summarise
 
@@ -57,7 +66,7 @@ def find_contamination(
     schema = f"{ROW_KEY_SCHEMA}, item_id long, distance int, end_word long"
     found = [stored(rows_from_batches(texts, partial(_scan, index), schema), "matches") for index in indexes]
     matches = F.sort_array(F.collect_set(F.struct("item_id", "distance", "end_word")))
-    findings = summarise(stack(*found), ROW_KEY, {"matches": matches})
+    findings = sized(summarise(stack(*found), ROW_KEY, {"matches": matches}), "matches")
     return unwrap(with_findings(docs, findings), matches=F.coalesce("matches", F.array()))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martshift.llm.texts import slices
-from martshift.operators.joins import lookup
+from martshift.operators.joins import MAX_BROADCAST_KEYS, lookup
 from martshift.sources.workspace import fresh_path, write_through
 
 ROW_KEY = ["doc", "variant"]
@@ -29,6 +29,12 @@ def row_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"), F.xxhash64("text").alias("variant")]
 
 
+def sized(findings: DataFrame, values: str) -> DataFrame:
+    """Count stored findings and their lists of ``values``. If few, they are broadcast and no text is shuffled."""
+    (count,) = findings.agg(F.sum(F.size(values) + len(findings.columns))).first()
+    return F.broadcast(findings) if (count or 0) <= MAX_BROADCAST_KEYS else findings
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each document as the struct ``row``, where its column names cannot clash, beside its row of ``findings``."""
     return lookup(docs.select(*row_key(), F.struct("*").alias("row")), findings, ROW_KEY, how)

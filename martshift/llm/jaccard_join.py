@@ -26,7 +26,7 @@ from martshift.llm.blocks import BLOCK_BYTES, Blocks, CountOf
 from martshift.llm.frames import stored
 from martshift.llm.texts import Ragged, chain, run_starts, word_hashes
 from martshift.operators.components import connected_components
-from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.joins import KeySet, lookup, stack, summarise
 from martshift.sources.workspace import Workspace
 
 # Frequencies only order the shingles, so one that is too high by a collision costs time and never a link.
@@ -107,9 +107,8 @@ class JaccardJoin:
 
     def representatives(self, docs: DataFrame) -> DataFrame:
         """``docs`` without those that are connected to a smaller id."""
-        others = self.run(docs).documents.where("doc_id != component_id").select("doc_id").distinct()
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        return lookup(rows, others, "doc_id", "left_anti").select("row.*")
+        others = KeySet(self.run(docs).documents.where("doc_id != component_id").select("doc_id"))
+        return others.outside(docs.select("doc_id", F.struct("*").alias("row"))).select("row.*")
 
     def _sets(self, docs: DataFrame, workspace: Workspace) -> DataFrame:
         scheme = SignatureScheme(self.percent, self.class_limits)

@@ -19,6 +19,7 @@ from martshift.llm.frames import (
     ROW_KEY_SCHEMA,
     map_rows,
     row_key,
+    sized,
     stored,
     text_function,
     unwrap,
@@ -56,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     delete = text_function(partial(_delete, min_lines), "text binary, lines long")
     edited = delete(F.when(F.col("starts").isNotNull(), F.col("row.text").cast("binary")), "starts")
     return unwrap(
-        with_findings(docs, findings).withColumn("edited", edited),
+        with_findings(docs, sized(findings, "starts")).withColumn("edited", edited),
         text=F.coalesce(F.col("edited.text").cast("string"), "row.text"),
         n_removed_lines=F.col("edited.lines"),
     )
