@@ -6,7 +6,6 @@ share it, and a pre-token's count is the one stored in its last node. Nothing is
 """
 
 import math
-from array import array
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -23,6 +22,8 @@ WORD_START = "\u2581"
 # How much less likely than the rarest piece a character outside the vocabulary is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 
+_CODE_POINTS = 0x110001
+
 
 def read_vocabulary(model_path: str) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model file with their log-probabilities.
@@ -40,7 +41,7 @@ def read_vocabulary(model_path: str) -> dict[str, float]:
     return {model.id_to_piece(number): score for number, score in zip(ids, scores)}
 
 
-def token_count(text: Column, vocabulary: Mapping[str, float], max_nodes: int = 600_000) -> Column:
+def token_count(text: Column, vocabulary: Mapping[str, float], max_nodes: int = 50_000) -> Column:
     """The number of tokens of each text; 0 for a null or empty one.
 
     A pre-token starts at the text's start and at every space, and begins with ``WORD_START`` in place of that space. A
@@ -52,7 +53,7 @@ def token_count(text: Column, vocabulary: Mapping[str, float], max_nodes: int =
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = PrefixTrie(vocabulary, max_nodes)
         for texts in batches:
-            yield pa.array(np.concatenate([_count_texts(trie, texts[rows]) for rows in slices(texts, 4 << 20)]))
+            yield pa.array(np.concatenate([_count_texts(trie, texts[rows]) for rows in slices(texts, 16 << 20)]))
 
     return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
 
@@ -62,57 +63,68 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     return docs.withColumn("n_tokens", token_count(F.col("text"), vocabulary))
 
 
+class _Tail(dict):
+    """The longest ending of a prefix that can still grow into a piece. It maps each next character to the next tail.
+
+    ``endings`` are the ways to end a segmentation here, shortest first: how far back, the score and the tokens.
+    """
+
+    __slots__ = ("endings", "text")
+
+
 class PrefixTrie:
-    """The prefixes of the pre-tokens seen so far. Node 0 is the empty one."""
+    """The prefixes of the pre-tokens seen so far. A node is (number, forward score, tokens, tail)."""
 
     def __init__(self, vocabulary: Mapping[str, float], max_nodes: int):
+        self._vocabulary = vocabulary
         self._max_nodes = max_nodes
         self._unknown = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
-        # Endings of pieces are listed too, so that the search backwards from a node can stop at the first miss.
-        self._endings = {piece[start:]: -math.inf for piece in vocabulary for start in range(1, len(piece))}
-        self._endings.update(vocabulary)
-        self._clear()
+        self._beginnings = {piece[:stop] for piece in vocabulary for stop in range(2, len(piece) + 1)}
+        self._tails: dict[str, _Tail] = {}
+        self._root = 0, 0.0, 0, self._tail("")
+        self._children: dict[int, tuple[int, float, int, _Tail]] = {}
 
     def __len__(self) -> int:
-        return len(self._scores)
+        return len(self._children) + 1
 
     def count(self, pre_token: str) -> int:
         """Insert a pre-token, scoring only its new prefixes, and return its number of tokens."""
-        if len(self._scores) > self._max_nodes:
-            self._clear()
-        children, path, node = self._children, [0], 0
-        for code in map(ord, pre_token):
-            edge = node * 0x110001 + code
-            if not (node := children.get(edge)):
-                node = children[edge] = self._add(pre_token, path)
+        children, node = self._children, self._root
+        if len(children) > self._max_nodes:
+            children.clear()
+        path = [node]
+        for character in pre_token:
+            edge, tail = node[0] * _CODE_POINTS + ord(character), node[3]
+            if (node := children.get(edge)) is None:
+                if character not in tail:
+                    tail[character] = self._tail(tail.text + character)
+                tail, best = tail[character], -math.inf
+                for back, score, tokens in tail.endings:
+                    origin = path[back]
+                    if (score := score + origin[1]) >= best:
+                        best, count = score, tokens + origin[2]
+                node = children[edge] = len(children) + 1, best, count, tail
             path.append(node)
-        return self._counts[node]
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0]), array("q", [0])
-
-    def _add(self, pre_token: str, path: list[int]) -> int:
-        """Make the node below ``path``, from the best piece that ends there and the ancestor where that starts."""
-        scores, endings, end = self._scores, self._endings, len(path)
-        best, origin, tokens = -math.inf, path[-1], 1
-        if endings.get(pre_token[end - 1], best) == best:
-            best, tokens = scores[origin] + self._unknown, len(pre_token[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            if (score := endings.get(pre_token[start:end])) is None:
-                break
-            score += scores[path[start]]
-            if score >= best:
-                best, origin, tokens = score, path[start], 1
-        scores.append(best)
-        self._counts.append(self._counts[origin] + tokens)
-        return len(scores) - 1
+        return node[2]
+
+    def _tail(self, text: str) -> _Tail:
+        while len(text) > 1 and text not in self._beginnings:
+            text = text[1:]
+        if text not in self._tails:
+            tail = self._tails[text] = _Tail()
+            pieces = [text[back:] for back in range(-1, -len(text) - 1, -1) if text[back:] in self._vocabulary]
+            tail.text, tail.endings = text, [(-len(piece), self._vocabulary[piece], 1) for piece in pieces]
+            if text[-1:] not in self._vocabulary:
+                tail.endings.insert(0, (-1, self._unknown, len(text[-1:].encode())))
+        return self._tails[text]
 
 
 def _count_texts(trie: PrefixTrie, texts: pa.Array) -> np.ndarray:
     texts = pc.replace_substring(pc.fill_null(texts, ""), WORD_START, " ")
     words = pc.split_pattern(texts, " ")
     encoded = words.flatten().dictionary_encode()
-    counts = np.array([trie.count(WORD_START + word) for word in encoded.dictionary.to_pylist()])
+    # In sorted order, pre-tokens that share a prefix come together, so a small trie loses next to none of the sharing.
+    order, counts = pc.sort_indices(encoded.dictionary), np.empty(len(encoded.dictionary), np.int64)
+    counts[order] = [trie.count(WORD_START + word) for word in encoded.dictionary.take(order).to_numpy(False)]
     totals = np.add.reduceat(counts[encoded.indices.to_numpy()], words.offsets.to_numpy()[:-1])
     return totals * (pc.binary_length(texts).to_numpy() > 0)
