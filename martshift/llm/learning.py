@@ -55,7 +55,7 @@ def word_features(words: Ragged, hash_bits: int) -> Features:
     return Features(rows, entries & ((1 << hash_bits) - 1), np.sqrt(counts / words.lengths[rows]), len(words.lengths))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.RecordBatch:
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
     """Whole documents with their ``label``, picked by a hash of the id and so alike under any partitioning.
 
     Rows without an id or label are no examples, and repeated ones count once.
@@ -75,13 +75,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
                 chosen.append(rank)
                 room -= size
         ranks = docs.sparkSession.createDataFrame(pa.table({"rank": pa.array(chosen, pa.int64())}))
-        sample = examples.join(F.broadcast(ranks), "rank").dropDuplicates(["rank"]).toArrow().sort_by("rank")
-    return pa.record_batch([column.combine_chunks() for column in sample.columns], names=sample.column_names)
+        return examples.join(F.broadcast(ranks), "rank").dropDuplicates(["rank"]).orderBy("rank").toArrow()
 
 
 def descend(
     parameters: np.ndarray,
-    sample: pa.RecordBatch,
+    sample: pa.Table,
     prepare: Callable[[pa.RecordBatch], tuple[Features, np.ndarray]],
     gradient: Callable[[np.ndarray, Features, np.ndarray], np.ndarray],
     decay: float,
@@ -93,9 +92,11 @@ def descend(
     """
     batches = []
     for start in range(0, len(sample), _BATCH_ROWS):
-        features, targets = prepare(sample.slice(start, _BATCH_ROWS))
-        used, columns = np.unique(features.columns, return_inverse=True)
-        batches.append((used, features._replace(columns=columns), targets))
+        (batch,) = sample.slice(start, _BATCH_ROWS).combine_chunks().to_batches()
+        (rows, columns, values, height), targets = prepare(batch)
+        used, columns = np.unique(columns, return_inverse=True)
+        narrow = Features(rows.astype(np.int16), columns.astype(np.int32), values.astype(np.float32), height)
+        batches.append((used, narrow, targets))
     parameters, squares = parameters.copy(), np.full(parameters.shape, 1e-6)
     for step in range(max(_MIN_STEPS, _MIN_EPOCHS * len(batches)) if batches else 0):
         used, features, targets = batches[step % len(batches)]
