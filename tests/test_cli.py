@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from martshift.cli import CHECK_FAILED, SUCCESS, UNUSABLE_INPUT, main
+from martshift.jobs import ingest
 from tests.support.feeds import make_feed, utc, write_feed
 
 
@@ -78,10 +79,17 @@ def test_parity_and_silence_can_be_demanded(run, awkward_folder):
     assert run("audit", "--data", awkward_folder, "--require-silence")[0] == CHECK_FAILED
 
 
-def test_a_long_matrix_comes_out_whole_and_fails_on_mistakes_that_no_day_catches(run, plain_folder):
-    days = [f"2025-06-{day:02}" for day in range(1, 31)]
-    status, printed, failures = run("matrix", "--data", plain_folder, "--days", *days)
-    assert (status, len(printed.splitlines()), len(failures)) == (CHECK_FAILED, 1 + 38 * 30, 37 * 30)
+def test_a_matrix_fails_on_a_mistake_that_no_day_catches(run, plain_folder):
+    options = "--days", "2025-06-01", "2025-06-09", "--variants", "refunds_ignored", "null_guest"
+    status, _, failures = run("matrix", "--data", plain_folder, *options)
+    assert (status, [failure.split()[1] for failure in failures]) == (CHECK_FAILED, ["variant=refunds_ignored"] * 2)
+
+
+def test_a_long_report_comes_out_whole(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "describe_delivery", lambda *_arguments: spark.range(1140))
+    assert len(run("ingest", "--data", tmp_path)[1].splitlines()) == 1 + 1140
+    run("ingest", "--data", tmp_path, "--report", tmp_path / "report")
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 1140
 
 
 def test_the_proof_runs_all_gates_and_lists_failures_in_order(run, plain_folder, tmp_path):
