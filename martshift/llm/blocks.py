@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martshift.llm.texts import slices, utf8
+from martshift.llm.texts import release_memory, slices, utf8
 from martshift.operators.joins import stack
 from martshift.sources.workspace import Workspace
 
@@ -134,6 +134,7 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _open(payload: pa.BinaryScalar) -> pa.RecordBatch:
+    release_memory()
     return pa.ipc.open_stream(payload.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 

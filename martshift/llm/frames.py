@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martshift.llm.texts import slices
+from martshift.llm.texts import release_memory, slices
 from martshift.operators.joins import MAX_BROADCAST_KEYS, lookup
 from martshift.sources.workspace import fresh_path, write_through
 
@@ -71,6 +71,7 @@ def rows_from_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         rows = iter(transform(batches))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
@@ -82,6 +83,7 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
     """A column function that calls ``function(texts, *others)`` on slices of bounded size."""
 
     def run(*columns: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
     return F.arrow_udf(run, result_type)

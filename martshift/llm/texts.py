@@ -68,6 +68,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield from map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Give freed memory back. Spark reuses Python workers, which would each hold on to their largest step's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> 30)) * _FIRST_MIX
