@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martshift.llm.frames import ROW_KEY, row_key, stored, text_function, unwrap, with_findings
+from martshift.llm.frames import ROW_KEY, row_key, stored, text_function, unwrap
 from martshift.llm.learning import Features, SampleBound, descend, labelled_sample, softmax, word_features
 from martshift.llm.texts import Ragged, word_hashes
 from martshift.sources.workspace import Workspace
@@ -74,18 +74,19 @@ class Mixture:
     """A fitted mixture, with the tokens per domain that were wanted and that are expected.
 
     ``rates`` has one row per input row: ``doc_id``, ``n_tokens``, ``posteriors``, ``rate``, and ``copies``, which is
-    the rate rounded up or down at random so that it is right on average.
+    the rate rounded up or down at random so that it is right on average. The expression ``copies`` computes that same
+    number from a document's ``doc_id`` and ``text`` alone, so that sampling needs no join and shuffles nothing.
     """
 
     rates: DataFrame
     wanted: dict[str, float]
     expected: dict[str, float]
+    copies: Column
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as drawn, numbered from 0 in ``copy``, which replaces a column of that name."""
-        drawn = self.rates.where("copies > 0").select(*ROW_KEY, "copies").distinct()
-        rows = with_findings(docs, drawn, "inner").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-        return unwrap(rows, copy=F.col("copy"))
+        rows = docs.select(F.struct("*").alias("row"), self.copies.alias("copies"))
+        return unwrap(rows.selectExpr("row", "posexplode(array_repeat(true, copies))"), copy=F.col("pos"))
 
 
 def fit_mixture(
@@ -122,11 +123,16 @@ def fit_mixture(
             before, expected = expected, _expected_tokens(members, path)
             if np.abs(expected - before).max() <= tolerance * wanted.sum():
                 break
-        rate = F.arrow_udf(lambda tokens, posteriors: pa.array(path.rates(tokens, posteriors)), "double")
-        chance = F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(seed)), 11) / 2.0**53
-        rates = members.withColumn("rate", F.round(rate("n_tokens", "posteriors"), 9))
-        rates = stored(rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")), "rates")
-    return Mixture(rates, *(dict(zip(classifier.domains, tokens.tolist())) for tokens in (wanted, expected)))
+        rates = members.withColumn("rate", path.rate_of(F.struct("n_tokens", "posteriors")))
+        rates = stored(rates.withColumn("copies", _draw(F.col("rate"), ROW_KEY, seed)), "rates")
+    by_domain = (dict(zip(classifier.domains, tokens.tolist())) for tokens in (wanted, expected))
+    return Mixture(rates, *by_domain, _draw(path.rate_of(classifier.membership()), row_key(), seed))
+
+
+def _draw(rate: Column, key: Sequence[Column | str], seed: int) -> Column:
+    """Round at random. The chance is a hash of the key, so a repeated task draws as its first attempt did."""
+    chance = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 11) / 2.0**53
+    return F.floor(rate + chance).cast("int")
 
 
 @dataclass(frozen=True)
@@ -151,6 +157,11 @@ class _Path:
             rates = np.clip(rates - memberships @ step, 0, self.max_rate)
         return rates * (tokens.to_numpy() > 0)
 
+    def rate_of(self, membership: Column) -> Column:
+        # Taking the struct whole lets Spark run this in the same Python worker as the classifier.
+        rate = F.arrow_udf(lambda members: pa.array(self.rates(*members.flatten())), "double")
+        return F.round(rate(membership), 9)
+
 
 def _expected_tokens(members: DataFrame, path: _Path) -> np.ndarray:
     parts = members.select("n_tokens", "posteriors").mapInArrow(partial(_sums, path), "domain long, tokens double")

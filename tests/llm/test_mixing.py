@@ -6,6 +6,7 @@ import pytest
 
 from martshift.llm.mixing import DomainClassifier, fit_mixture
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose
+from tests.support.results import executed_plan
 
 LETTERS = {"web": "abc", "books": "klm", "code": "xyz"}
 DOMAIN_OF = ["web"] * 7 + ["books"] * 2 + ["code"]
@@ -44,6 +45,11 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert [drawn[0][name] for name in CLASHING] == CLASHING
 
 
+def test_sampling_is_one_pass_without_a_join(docs, classifier):
+    plan = executed_plan(fit_mixture(docs, classifier, {"web": 1, "code": 1}, max_steps=1).sample(docs))
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "hashpartitioning" not in plan
+
+
 def test_unreachable_targets_end_at_the_constrained_optimum(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"code": 1}, max_rate=2, tolerance=1e-3)
     pure = [row for row in mixture.rates.collect() if max(row.posteriors) > 0.99]
