@@ -2,7 +2,7 @@
 
 An item that may have ``k`` errors is split into ``k + 1`` pieces, of which any match leaves one intact. Documents are
 scanned for exact pieces, and the surroundings of each hit are verified with the bit-parallel edit distance of Myers
-(1999). No match within the budget is missed, and the corpus is only scanned, never shuffled.
+(1999). No match within the budget is missed.
 """
 
 import string
@@ -14,20 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from martshift.llm.frames import (
-    ROW_KEY,
-    ROW_KEY_SCHEMA,
-    row_key,
-    rows_from_batches,
-    sized,
-    stored,
-    unwrap,
-    with_findings,
-)
-from martshift.llm.texts import WHITE_SPACE, Ragged, chain, slices, word_hashes
+from martshift.llm.frames import ROW_KEY, row_key, sized, stored, text_function, unwrap, with_findings
+from martshift.llm.texts import WHITE_SPACE, Ragged, chain, word_hashes
 from martshift.operators.joins import stack, summarise
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -38,6 +30,8 @@ _OTHER_BOUNDARIES = r"[^\x00-\x7f\P{P}]|[^\x00-\x7f\P{Z}]|([\p{Han}\p{Hiragana}\
 _PROBE_WORDS = 4
 _FILTER_BITS = 22
 
+_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()}))
+
 
 class _Item(NamedTuple):
     item_id: int | None
@@ -55,18 +49,26 @@ def find_contamination(
     ``item_id``, the least ``distance``, and ``end_word``, the number of words up to the first such passage's end.
 
     Items are sent to the tasks in shares of at most ``max_item_bytes`` (or one item), with one scan for each share.
+    With a single share nothing is shuffled or stored; the matches of several are joined to the documents.
+
     Items of fewer than ``min_words`` words, null ones too, would occur by chance and match nothing. A null text has no
     matches. Ids may be null; repeated items count once, and repeated documents get the same result.
     """
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must be from 0 to 99 and min_words positive")
-    texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
+
+    def matches_in(share: DataFrame) -> Column:
+        index = _PieceIndex(share.toArrow(), error_percent, min_words)
+        scan = text_function(partial(_scan, index), from_arrow_type(_MATCHES).simpleString())
+        return scan(F.make_valid_utf8("text"))
+
     items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    indexes = (_PieceIndex(share, error_percent, min_words) for share in _shares(items, max_item_bytes))
-    schema = f"{ROW_KEY_SCHEMA}, item_id long, distance int, end_word long"
-    found = [stored(rows_from_batches(texts, partial(_scan, index), schema), "matches") for index in indexes]
-    matches = F.sort_array(F.collect_set(F.struct("item_id", "distance", "end_word")))
-    findings = sized(summarise(stack(*found), ROW_KEY, {"matches": matches}), "matches")
+    shares = list(_shares(items, max_item_bytes))
+    if len(shares) == 1:
+        return docs.withColumn("matches", F.sort_array(F.array_distinct(matches_in(items))))
+    scans = (docs.select(*row_key(), F.explode(matches_in(share)).alias("match")) for share in shares)
+    found = stack(*[stored(scan, "matches") for scan in scans])
+    findings = sized(summarise(found, ROW_KEY, {"matches": F.sort_array(F.collect_set("match"))}), "matches")
     return unwrap(with_findings(docs, findings), matches=F.coalesce("matches", F.array()))
 
 
@@ -99,11 +101,11 @@ def best_match(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
     return best
 
 
-def _shares(items: DataFrame, max_bytes: int, bit: int = 0) -> Iterator[pa.Table]:
+def _shares(items: DataFrame, max_bytes: int, bit: int = 0) -> Iterator[DataFrame]:
     """All items, halved by the bits of a hash until each share is measured to be small enough."""
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if count <= 1 or count + (size or 0) <= max_bytes:
-        yield items.toArrow()
+        yield items
     else:
         half = F.getbit(F.xxhash64("item_id", "text"), F.lit(bit))
         for side in (0, 1):
@@ -154,18 +156,19 @@ class _PieceIndex:
                         yield position, number, start
 
 
-def _scan(index: _PieceIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words = _words(docs["text"])
-        alignments = defaultdict(set)
-        for position, number, start in index.hits(words.values):
-            row = words.owner_of(position)
-            alignments[row, number].add(position - words.offsets.item(row) - start)
-        for (row, number), starts in alignments.items():
-            item = index.items[number]
-            distance, end = min(_verify(item, words.values[words.span(row)], sorted(starts)))
-            if distance <= item.budget:
-                yield *(docs[name][row].as_py() for name in ROW_KEY), item.item_id, distance, end
+def _scan(index: _PieceIndex, texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    alignments = defaultdict(set)
+    for position, number, start in index.hits(words.values):
+        row = words.owner_of(position)
+        alignments[row, number].add(position - words.offsets.item(row) - start)
+    matches = [[] for _ in range(len(texts))]
+    for (row, number), starts in alignments.items():
+        item = index.items[number]
+        distance, end = min(_verify(item, words.values[words.span(row)], sorted(starts)))
+        if distance <= item.budget:
+            matches[row].append((item.item_id, distance, end))
+    return pa.array(matches, _MATCHES)
 
 
 def _verify(item: _Item, words: np.ndarray, starts: list[int]) -> Iterator[tuple[int, int]]:

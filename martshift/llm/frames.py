@@ -55,24 +55,16 @@ def stored(result: DataFrame, label: str) -> DataFrame:
 
 def map_rows(frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``transform`` as tuples. Rows cross to Python and back in Arrow batches."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_BATCH).columns))
 
-    return rows_from_batches(frame, lambda batches: transform(tuples(batches)), schema)
-
-
-def rows_from_batches(
-    frame: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields tuples."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        rows = iter(transform(batches))
+        rows = iter(transform(tuples(batches)))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
 
