@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martshift.concurrency import MAX_CONCURRENT_JOBS
+
 # So many footers are read sooner than a job is started.
 MAX_DIRECT_READS = 64
 
@@ -31,17 +34,28 @@ def file_schemas(spark: SparkSession, files: Sequence[str]) -> list[StructType]:
         footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
         return converter.convert(footer.getFileMetaData().getSchema()).json()
 
-    return [StructType.fromJson(json.loads(schema)) for schema in dict.fromkeys(map(read, files))]
+    if len(files) > MAX_DIRECT_READS:
+        with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+            schemas = list(pool.map(read, files))
+    else:
+        schemas = list(map(read, files))
+    return [StructType.fromJson(json.loads(schema)) for schema in dict.fromkeys(schemas)]
 
 
 def _one_per_layout(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """Read all footers on the executors, and return one file for each list of columns and types."""
+    """Read all footers on the executors, and return one file for each list of columns and types.
+
+    A file that Arrow cannot open, as in a store that only Hadoop knows or has credentials for, is returned as it is.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def layout(file: str) -> str:
-            # Arrow knows S3 under its plain scheme.
-            system, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
-            return repr(list(pq.read_metadata(path, filesystem=system).schema))
+            try:
+                # Arrow knows S3 under its plain scheme.
+                system, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                return repr(list(pq.read_metadata(path, filesystem=system).schema))
+            except (OSError, pa.ArrowException):
+                return file
 
         for batch in batches:
             yield batch.append_column("layout", pa.array(map(layout, batch["file"].to_pylist()), pa.string()))
