@@ -52,15 +52,18 @@ class ExchangeRates:
 
     Filling the gaps between fixings turns "latest rate on or before a day" into an equality join. The filled calendar
     has at most one row per listed currency and day. That bound is measured here, and only a calendar within
-    ``max_broadcast_rows`` is broadcast; a larger one is joined by shuffle.
+    ``max_broadcast_rows`` is filled by one task and broadcast; a larger one is filled and joined by shuffle.
     """
 
     def __init__(self, fixings: DataFrame, currencies: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RATES):
         extent = stack(fixings.select("date"), currencies.select("code")).selectExpr(
-            "max(date)", "count(code) * coalesce(datediff(max(date), min(date)) + 1, 1)"
+            "max(date)", "count(date)", "count(code) * coalesce(datediff(max(date), min(date)) + 1, 1)"
         )
-        latest, calendar_rows = extent.first()
-        sized = F.broadcast if calendar_rows <= max_broadcast_rows else lambda table: table
+        latest, fixing_rows, calendar_rows = extent.first()
+        is_small = calendar_rows <= max_broadcast_rows
+        sized = F.broadcast if is_small else lambda table: table
+        if is_small and fixing_rows <= max_broadcast_rows:
+            fixings = fixings.coalesce(1)
         self._latest = F.lit(latest).cast("date")
         self._exponents = sized(currencies.selectExpr("code AS currency", "exponent"))
         listed = forward_fill(fixings, latest).join(self._exponents, "currency")

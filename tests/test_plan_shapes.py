@@ -126,6 +126,7 @@ def test_rates_are_broadcast_only_within_their_bound(awkward_tables, configure):
         for rates in (ExchangeRates(*tables), ExchangeRates(*tables, max_broadcast_rows=100))
     )
     assert "Broadcast" in planned(within)
+    assert "hashpartitioning" not in planned(within)
     assert "Broadcast" not in planned(beyond)
     assert bag(within) == bag(beyond)
 
