@@ -2,8 +2,12 @@
 
 A corpus has about as many distinct n-grams as words, and a join with one row for each would shuffle ten times the
 text. So texts are stored in blocks of a few megabytes. A block sends each shard of the key space one row with its
-distinct keys and their counts, packed; the shard adds them up and answers with the totals in the same order. However
-frequent a key is, it reaches its shard once per block.
+distinct keys and their counts, packed; the shard adds them up and answers with the totals in the same order.
+
+Blocks and shards both grow with the corpus. Were each to address all the others, the rows would grow with its square,
+and a frequent word's shard would hear from every block. So a sender addresses a few hundred ranges of shards at most.
+Within a range, *relays* each merge the questions of some senders, ask narrower ranges in turn, and pass the answers
+back. Every group then has about one shard's worth of keys, whatever the size of the corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,10 +26,13 @@ from martshift.sources.workspace import Workspace
 
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 2_000_000
+FAN_OUT_BITS = 9
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
 _MESSAGE = "part string, block long, shard long, size long, counts binary"
+_QUESTION = f"{_MESSAGE}, keys binary"
+_ANSWER = f"{_MESSAGE}, occurrences long, distinct long"
 
 # Cells are large and compressed already. Parquet would otherwise buffer a hundred before it looks at their size.
 _LARGE_CELLS = {
@@ -85,9 +92,9 @@ class Blocks:
         key_bits = min(key_bits, 64 - shard_bits)
         dropped_bits = 64 - shard_bits - key_bits
         blocks = self._own(self.stored).select("part", "block", F.col("part").isin(*parts), "payload")
-        questions = blocks.mapInArrow(partial(_ask, keys_of, key_bits, dropped_bits), f"{_MESSAGE}, keys binary")
-        answers = questions.groupBy("shard").applyInArrow(_answer, f"{_MESSAGE}, occurrences long, distinct long")
-        return Counts(_keep(answers, self.workspace), dropped_bits)
+        first_hop, *hops = _hops(shard_bits)
+        questions = blocks.mapInArrow(partial(_ask, keys_of, 64 - dropped_bits - first_hop, dropped_bits), _QUESTION)
+        return Counts(_answered(questions, hops, key_bits, self.workspace), dropped_bits)
 
     def map(self, function: Callable[..., pa.Table], counts: Sequence[Counts], schema: str) -> DataFrame:
         """Call ``function(ids, texts, *count_of)`` on every block, and add the block's ``part`` to its rows.
@@ -119,6 +126,31 @@ def _keep(frame: DataFrame, workspace: Workspace) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _hops(shard_bits: int) -> list[int]:
+    """How many bits of a shard's number each hop settles, in as few and as even hops as the fan-out allows."""
+    count = -(-shard_bits // FAN_OUT_BITS)
+    return [(shard_bits + number) // count for number in range(count)]
+
+
+def _answered(questions: DataFrame, hops: Sequence[int], key_bits: int, workspace: Workspace) -> DataFrame:
+    """The stored answer to each question. Its ``shard`` stands for a range, which ``hops`` narrow down to one."""
+    if not hops:
+        return _keep(questions.groupBy("shard").applyInArrow(_answer, _ANSWER), workspace)
+    hop, *later = hops
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, _, totals = _add_up(received)
+        sender = {"part": received["part"][0], "block": received["relay"][0]}
+        return pa.table(_questions(sender, keys, totals, key_bits + sum(later), received["shard"][0].as_py() << hop))
+
+    with Workspace(workspace.spark) as transit:
+        questions = _keep(questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(1 << sum(hops)))), transit)
+        relays = questions.groupBy("shard", "relay")
+        answers = _answered(relays.applyInArrow(pass_on, _QUESTION), later, key_bits, transit)
+        returned = answers.withColumn("range", F.shiftright("shard", hop)).groupBy("range", "block")
+        return _keep(relays.cogroup(returned).applyInArrow(_pass_back, _ANSWER), workspace)
+
+
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
@@ -142,39 +174,54 @@ def _ask(keys_of: Callable, key_bits: int, dropped_bits: int, batches: Iterator)
     for batch in batches:
         for part, block, counted, payload in zip(*batch.columns):
             keys, counts = np.unique(keys_of(_open(payload)["text"]) >> dropped_bits, return_counts=True)
-            shards, starts = np.unique(keys >> key_bits, return_index=True)
-            keys &= (1 << key_bits) - 1
-            counts *= counted.as_py()
-            questions = [
-                {
-                    "part": part,
-                    "block": block,
-                    "shard": shard,
-                    "size": len(own_keys),
-                    "counts": _squeeze(own_counts),
-                    "keys": _squeeze(np.diff(own_keys, prepend=np.uint64(0))),
-                }
-                for shard, own_keys, own_counts in zip(
-                    shards.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:])
-                )
-            ]
-            if questions:
-                yield pa.RecordBatch.from_pylist(questions)
+            if len(keys):
+                yield _questions({"part": part, "block": block}, keys, counts * counted.as_py(), key_bits)
+
+
+def _questions(sender: dict, keys: np.ndarray, counts: np.ndarray, key_bits: int, first: int = 0) -> pa.RecordBatch:
+    """Sorted keys as one row per shard. What lies above a key's ``key_bits`` numbers its shard, from ``first`` on."""
+    shards, starts = np.unique(keys >> key_bits, return_index=True)
+    own_keys, own_counts = np.split(keys & ((1 << key_bits) - 1), starts[1:]), np.split(counts, starts[1:])
+    return pa.record_batch(
+        {name: pa.repeat(value, len(shards)) for name, value in sender.items()}
+        | {
+            "shard": first + shards.astype(np.int64),
+            "size": [len(own) for own in own_keys],
+            "counts": [_squeeze(own) for own in own_counts],
+            "keys": [_squeeze(np.ediff1d(own, to_begin=own[0])) for own in own_keys],
+        }
+    )
+
+
+def _asked_keys(questions: pa.Table) -> np.ndarray:
+    return np.concatenate([gaps.cumsum() for gaps in _expand(questions, "keys")])
+
+
+def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the number of each asked key among them, and their total counts."""
+    keys, numbers = np.unique(_asked_keys(questions), return_inverse=True)
+    return keys, numbers, np.bincount(numbers, np.concatenate(_expand(questions, "counts"))).astype(np.int64)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's answers. The first also carries the shard's own totals."""
-    keys = np.concatenate([gaps.cumsum() for gaps in _expand(questions, "keys")])
-    _, numbers = np.unique(keys, return_inverse=True)
-    totals = np.bincount(numbers, np.concatenate(_expand(questions, "counts"))).astype(np.int64)
-    answers = np.split(totals[numbers], questions["size"].to_numpy().cumsum()[:-1])
+    _, numbers, totals = _add_up(questions)
+    return _answers(questions, totals[numbers], totals.sum(), np.count_nonzero(totals))
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    carried = (pc.sum(answers[name]).as_py() for name in ("occurrences", "distinct"))
+    return _answers(questions, _look_up(answers, 0, _asked_keys(questions)), *carried)
+
+
+def _answers(questions: pa.Table, totals: np.ndarray, occurrences: int, distinct: int) -> pa.Table:
+    """One row per question with the ``totals`` of its keys. The first also carries the two sums over shards."""
     first = np.arange(len(questions)) == 0
     return pa.table(
         {name: questions[name] for name in ("part", "block", "shard", "size")}
         | {
-            "counts": [_squeeze(answer) for answer in answers],
-            "occurrences": first * totals.sum(),
-            "distinct": first * np.count_nonzero(totals),
+            "counts": [_squeeze(own) for own in np.split(totals, questions["size"].to_numpy().cumsum()[:-1])],
+            "occurrences": first * occurrences,
+            "distinct": first * distinct,
         }
     )
 
