@@ -56,8 +56,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
         findings = stored(summarise(later, ROW_KEY, {"starts": F.collect_set("start")}), "lines")
     delete = text_function(partial(_delete, min_lines), "text binary, lines long")
     edited = delete(F.when(F.col("starts").isNotNull(), F.col("row.text").cast("binary")), "starts")
+    # Behind a generator, the function is not copied into a later filter on its result, to run in a second worker.
     return unwrap(
-        with_findings(docs, sized(findings, "starts")).withColumn("edited", edited),
+        with_findings(docs, sized(findings, "starts")).withColumn("edited", F.explode(F.array(edited))),
         text=F.coalesce(F.col("edited.text").cast("string"), "row.text"),
         n_removed_lines=F.col("edited.lines"),
     )

@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from martshift.sources.workspace import Workspace
 from tests.llm.corpora import odd_rows, prose
+from tests.support.results import executed_plan
 
 GOOD, JUNK, LINE_COPY, PARTIAL_COPY, NEAR_COPY, LEAK = range(200), range(200, 260), 300, 301, 302, 303
 
@@ -58,5 +59,11 @@ def test_each_stage_acts_on_its_own_case_only(spark, tmp_path):
     assert languages["en"] / languages["de"] == pytest.approx(2, rel=0.25)
 
 
+def test_lines_are_deleted_by_one_python_worker_per_task(spark, tmp_path):
+    folder = write_corpus(tmp_path)
+    edited = corpus_pipeline.delete_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert executed_plan(edited).count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, 0)).collect() == []
