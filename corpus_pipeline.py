@@ -22,7 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines and update ``n_chars``. A document that loses all its lines goes."""
+    """Delete later repeats of whole lines, from three lines or 50 words on, and update ``n_chars``.
+
+    A document that loses all its lines goes.
+    """
     edited = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     untouched = F.col("n_removed_lines") == 0
     columns = {name: edited.others[name] for name in docs.columns}

@@ -4,14 +4,17 @@ Every window of ``min_lines`` lines selects the least hash of its ``gram_lines``
 equal windows are certain to select the same one. Positions are joined on their fingerprints, and each match is extended
 backwards and forwards to the full length in every way possible. A longer repeat is a chain of such matches. Positions
 that extend alike are compared with their earliest only, never in pairs, so boilerplate costs no more than other text.
+
+A line can be a whole paragraph, so a run too short for a window is a fingerprint itself if it has ``min_words`` words.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martshift.llm.frames import (
@@ -31,9 +34,10 @@ from martshift.sources.workspace import Workspace
 _HASH_BYTES = 8
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete each run of at least ``min_lines`` lines that also starts earlier, by ``doc_id`` and then by line.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Delete each run of whole lines that has at least ``min_lines`` lines or ``min_words`` words and came before.
 
+    Runs are ordered by ``doc_id`` and then by their first line. Words are separated by ASCII white space.
     Lines end at a line feed and are compared without the ASCII white space around them. Blank lines neither count nor
     interrupt a run, and are deleted with the line above them. The first occurrence of every line always stays.
 
@@ -43,22 +47,25 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     with Workspace(docs.sparkSession) as workspace:
         fingerprints = map_rows(
             docs.where("text IS NOT NULL").select(*row_key(), F.col("text").cast("binary")),
-            partial(_fingerprints, min_lines, gram_lines),
+            partial(_fingerprints, min_lines, gram_lines, min_words),
             f"{ROW_KEY_SCHEMA}, fingerprint long, first_line int, context binary",
         )
         matches = workspace.keep(_extended_matches(workspace.keep(fingerprints, "fingerprints"), min_lines), "matches")
         position = F.struct(*ROW_KEY, "start")
         earliest = summarise(matches, ["run"], {"earliest": F.min(position)})
         later = lookup(matches, earliest, "run", "inner").where(position > F.col("earliest"))
-        findings = stored(summarise(later, ROW_KEY, {"starts": F.collect_set("start")}), "lines")
-    delete = text_function(partial(_delete, min_lines), "text binary, lines long")
-    edited = delete(F.when(F.col("starts").isNotNull(), F.col("row.text").cast("binary")), "starts")
+        lines = later.withColumn("line", F.explode(F.sequence("start", F.col("start") + _line_count("run") - 1)))
+        findings = stored(summarise(lines, ROW_KEY, {"lines": F.collect_set("line")}), "lines")
+    delete = text_function(_delete, "text binary, lines long")
+    edited = delete(F.when(F.col("lines").isNotNull(), F.col("row.text").cast("binary")), "lines")
     # Behind a generator, the function is not copied into a later filter on its result, to run in a second worker.
     return unwrap(
-        with_findings(docs, sized(findings, "starts")).withColumn("edited", F.explode(F.array(edited))),
+        with_findings(docs, sized(findings, "lines")).withColumn("edited", F.explode(F.array(edited))),
         text=F.coalesce(F.col("edited.text").cast("string"), "row.text"),
         n_removed_lines=F.col("edited.lines"),
     )
@@ -70,11 +77,22 @@ def winnow(hashes: list[int], window: int) -> set[int]:
     return {hashes.index(min(hashes[start : start + window]), start) for start in starts}
 
 
-def _fingerprints(min_lines: int, gram_lines: int, docs: Iterator[tuple]) -> Iterator[tuple]:
-    """Each selected gram with the hashes of the lines that it can be extended over."""
+def _wordy_runs(word_counts: list[int], min_lines: int, min_words: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of each run under ``min_lines`` lines with ``min_words`` words, unless two such runs cover it."""
+    before = [0, *accumulate(word_counts)]
+    for length in range(1, min(min_lines, len(before))):
+        for start, stop in enumerate(range(length, len(before))):
+            spare = before[stop] - before[start] - min_words
+            if 0 <= spare < max(word_counts[start], word_counts[stop - 1]):
+                yield start, stop
+
+
+def _fingerprints(min_lines: int, gram_lines: int, min_words: int, docs: Iterator[tuple]) -> Iterator[tuple]:
+    """Each selected gram with the hashes of the lines that it can be extended over, and each wordy run with its own."""
     reach = min_lines - gram_lines
     for doc, variant, text in docs:
-        lines = [xxhash.xxh3_64_digest(line) for line in map(bytes.strip, text.split(b"\n")) if line]
+        contents = [line for line in map(bytes.strip, text.split(b"\n")) if line]
+        lines = [xxhash.xxh3_64_digest(line) for line in contents]
         grams = [
             xxhash.xxh3_64_intdigest(b"".join(lines[start : start + gram_lines])) >> 1
             for start in range(len(lines) - gram_lines + 1)
@@ -82,20 +100,30 @@ def _fingerprints(min_lines: int, gram_lines: int, docs: Iterator[tuple]) -> Ite
         for position in winnow(grams, reach + 1):
             first = max(0, position - reach)
             yield doc, variant, grams[position], first, b"".join(lines[first : position + min_lines])
+        for start, stop in _wordy_runs([len(line.split()) for line in contents], min_lines, min_words):
+            run = b"".join(lines[start:stop])
+            # With the seed of the grams, a run that is also a selected gram would seem to recur.
+            yield doc, variant, xxhash.xxh3_64_intdigest(run, seed=1) >> 1, start, run
 
 
 def _extended_matches(fingerprints: DataFrame, min_lines: int) -> DataFrame:
-    """For the positions whose fingerprint recurs, every ``run`` of ``min_lines`` lines around it, and its ``start``."""
+    """For the positions whose fingerprint recurs, every ``run`` of ``min_lines`` lines around it, and its ``start``.
+
+    A context of fewer lines is one run as it is.
+    """
     recurring = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    shifts = F.sequence(F.lit(0), (F.length("context") / _HASH_BYTES).cast("int") - min_lines)
+    shifts = F.sequence(F.lit(0), F.greatest(_line_count("context") - min_lines, F.lit(0)))
     matches = lookup(fingerprints, recurring, "fingerprint", "left_semi").withColumn("shift", F.explode(shifts))
     run = F.substring("context", F.col("shift") * _HASH_BYTES + 1, min_lines * _HASH_BYTES)
     return matches.select(*ROW_KEY, (F.col("first_line") + F.col("shift")).alias("start"), run.alias("run"))
 
 
-def _delete(min_lines: int, texts: pa.Array, starts: pa.Array) -> pa.Array:
-    def edit(text: bytes, starts: list[int]) -> tuple[bytes, int]:
-        doomed = {start + step for start in starts for step in range(min_lines)}
+def _line_count(hashes: str) -> Column:
+    return (F.length(hashes) / _HASH_BYTES).cast("int")
+
+
+def _delete(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    def edit(text: bytes, doomed: set[int]) -> tuple[bytes, int]:
         kept, number = [], -1
         for line in text.split(b"\n"):
             number += bool(line.strip())
@@ -103,5 +131,5 @@ def _delete(min_lines: int, texts: pa.Array, starts: pa.Array) -> pa.Array:
                 kept.append(line)
         return b"\n".join(kept), len(doomed)
 
-    edits = [edit(text.as_py(), own) if own else (None, 0) for text, own in zip(texts, starts.to_pylist())]
+    edits = [edit(text.as_py(), set(own)) if own else (None, 0) for text, own in zip(texts, lines.to_pylist())]
     return pa.array(edits, pa.struct({"text": pa.binary(), "lines": pa.int64()}))

@@ -57,7 +57,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that came before."""
+    """Every document's text without the runs of lines that came before and have at least three lines or 50 words."""
     return remove_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 

@@ -28,15 +28,16 @@ def without_repeated_windows(texts: list[str | None], window: int) -> dict[str |
     return results
 
 
-def without_repeated_lines(rows: Rows, min_lines: int) -> dict[int, tuple[str, int]]:
+def without_repeated_lines(rows: Rows, min_lines: int, min_words: int = 50) -> dict[int, tuple[str, int]]:
     seen, results = set(), {}
     for doc_id, text in sorted(rows):
         lines, doomed = text.split("\n"), set()
-        for start in range(len(lines) - min_lines + 1):
-            run = tuple(lines[start : start + min_lines])
-            if run in seen:
-                doomed.update(range(start, start + min_lines))
-            seen.add(run)
+        for length in range(1, min_lines + 1):
+            for start in range(len(lines) - length + 1):
+                run = tuple(lines[start : start + length])
+                if run in seen and (length == min_lines or len(words_of(" ".join(run))) >= min_words):
+                    doomed.update(range(start, start + length))
+                seen.add(run)
         results[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in doomed), len(doomed)
     return results
 

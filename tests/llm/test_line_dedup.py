@@ -5,7 +5,7 @@ import pytest
 
 from martshift.llm.line_dedup import remove_repeated_lines, winnow
 from tests.llm import plain
-from tests.llm.corpora import CLASHING, documents, odd_rows
+from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 
 
 @pytest.mark.parametrize("min_lines, gram_lines, alphabet", [(3, 2, 14), (6, 2, 4), (1, 1, 900)])
@@ -18,6 +18,32 @@ def test_equals_remembering_every_run(spark, min_lines, gram_lines, alphabet):
     assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == expected
 
 
+def test_one_or_two_lines_go_from_fifty_words(spark):
+    rng = random.Random(2)
+    long, short, left, right, own = (prose(rng, count) for count in (50, 49, 25, 25, 60))
+    cases = [
+        (f"title\n{long}", f"title\n{long}", 0),
+        (f"{short}\n{left}\n{right}", f"{short}\n{left}\n{right}", 0),
+        (long, "", 1),
+        (f"title\n{long}\ntail", "tail", 2),
+        (f"head\n {left}\r\n\n{right}", "head", 2),
+        (f"{right}\n{short}\ntitle", f"{right}\n{short}\ntitle", 0),
+        (f"{own}\nbetween\n{own}", f"{own}\nbetween", 1),
+    ]
+    result = remove_repeated_lines(documents(spark, [(n, case[0]) for n, case in enumerate(cases)])).orderBy("doc_id")
+    assert [(row.text, row.n_removed_lines) for row in result.collect()] == [case[1:] for case in cases]
+
+
+@pytest.mark.parametrize("min_lines", [3, 6])
+def test_lines_of_mixed_lengths_equal_remembering_every_run(spark, min_lines):
+    rng = random.Random(min_lines)
+    lines = [prose(rng, count) for count in (1, 5, 12, 24, 25, 26, 49, 50, 120) for _ in range(3)]
+    rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for n in range(300)]
+    result = remove_repeated_lines(documents(spark, rows), min_lines).collect()
+    expected = plain.without_repeated_lines(rows, min_lines)
+    assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == expected
+
+
 def test_white_space_and_odd_rows(spark):
     unchanged = [(1, "a\nb\nc"), (3, "a\nb\nother"), *odd_rows(10)]
     changed = [(2, "\nhead\n  a\r\n\nb\nc\n\ntail"), (None, "a\nb\nc")]

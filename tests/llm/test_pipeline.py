@@ -20,7 +20,9 @@ def write_corpus(folder, size: int | None = None) -> str:
     texts = {n: "\n".join(prose(rng, 30, ["abcdefgh", "rstuvwxy"][n % 2]) for _ in range(4)) for n in GOOD}
     texts |= {n: f"{prose(rng, 1).upper()}!! " * rng.randint(20, 200) for n in JUNK}
     texts |= {LINE_COPY: texts[0], PARTIAL_COPY: f"{texts[2]}\n{prose(rng, 30)}"}
-    texts |= {NEAR_COPY: texts[4].replace("\n", " ab\n", 2), LEAK: f"{prose(rng, 50)} {item}\n{prose(rng, 50)}"}
+    # Every other line is changed, so that no run of whole lines is long enough to be deleted as a repeat.
+    near_copy = "{} ab\n{}\n{} ab\n{}".format(*texts[4].split("\n"))
+    texts |= {NEAR_COPY: near_copy, LEAK: f"{prose(rng, 50)} {item}\n{prose(rng, 50)}"}
     ids, contents = zip(*texts.items(), *odd_rows(1000))
     tables = {
         "documents": {
@@ -59,6 +61,16 @@ def test_each_stage_acts_on_its_own_case_only(spark, tmp_path):
     assert languages["en"] / languages["de"] == pytest.approx(2, rel=0.25)
 
 
+def test_two_repeated_paragraphs_are_deleted(spark, tmp_path):
+    rng = random.Random(5)
+    first = "\n".join(prose(rng, 30) for _ in range(4))
+    later = first.replace("\n", " ab\n", 2)
+    rest = later.rsplit("\n", 2)[0]
+    docs = spark.createDataFrame([(1, first, len(first)), (2, later, len(later))], ["doc_id", "text", "n_chars"])
+    edited = corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(edited.collect()) == [(1, first, len(first)), (2, rest, len(rest))]
+
+
 def test_lines_are_deleted_by_one_python_worker_per_task(spark, tmp_path):
     folder = write_corpus(tmp_path)
     edited = corpus_pipeline.delete_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
