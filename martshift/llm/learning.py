@@ -1,21 +1,24 @@
 """What the text classifiers share: sparse features, a bounded training sample and a gradient method."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martshift.llm.texts import Ragged
-from martshift.operators.joins import lookup
+from martshift.operators.joins import lookup, stack
 from martshift.sources.workspace import Workspace
 
 _BATCH_ROWS = 128
 _MIN_EPOCHS = 4
 _MIN_STEPS = 200
 _LEARNING_RATE = 0.1
+_LEAST_OF_EVEN_SHARE = 0.25
 
 
 class SampleBound(NamedTuple):
@@ -60,22 +63,77 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
 
     Rows without an id or label are no examples, and repeated ones count once.
     """
+    picked = _usable(docs, labels).orderBy(F.xxhash64("doc_id"), "label").limit(bound.rows)
+    with Workspace(docs.sparkSession) as workspace:
+        examples = workspace.keep(_ranked(docs, picked), "sample")
+        return _fetch(examples, _fitting(_sizes(examples, bound.rows), bound.text_bytes))
+
+
+def stratified_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
+    """Like ``labelled_sample``, but with every label that a document has, however rare, and ``text`` as bytes.
+
+    Labels share the bound by their frequency, so that a model learns how likely each is, and each is spread over the
+    whole sample. A rare one gets a minimum share and repeats its examples to fill it. One whose picked texts all exceed
+    its share of the bytes is represented by the beginning of the first.
+    """
+    with Workspace(docs.sparkSession) as workspace:
+        labels = workspace.keep(_usable(docs, labels), "labels")
+        shares = _shares(dict(labels.groupBy("label").count().collect()), bound)
+        strata = [(F.col("label") == name, *share) for name, share in shares.items()]
+        picked = [labels.where(own).orderBy(F.xxhash64("doc_id")).limit(rows) for own, rows, _ in strata]
+        examples = workspace.keep(_ranked(docs, stack(labels.limit(0), *picked)), "sample")
+        places, length = [], F.col("size")
+        for own, rows, room in strata:
+            sizes = _sizes(examples.where(own), rows)
+            ranks = _fitting(islice(cycle(sizes), rows), room)
+            if not ranks:
+                ranks, length = [sizes[0][0]], F.when(own, room).otherwise(length)
+            places += [((number + 0.5) / len(ranks), rank) for number, rank in enumerate(ranks)]
+        order = [rank for _, rank in sorted(places)]
+        sample = _fetch(examples.withColumn("text", F.substring(F.col("text").cast("binary"), 1, length)), set(order))
+    return sample.take(pc.index_in(pa.array(order, pa.int64()), sample["rank"]))
+
+
+def _shares(counts: dict[str, int], bound: SampleBound) -> dict[str, SampleBound]:
+    if bound.rows < len(counts):
+        raise ValueError("bound must allow a row for every label")
+    least = int(_LEAST_OF_EVEN_SHARE * sum(counts.values()) / max(len(counts), 1))
+    claims = {name: max(count, least) for name, count in counts.items()}
+    total, spare = sum(claims.values()), bound.rows - len(counts)
+    return {
+        name: SampleBound(min(claim, 1 + spare * claim // total), bound.text_bytes * claim // total)
+        for name, claim in claims.items()
+    }
+
+
+def _usable(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = labels.select("doc_id", "label").dropna()
-    labels = lookup(labels, docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    picked = labels.orderBy(F.xxhash64("doc_id"), "label").limit(bound.rows)
+    return lookup(labels, docs.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+
+
+def _ranked(docs: DataFrame, picked: DataFrame) -> DataFrame:
     examples = docs.join(F.broadcast(picked), "doc_id")
-    examples = examples.withColumns(
+    return examples.withColumns(
         {"rank": F.xxhash64(*examples.columns), "size": F.coalesce(F.octet_length("text"), F.lit(0))}
     )
-    with Workspace(docs.sparkSession) as workspace:
-        examples = workspace.keep(examples, "sample")
-        chosen, room = [], bound.text_bytes
-        for rank, size in examples.select("rank", "size").distinct().orderBy("rank").take(bound.rows):
-            if size <= room:
-                chosen.append(rank)
-                room -= size
-        ranks = docs.sparkSession.createDataFrame(pa.table({"rank": pa.array(chosen, pa.int64())}))
-        return examples.join(F.broadcast(ranks), "rank").dropDuplicates(["rank"]).orderBy("rank").toArrow()
+
+
+def _sizes(examples: DataFrame, count: int) -> list[tuple[int, int]]:
+    return examples.select("rank", "size").distinct().orderBy("rank").take(count)
+
+
+def _fitting(sizes: Iterable[tuple[int, int]], room: int) -> list[int]:
+    chosen = []
+    for rank, size in sizes:
+        if size <= room:
+            chosen.append(rank)
+            room -= size
+    return chosen
+
+
+def _fetch(examples: DataFrame, chosen: Iterable[int]) -> pa.Table:
+    ranks = examples.sparkSession.createDataFrame(pa.table({"rank": pa.array(chosen, pa.int64())}))
+    return examples.join(F.broadcast(ranks), "rank").dropDuplicates(["rank"]).orderBy("rank").toArrow()
 
 
 def descend(

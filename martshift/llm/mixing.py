@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martshift.llm.frames import ROW_KEY, row_key, stored, text_function, unwrap
-from martshift.llm.learning import Features, SampleBound, descend, labelled_sample, softmax, word_features
+from martshift.llm.learning import Features, SampleBound, descend, softmax, stratified_sample, word_features
 from martshift.llm.texts import Ragged, word_hashes
 from martshift.sources.workspace import Workspace
 
@@ -41,9 +41,10 @@ class DomainClassifier:
     ) -> "DomainClassifier":
         """Learn from the documents whose ``label`` in ``labels`` is one of ``domains``, as many as ``bound`` allows.
 
-        A domain without examples is left out. If all are without, every document belongs to all of them evenly.
+        The sample is drawn per domain, so one labelled document is enough for a domain to take part. A domain without
+        any is left out. If all are without, every document belongs to all of them evenly.
         """
-        sample = labelled_sample(docs.select("doc_id", "text"), labels.where(F.col("label").isin(*domains)), bound)
+        sample = stratified_sample(docs.select("doc_id", "text"), labels.where(F.col("label").isin(*domains)), bound)
         present = set(sample["label"].to_pylist())
         domains = tuple(domain for domain in domains if domain in present or not present)
 

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from martshift.llm.learning import SampleBound, stratified_sample
 from martshift.llm.mixing import DomainClassifier, fit_mixture
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 from tests.support.results import executed_plan
@@ -45,6 +46,28 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert [drawn[0][name] for name in CLASHING] == CLASHING
 
 
+@pytest.mark.parametrize("bound", [SampleBound(rows=150), SampleBound(text_bytes=15_000)])
+def test_a_domain_with_one_example_keeps_its_weight(spark, docs, bound):
+    known = [(n, DOMAIN_OF[n % 10]) for n in range(1500) if DOMAIN_OF[n % 10] != "code" or n == 19]
+    labels = spark.createDataFrame([*known, (9999, "absent")], "doc_id long, label string")
+    classifier = DomainClassifier.fit(docs, labels, [*LETTERS, "absent"], bound=bound)
+    mixture = fit_mixture(docs, classifier, {"web": 2, "books": 1, "code": 1}, total_tokens=40_000)
+    assert mixture.wanted == {"web": 20_000, "books": 10_000, "code": 10_000}
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=1e-3)
+    code = [row for row in mixture.rates.collect() if row.doc_id in range(9, 1500, 10)]
+    assert np.mean([classifier.domains[np.argmax(row.posteriors)] == "code" for row in code]) > 0.95
+
+
+def test_the_sample_has_every_label_within_its_bound(spark):
+    rows = [*((n, f"common {n}") for n in range(200)), (200, "rare"), (201, "long " * 1000)]
+    names = {200: "rare", 201: "long"}
+    labels = spark.createDataFrame([(n, names.get(n, "common")) for n, _ in rows], "doc_id long, label string")
+    layouts = (documents(spark, rows, partitions).select("doc_id", "text") for partitions in (1, 5))
+    first, second = (stratified_sample(docs, labels, SampleBound(30, 600)).to_pylist() for docs in layouts)
+    assert first == second and sum(len(row["text"]) for row in first) <= 600
+    assert Counter(row["label"] for row in first) == {"common": 24, "rare": 2, "long": 1}
+
+
 def test_sampling_is_one_pass_without_a_join(docs, classifier):
     plan = executed_plan(fit_mixture(docs, classifier, {"web": 1, "code": 1}, max_steps=1).sample(docs))
     assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "hashpartitioning" not in plan
