@@ -6,7 +6,9 @@ from martshift.operators import partitioning
 from martshift.operators.joins import join_within
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
-from martshift.proof import parity
+from martshift.plans.rules import Rules
+from martshift.proof import parity, variants
+from martshift.proof.what_if import VariantFacts, VariantWarehouse
 from martshift.sources.workspace import Workspace
 from tests.support.results import bag, executed_plan
 
@@ -32,3 +34,14 @@ def test_order_events_are_shuffled_once_for_all_cutoffs(spark, awkward_tables):
         orders = FeedWarehouse(events, stored=()).orders(*columns)
         assert not re.search(r"hashpartitioning\(order_id[^)]*cutoff", executed_plan(orders))
         assert bag(orders) == bag(FeedWarehouse(FeedEvents(spark, awkward_tables, events.cutoff)).orders(*columns))
+
+
+def test_a_customer_is_stored_once_for_all_rule_sets(spark, awkward_tables):
+    rule_sets = [Rules(), variants.ALL["null_guest"], variants.ALL["no_order_cutoff"], variants.NAIVE_REBUILD]
+    with Workspace(spark) as workspace:
+        events = FeedEvents(spark, awkward_tables, workspace=workspace)
+        facts = VariantFacts(events, rule_sets, {"lines", "attribution", "directory", "shipment_cancellation"})
+        activity = VariantWarehouse(facts, range(len(rule_sets))).whole_activity
+        assert set(bag(spark.read.parquet(*activity.inputFiles()).select("customer_id")).values()) == {1}
+        alone = FeedWarehouse(events, variants.NAIVE_REBUILD).whole_activity
+        assert set(activity.where("variant = 3").select(alone.columns).collect()) == set(alone.collect())
