@@ -1,6 +1,8 @@
 """What is shuffled and stored stays small, however many views there are and however large a table grows."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 from martshift.operators import partitioning
 from martshift.operators.joins import join_within
@@ -45,3 +47,16 @@ def test_a_customer_is_stored_once_for_all_rule_sets(spark, awkward_tables):
         assert set(bag(spark.read.parquet(*activity.inputFiles()).select("customer_id")).values()) == {1}
         alone = FeedWarehouse(events, variants.NAIVE_REBUILD).whole_activity
         assert set(activity.where("variant = 3").select(alone.columns).collect()) == set(alone.collect())
+
+
+def stored_bytes(table):
+    return sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles())
+
+
+def test_rows_repeated_per_cutoff_are_stored_compactly(spark, awkward_tables):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "timestamp_seconds(id) AS committed_at")
+    with Workspace(spark) as workspace:
+        events = FeedEvents(spark, awkward_tables, parity.midnights(), workspace)
+        compact, plain = (store.keep(events.cutoff.visible(rows), "rows") for store in (events, workspace))
+        assert bag(compact) == bag(plain)
+        assert 2 * stored_bytes(compact) < stored_bytes(plain)
