@@ -60,3 +60,12 @@ def test_rows_repeated_per_cutoff_are_stored_compactly(spark, awkward_tables):
         compact, plain = (store.keep(events.cutoff.visible(rows), "rows") for store in (events, workspace))
         assert bag(compact) == bag(plain)
         assert 2 * stored_bytes(compact) < stored_bytes(plain)
+
+
+def test_accounts_and_payment_days_are_not_shuffled_per_cutoff(spark, awkward_tables, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(FeedEvents, "keep", lambda _events, table, _label: table)
+    with Workspace(spark) as workspace:
+        warehouse = FeedWarehouse(FeedEvents(spark, awkward_tables, parity.midnights(), workspace))
+        for table in (warehouse.accounts, warehouse.dated_payments):
+            assert not re.search(r"hashpartitioning\([^)]*cutoff", executed_plan(table))
