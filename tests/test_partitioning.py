@@ -9,7 +9,7 @@ from martshift.operators.joins import join_within
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.rules import Rules
-from martshift.proof import parity, variants
+from martshift.proof import audits, parity, variants
 from martshift.proof.what_if import VariantFacts, VariantWarehouse
 from martshift.sources.workspace import Workspace
 from tests.support.results import bag, executed_plan
@@ -69,3 +69,11 @@ def test_accounts_and_payment_days_are_not_shuffled_per_cutoff(spark, awkward_ta
         warehouse = FeedWarehouse(FeedEvents(spark, awkward_tables, parity.midnights(), workspace))
         for table in (warehouse.accounts, warehouse.dated_payments):
             assert not re.search(r"hashpartitioning\([^)]*cutoff", executed_plan(table))
+
+
+def test_audits_of_several_cutoffs_share_the_uncut_feed(spark, awkward_tables):
+    with Workspace(spark) as workspace:
+        stored, lazy = audits.WholeFeed(awkward_tables, workspace), audits.WholeFeed(awkward_tables)
+        for name in ("multi_refunds", "recased_guests", "fulfilments", "applications"):
+            assert "Exchange" not in executed_plan(getattr(stored, name))
+            assert bag(getattr(stored, name)) == bag(getattr(lazy, name))
