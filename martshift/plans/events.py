@@ -125,9 +125,11 @@ class FeedEvents:
 
         Repeats are dropped after the join and on a key that starts with the order. The largest table of the feed is
         thereby shuffled once for the join, the repeats and any sum per order together. Text columns are part of that
-        key, because Spark would sort rather than hash to carry them along.
+        key, because Spark would sort rather than hash to carry them along. A task holds its lines in a sort and two
+        hash tables, so the number of tasks follows the number of lines.
         """
-        distinct = self._valued_lines(valuations).dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
+        valued = self._valued_lines(valuations, self._line_partitioning)
+        distinct = valued.dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
         return self._kept_once(distinct, "lines", valuations, by_order)
 
     def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
@@ -156,9 +158,17 @@ class FeedEvents:
     def _order_partitioning(self) -> Partitioning:
         return Partitioning.measured("order_id", *[self.feed[table] for table in _ORDER_TABLES])
 
-    def _valued_lines(self, valuations: Mapping[str, Valuation]) -> DataFrame:
+    @shared
+    def _line_partitioning(self) -> Partitioning:
+        return Partitioning.measured("order_id", self.feed["order_lines"], self._placements)
+
+    def _valued_lines(self, valuations: Mapping[str, Valuation], partitioning: Partitioning | None = None) -> DataFrame:
         early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
-        placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
+        if partitioning and partitioning.tasks:
+            orders = partitioning.deal(self._placements.select("order_id", "placed_at_utc"))
+            placed = partitioning.deal(early).join(orders.dropDuplicates(["order_id"]), "order_id")
+        else:
+            placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
         return self.rates.convert(placed, net_minor(), valuations).drop("exponent")
 
     @shared

@@ -11,6 +11,7 @@ from martshift.plans.feed import FeedWarehouse
 from martshift.plans.rules import Rules
 from martshift.proof import audits, parity, variants
 from martshift.proof.what_if import VariantFacts, VariantWarehouse
+from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
 from tests.support.results import bag, executed_plan
 
@@ -77,3 +78,22 @@ def test_audits_of_several_cutoffs_share_the_uncut_feed(spark, awkward_tables):
         for name in ("multi_refunds", "recased_guests", "fulfilments", "applications"):
             assert "Exchange" not in executed_plan(getattr(stored, name))
             assert bag(getattr(stored, name)) == bag(getattr(lazy, name))
+
+
+def test_a_task_values_a_bounded_number_of_lines(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    time = "TIMESTAMP '2025-06-01 00:00:00Z' AS committed_at"
+    orders = spark.range(1000).selectExpr("id AS order_id", "id AS customer_id", "string(NULL) AS guest_email", time)
+
+    def valued(order_id):
+        lines = spark.range(3000).selectExpr(
+            *("id AS order_line_id", f"{order_id} AS order_id", "'A' AS sku", "1 AS quantity"),
+            *("100L AS unit_price_minor", "0L AS discount_minor", "'EUR' AS currency", time),
+        )
+        feed = replacing(awkward_tables, {"platform_orders": orders, "order_lines": lines.union(lines.limit(50))})
+        return FeedWarehouse(FeedEvents(spark, feed)).order_lines
+
+    per_task = bag(valued("id div 3").selectExpr("spark_partition_id()", "net_eur"))
+    assert per_task.total() == 3000
+    assert max(per_task.values()) <= 200
+    assert bag(valued("0L").select("net_eur")) == {(1,): 3000}
