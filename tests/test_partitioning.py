@@ -5,12 +5,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from martshift.operators import partitioning
+from martshift.operators.cutoff import single_view
 from martshift.operators.joins import join_within
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
+from martshift.plans.legacy import LegacyWarehouse
 from martshift.plans.rules import Rules
 from martshift.proof import audits, parity, variants
-from martshift.proof.what_if import VariantFacts, VariantWarehouse
+from martshift.proof.what_if import VariantFacts, VariantWarehouse, per_variant
 from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
 from tests.support.results import bag, executed_plan
@@ -97,3 +99,13 @@ def test_a_task_values_a_bounded_number_of_lines(spark, awkward_tables, monkeypa
     assert per_task.total() == 3000
     assert max(per_task.values()) <= 200
     assert bag(valued("0L").select("net_eur")) == {(1,): 3000}
+
+
+def test_lines_that_all_views_share_are_summed_once(spark):
+    lines = spark.range(9).selectExpr("id", "id div 3 AS order_id", "id AS net_eur")
+    tables = {"orders": spark.range(4).selectExpr("id", "id AS placed_at"), "order_lines": lines}
+    extract = {name: per_variant(table, [0, 1]) for name, table in tables.items()}
+    views = per_variant(single_view(spark), [0, 1])
+    orders = LegacyWarehouse(extract, views, common={"order_lines": lines}).orders("net_eur")
+    assert not re.search(r"hashpartitioning\([^)]*variant", executed_plan(orders))
+    assert bag(orders) == bag(LegacyWarehouse(extract, views).orders("net_eur"))
