@@ -130,7 +130,7 @@ class FeedEvents:
         """
         valued = self._valued_lines(valuations, self._line_partitioning)
         distinct = valued.dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
-        return self._kept_once(distinct, "lines", valuations, by_order)
+        return self._kept_once(distinct if self.scope else distinct.drop("committed_at"), "lines", valuations, by_order)
 
     def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """``lines`` without text and never stored, for when they are only summed per order."""

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from martshift.errors import SourceError
 from martshift.functions.money import MONEY, or_zero
 from martshift.operators.cutoff import Cutoff
+from martshift.operators.joins import summarise
+from martshift.operators.partitioning import Partitioning
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.legacy import operational_snapshot
 from martshift.proof.parity import ONE_SIDED_COLUMNS
-from martshift.sources.folders import Tables
+from martshift.sources.folders import Tables, replacing
 from martshift.sources.workspace import Workspace, gather
 
 # The tables whose rows have an id, each with its EUR column.
@@ -23,6 +25,9 @@ _TABLES = {
     "shipments": None,
 }
 
+# The tables that are one of the feed's logs without its repeats. One shuffle by id drops these and pairs the rows.
+_LOGS = {"order_lifecycle": ("order_lifecycle_events", "event_id"), "shipments": ("shipments", "shipment_id")}
+
 
 def reconcile_snapshot(spark: SparkSession, feed: Tables, snapshot: Tables, cutoff: Cutoff | None = None) -> DataFrame:
     """One row per ``table_name`` and ``id`` on which the two disagree.
@@ -31,23 +36,37 @@ def reconcile_snapshot(spark: SparkSession, feed: Tables, snapshot: Tables, cuto
     is the snapshot's amount less the feed's, where a missing one is 0. An id that the snapshot repeats is an error.
     """
     with Workspace(spark) as workspace:
-        rebuilt = operational_snapshot(FeedWarehouse(FeedEvents(spark, feed, cutoff, workspace), stored=()))
-        return gather(spark, _TABLES, lambda name: _differences(name, rebuilt[name], snapshot[name]))
+        events = FeedEvents(spark, feed, cutoff, workspace)
+        found = gather(spark, _TABLES, lambda name: _differences(name, *_sides(name, events, snapshot[name])))
+    if repeated := found.where("copies > 1").first():
+        raise SourceError(f"snapshot table {repeated.table_name} repeats the id {repeated.id}")
+    return found.drop("copies")
+
+
+def _sides(table: str, events: FeedEvents, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A table as it is rebuilt and as it is stored."""
+    if table in _LOGS:
+        log, key = _LOGS[table]
+        rows = events.feed[log].withColumnRenamed(key, "id")
+        by_id = Partitioning.measured("id", rows, stored)
+        feed = replacing(events.feed, {log: by_id.deal(rows).withColumnRenamed("id", key)})
+        events, stored = FeedEvents(events.spark, feed, events.cutoff), by_id.deal(stored)
+    return operational_snapshot(FeedWarehouse(events, stored=()))[table], stored
 
 
 def _differences(table: str, rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    if repeated := stored.groupBy("id").count().where("count > 1").first():
-        raise SourceError(f"snapshot table {table} repeats the id {repeated.id}")
+    """The ids that differ or have several stored ``copies``. One shuffle serves the count and the join."""
     columns = sorted(set(rebuilt.columns) - {"id", *ONE_SIDED_COLUMNS})
     values = F.struct(*columns)
-    ours, theirs = rebuilt.select("id", values.alias("feed")), stored.select("id", values.alias("snapshot"))
-    paired = ours.join(theirs, "id", "full")
+    theirs = summarise(stored, ["id"], {"snapshot": F.first(values), "copies": F.count("*")})
+    paired = rebuilt.select("id", values.alias("feed")).join(theirs, "id", "full")
     verdict = F.when(F.isnull("snapshot"), "only_feed").when(F.isnull("feed"), "only_snapshot").otherwise("different")
     changed = [F.expr(f"IF(feed.{name} <=> snapshot.{name}, NULL, '{name}')") for name in columns]
     eur = _TABLES[table]
-    return paired.where("NOT (feed <=> snapshot)").select(
+    return paired.where("NOT (feed <=> snapshot) OR copies > 1").select(
         F.lit(table).alias("table_name"),
         "id",
+        "copies",
         verdict.alias("verdict"),
         F.when(verdict == "different", F.concat_ws(",", *changed)).alias("changed_columns"),
         (or_zero(f"snapshot.{eur}") - or_zero(f"feed.{eur}") if eur else F.lit(0)).cast(MONEY).alias("eur_difference"),

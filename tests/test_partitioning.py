@@ -109,3 +109,9 @@ def test_lines_that_all_views_share_are_summed_once(spark):
     orders = LegacyWarehouse(extract, views, common={"order_lines": lines}).orders("net_eur")
     assert not re.search(r"hashpartitioning\([^)]*variant", executed_plan(orders))
     assert bag(orders) == bag(LegacyWarehouse(extract, views).orders("net_eur"))
+
+
+def test_lines_of_a_single_cutoff_are_stored_without_their_commit_time(spark, awkward_tables):
+    with Workspace(spark) as workspace:
+        lines = FeedWarehouse(FeedEvents(spark, awkward_tables, workspace=workspace)).order_lines
+        assert "committed_at" not in spark.read.parquet(*lines.inputFiles()).columns
