@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martshift.functions.clock import local_midnight
@@ -13,7 +13,7 @@ from martshift.proof.manifest import hash_files, write_manifest
 from martshift.sources.files import Folder
 from martshift.sources.folders import DerivedTables, SourceFolder, Tables, publish
 from martshift.sources.schemas import FEED_EVENT_TIME
-from martshift.sources.workspace import Workspace, gather
+from martshift.sources.workspace import COMPACT, Workspace, gather
 
 MANIFEST_NAME = "manifest.json"
 # How far a delivery runs past its cutoff.
@@ -31,7 +31,7 @@ def export_windows(feed: SourceFolder, days: Iterable[date], out: str, tail: tim
     """
     spark = feed.verified(without=["extract_meta"]).spark
     with Workspace(spark) as workspace:
-        facts = DerivedTables(feed, lambda name: workspace.keep(feed[name].distinct(), name))
+        facts = DerivedTables(feed, lambda name: workspace.keep(_facts(feed[name], name), name, **COMPACT))
 
         def export(day: str) -> DataFrame:
             cutoff, folder = Cutoff(local_midnight(date.fromisoformat(day))), f"{out}/{day}"
@@ -43,6 +43,18 @@ def export_windows(feed: SourceFolder, days: Iterable[date], out: str, tail: tim
         return gather(spark, dict.fromkeys(map(date.isoformat, days)), export)
 
 
+def _facts(table: DataFrame, name: str) -> DataFrame:
+    """Each row once, in time order within its file, where it takes the least room.
+
+    Rows that differ only in when they were closed are equal while open. The one closed last then stands for them all.
+    """
+    rows = table.distinct()
+    if closed_at := _CLOSED_AT.get(name):
+        alike = Window.partitionBy(*table.drop(closed_at).columns).orderBy(F.desc_nulls_first(closed_at))
+        rows = rows.withColumn("_is_last", F.row_number().over(alike) == 1)
+    return rows.sortWithinPartitions(FEED_EVENT_TIME[name]) if name in FEED_EVENT_TIME else rows
+
+
 def _window(facts: Tables, name: str, cutoff: Cutoff, tail: timedelta) -> DataFrame:
     if name == "extract_meta":
         return single_view(facts["currencies"].sparkSession).select(cutoff.literal.alias("as_of_utc"))
@@ -50,7 +62,9 @@ def _window(facts: Tables, name: str, cutoff: Cutoff, tail: timedelta) -> DataFr
     if name in FEED_EVENT_TIME:
         rows = rows.where(F.col(FEED_EVENT_TIME[name]) <= end)
     if closed_at := _CLOSED_AT.get(name):
-        rows = rows.withColumn(closed_at, F.when(F.col(closed_at) <= end, F.col(closed_at))).distinct()
+        is_closed = F.col(closed_at) <= end
+        rows = rows.where(is_closed | F.col("_is_last")).drop("_is_last")
+        rows = rows.withColumn(closed_at, F.when(is_closed, F.col(closed_at)))
     return rows
 
 
