@@ -12,9 +12,10 @@ from martshift.operators.joins import labels, stack
 from martshift.operators.multiset import diff_counts
 from martshift.operators.profile import tallied_checksum
 from martshift.plans.events import FeedEvents
-from martshift.plans.feed import ALL_ORDER_COLUMNS, FeedWarehouse
+from martshift.plans.feed import FeedWarehouse
 from martshift.plans.legacy import operational_orders
 from martshift.plans.marts import MARTS
+from martshift.plans.warehouse import COMMON_ORDER_COLUMNS
 from martshift.sources.files import Folder
 from martshift.sources.folders import DerivedTables, SourceFolder, Tables, open_datasets
 from martshift.sources.keyed_table import KeyedTable
@@ -22,6 +23,7 @@ from martshift.sources.schemas import FEED, FEED_EVENT_TIME
 from martshift.sources.workspace import Workspace, gather
 
 _TABLES = {"operational_orders": operational_orders, **MARTS}
+_ORDER_COLUMNS = (*COMMON_ORDER_COLUMNS, "account_id", "guest_email", "channel", "operational_status")
 _ACCUMULATING = (*FEED_EVENT_TIME, "fx_daily")
 
 
@@ -63,7 +65,7 @@ class MartStore:
         feed = _combined([SourceFolder(self.spark, path) for path in paths])
         edition = f"editions/{len(steps)}.{uuid4().hex}"
         with Workspace(self.spark) as workspace:
-            warehouse = FeedWarehouse(FeedEvents(self.spark, feed, cutoff, workspace), stored=ALL_ORDER_COLUMNS)
+            warehouse = FeedWarehouse(FeedEvents(self.spark, feed, cutoff, workspace), stored=_ORDER_COLUMNS)
             out = self._folder.child(edition)
             for_each(self.spark, _TABLES, lambda name: _TABLES[name](warehouse).write.parquet(f"{out}/{name}"))
         entry = labels(self.spark, ["step", "delivery", "edition"], [(len(steps), delivery, edition)])

@@ -4,10 +4,11 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+from martshift.jobs import deliveries
 from martshift.operators import partitioning
 from martshift.operators.cutoff import single_view
 from martshift.operators.joins import join_within
-from martshift.plans.events import FeedEvents
+from martshift.plans.events import FeedEvents, delivered_cutoff
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.legacy import LegacyWarehouse
 from martshift.plans.rules import Rules
@@ -115,3 +116,14 @@ def test_lines_of_a_single_cutoff_are_stored_without_their_commit_time(spark, aw
     with Workspace(spark) as workspace:
         lines = FeedWarehouse(FeedEvents(spark, awkward_tables, workspace=workspace)).order_lines
         assert "committed_at" not in spark.read.parquet(*lines.inputFiles()).columns
+
+
+def test_an_edition_stores_only_the_order_columns_that_it_reads(spark, awkward_tables, monkeypatch, tmp_path):
+    def stored_orders(warehouse):
+        return spark.read.parquet(*deliveries.operational_orders(warehouse).inputFiles())
+
+    monkeypatch.setattr(deliveries, "_TABLES", {"orders": stored_orders})
+    store = deliveries.MartStore(spark, str(tmp_path))
+    store.take_in(awkward_tables.path, delivered_cutoff(awkward_tables))
+    columns = set(store.tables()["orders"].columns)
+    assert columns & {"operational_status", "captured_eur", "refunded_eur", "placed_at_utc"} == {"operational_status"}
