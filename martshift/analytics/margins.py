@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martshift.functions.labels import is_refund
 from martshift.functions.money import MONEY, gross_minor, money_sum, or_zero
 from martshift.operators.joins import lookup, stack, summarise
+from martshift.operators.partitioning import Partitioning
 from martshift.operators.slices import with_rank
 from martshift.plans.feed import FeedWarehouse
 from martshift.sources.workspace import Workspace, fresh_path, write_through
@@ -33,7 +34,8 @@ def gross_to_net(warehouse: FeedWarehouse) -> DataFrame:
 
 def _refund_shares(lines: DataFrame, refunds: DataFrame, workspace: Workspace) -> DataFrame:
     """Split each refund over its order's positive lines by largest remainder, so that the cents add up."""
-    refunded = lookup(lines.where("net_eur > 0"), refunds.where("refund_eur > 0"), "order_id", "inner")
+    positive, refunds = lines.where("net_eur > 0"), refunds.where("refund_eur > 0")
+    refunded = Partitioning.measured("order_id", lines).lookup(positive, refunds, "order_line_id", how="inner")
     in_cents = [f"CAST({name}_eur * 100 AS DECIMAL(18,0)) AS {name}" for name in ("net", "refund")]
     refunded = workspace.keep(refunded.selectExpr("order_id", "order_line_id", "sku", *in_cents), "refunded")
     wholes = summarise(refunded, ["order_id"], {"whole": F.sum("net")})

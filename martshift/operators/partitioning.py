@@ -1,12 +1,13 @@
 """Dealing rows to tasks by key, so that a task's share stays the same however large the table grows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martshift.operators.joins import stack
+from martshift.operators.joins import join_within, stack
 
 ROWS_PER_TASK = 250_000
 
@@ -15,17 +16,20 @@ _SAMPLES_PER_TASK = 100
 # A table of a few tasks' rows is still shared by all cores, down to this many sampled rows for each.
 _SAMPLES_PER_CORE = 4
 
+_PART = "_part"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A key with the number of ``tasks`` that its rows need; ``None`` if one value alone would overfill a task.
+    """A key with the number of ``tasks`` that its rows need, and hashes of the ``hot`` values, which overfill one.
 
     Spark sizes tasks by compressed bytes and never exceeds the session's shuffle partitions. That is too coarse for
     rows that are repeated after the shuffle, or held by several sorts and hash tables at once.
     """
 
     key: str
-    tasks: int | None
+    tasks: int
+    hot: tuple[int, ...]
 
     @staticmethod
     def measured(key: str, *tables: DataFrame) -> "Partitioning":
@@ -33,10 +37,37 @@ class Partitioning:
         step = min(_SAMPLES_PER_TASK, ROWS_PER_TASK)
         sample = stack(*[table.select(key) for table in tables]).sample(fraction=step / ROWS_PER_TASK, seed=0)
         sizes = sample.groupBy(key).count()
-        total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        # There are fewer hot values than tasks.
+        overfull = F.collect_list(F.when(F.col("count") > step, _fingerprint(key)))
+        total, hot = sizes.select(F.expr("coalesce(sum(count), 0)"), overfull).first()
         cores = min(sample.sparkSession.sparkContext.defaultParallelism, total // _SAMPLES_PER_CORE)
-        return Partitioning(key, None if largest > step else max(ceil(total / step), cores, 2))
+        return Partitioning(key, max(ceil(total / step), cores, 2), tuple(sorted(hot)))
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key; never null."""
+        return _fingerprint(self.key).isin(*self.hot) if self.hot else F.lit(False)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together. With a hot key they stay, for Spark to combine or split them first."""
-        return rows.repartition(self.tasks, self.key) if self.tasks else rows
+        return rows if self.hot else rows.repartition(self.tasks, self.key)
+
+    def lookup(
+        self, facts: DataFrame, dimension: DataFrame, fact_id: str, scope: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """A left or inner join to a dimension with one row per key and ``scope``, in tasks of bounded size.
+
+        The facts of a hot key are spread over the tasks by ``fact_id``, and its dimension row is repeated for them.
+        """
+        if not self.hot:
+            return join_within(self.deal(facts), self.deal(dimension), self.key, scope, how)
+        keys, parts = [self.key, _PART], F.when(self.is_hot, self.tasks).otherwise(1).cast("long")
+        facts = facts.withColumn(_PART, F.pmod(F.xxhash64(fact_id), parts))
+        dimension = dimension.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1)))
+        sides = [side.repartition(self.tasks, *keys) for side in (facts, dimension)]
+        return join_within(*sides, keys, scope, how).drop(_PART)
+
+
+def _fingerprint(key: str) -> Column:
+    """Hashed as text, so that tables which hold the key in integers of different widths agree on it."""
+    return F.xxhash64(F.col(key).cast("string"))

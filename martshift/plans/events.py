@@ -164,7 +164,7 @@ class FeedEvents:
 
     def _valued_lines(self, valuations: Mapping[str, Valuation], partitioning: Partitioning | None = None) -> DataFrame:
         early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
-        if partitioning and partitioning.tasks:
+        if partitioning and not partitioning.hot:
             orders = partitioning.deal(self._placements.select("order_id", "placed_at_utc"))
             placed = partitioning.deal(early).join(orders.dropDuplicates(["order_id"]), "order_id")
         else:
