@@ -52,6 +52,10 @@ class Partitioning:
         """Bring each key's rows together. With a hot key they stay, for Spark to combine or split them first."""
         return rows if self.hot else rows.repartition(self.tasks, self.key)
 
+    def deal_ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not hot, each key's together."""
+        return rows.where(~self.is_hot).repartition(self.tasks, self.key)
+
     def lookup(
         self, facts: DataFrame, dimension: DataFrame, fact_id: str, scope: Sequence[str] = (), how: str = "left"
     ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martshift.concurrency import once, shared
 from martshift.errors import SourceError
 from martshift.operators.cutoff import Cutoff, Visibility
-from martshift.operators.joins import lookup, thin_repeats
+from martshift.operators.joins import lookup, stack, thin_repeats
 from martshift.operators.partitioning import Partitioning
 from martshift.plans.currency import ExchangeRates, Valuation
 from martshift.plans.identity import account_events, account_state
@@ -126,15 +126,24 @@ class FeedEvents:
         Repeats are dropped after the join and on a key that starts with the order. The largest table of the feed is
         thereby shuffled once for the join, the repeats and any sum per order together. Text columns are part of that
         key, because Spark would sort rather than hash to carry them along. A task holds its lines in a sort and two
-        hash tables, so the number of tasks follows the number of lines.
+        hash tables, so the number of tasks follows the number of lines. The few orders that would overfill a task are
+        broadcast to their lines instead.
         """
-        valued = self._valued_lines(valuations, self._line_partitioning)
-        distinct = valued.dropDuplicates(["order_id", "order_line_id", "sku", "currency"])
+        dealing, early = self._line_partitioning, self._early_lines
+        orders = self._placements.select("order_id", "placed_at_utc")
+        ordinary_orders = dealing.deal_ordinary(orders).dropDuplicates(["order_id"])
+        placed = [dealing.deal_ordinary(early).join(ordinary_orders, "order_id")]
+        if dealing.hot:
+            hot_orders = orders.where(dealing.is_hot).dropDuplicates(["order_id"])
+            placed.append(early.join(F.broadcast(hot_orders), "order_id"))
+        key = ["order_id", "order_line_id", "sku", "currency"]
+        distinct = stack(*[self._valued_lines(part, valuations).dropDuplicates(key) for part in placed])
         return self._kept_once(distinct if self.scope else distinct.drop("committed_at"), "lines", valuations, by_order)
 
     def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """``lines`` without text and never stored, for when they are only summed per order."""
-        values = self._valued_lines(valuations).drop("sku", "currency")
+        placed = lookup(self._early_lines, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
+        values = self._valued_lines(placed, valuations).drop("sku", "currency")
         return self.cutoff.spread(values.dropDuplicates(["order_id", "order_line_id"]))
 
     def payments(self, valuations: Mapping[str, Valuation], by_order: bool = False) -> DataFrame:
@@ -162,13 +171,11 @@ class FeedEvents:
     def _line_partitioning(self) -> Partitioning:
         return Partitioning.measured("order_id", self.feed["order_lines"], self._placements)
 
-    def _valued_lines(self, valuations: Mapping[str, Valuation], partitioning: Partitioning | None = None) -> DataFrame:
-        early = self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
-        if partitioning and not partitioning.hot:
-            orders = partitioning.deal(self._placements.select("order_id", "placed_at_utc"))
-            placed = partitioning.deal(early).join(orders.dropDuplicates(["order_id"]), "order_id")
-        else:
-            placed = lookup(early, self.all_orders.select("order_id", "placed_at_utc"), "order_id", "inner")
+    @property
+    def _early_lines(self) -> DataFrame:
+        return self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
+
+    def _valued_lines(self, placed: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
         return self.rates.convert(placed, net_minor(), valuations).drop("exponent")
 
     @shared

@@ -1,14 +1,17 @@
 """A task's share of the lines and orders does not follow the size of the feed or of its largest key."""
 
+import re
+
 import pytest
 
 from martshift.analytics.margins import gross_to_net
 from martshift.operators import partitioning
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
+from martshift.plans.models import sales
 from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
-from tests.support.results import bag
+from tests.support.results import bag, executed_plan
 
 TASK_ROWS = 200
 
@@ -73,3 +76,18 @@ def test_lines_meet_their_refunds_in_small_tasks(shop, monkeypatch):
     report = gross_to_net(FeedWarehouse(shop()))
     assert bag(report.selectExpr("sum(gross_eur)", "sum(refunded_eur)", "sum(kept_eur)")) == {(3750, 2000, 1000): 1}
     assert max(stored["refunded"].values()) <= 1.5 * TASK_ROWS
+
+
+LINE_MODELS = {
+    "discount_rates": lambda warehouse: sales.discount_rates(warehouse.order_lines),
+}
+
+
+@pytest.mark.parametrize("name", LINE_MODELS)
+def test_a_huge_order_leaves_the_other_lines_in_small_tasks(shop, monkeypatch, name):
+    dealt = LINE_MODELS[name](FeedWarehouse(shop(extra_lines_of_one_order=600)))
+    tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", executed_plan(dealt))
+    # Once the lines and once their orders.
+    assert sum(int(count) >= 3000 / TASK_ROWS for count in tasks) == 2
+    monkeypatch.undo()
+    assert bag(dealt) == bag(LINE_MODELS[name](FeedWarehouse(shop(extra_lines_of_one_order=600))))
