@@ -92,3 +92,10 @@ def test_a_huge_order_leaves_the_other_lines_in_small_tasks(shop, monkeypatch, n
     assert sum(int(count) >= 3000 / TASK_ROWS for count in tasks) == 2
     monkeypatch.undo()
     assert bag(dealt) == bag(LINE_MODELS[name](FeedWarehouse(shop(extra_lines_of_one_order=600))))
+
+
+def test_each_line_of_a_huge_order_is_valued_once_and_apart_from_the_others(shop):
+    lines = FeedWarehouse(shop(extra_lines_of_one_order=600)).order_lines
+    assert bag(lines.select("order_line_id", "net_eur")) == {(line, 1): 1 for line in range(3600)}
+    per_task = bag(lines.selectExpr("spark_partition_id()", "order_id = 1"))
+    assert max(count for (_, is_huge), count in per_task.items() if not is_huge) <= TASK_ROWS
