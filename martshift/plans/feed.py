@@ -77,6 +77,10 @@ class FeedWarehouse(StagedWarehouse):
         columns = ("order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency")
         return self._lines.select(*self.scope, *columns, "net_eur")
 
+    @property
+    def line_skus(self) -> DataFrame:
+        return self.events.visible("order_lines").select("sku")
+
     @shared
     def dated_lines(self) -> DataFrame:
         return self.rules.placement.dated(self._lines_by_order, self._cutoff)

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martshift.functions.money import discount_ratio, money_sum
-from martshift.operators.joins import lookup
+from martshift.operators.partitioning import Partitioning
 from martshift.plans.warehouse import Warehouse
 
+MAX_BROADCAST_CATALOG_BYTES = 32 << 20
+
+# About what a row takes in a hash table besides its text.
+_ROW_BYTES = 80
+
 
 def line_revenue(warehouse: Warehouse) -> DataFrame:
     """Every line of a visible order, dated by that order."""
@@ -40,9 +45,18 @@ def order_sku_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def product_lines(warehouse: Warehouse) -> DataFrame:
-    """Every line with its product's name and category, null for a SKU that the catalog lacks."""
-    products = warehouse.products.withColumnRenamed("name", "product_name")
-    lines = lookup(warehouse.order_lines, products, warehouse.product_key)
+    """Every line with its product's name and category, null for a SKU that the catalog lacks.
+
+    The catalog is measured now. A small one is broadcast, and a larger one meets the lines in tasks of bounded size.
+    """
+    lines, products = warehouse.order_lines, warehouse.products.withColumnRenamed("name", "product_name")
+    row_bytes = F.octet_length(F.concat_ws("", "sku", "product_name", "category")) + _ROW_BYTES
+    if (products.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_CATALOG_BYTES:
+        lines = lines.join(F.broadcast(products), warehouse.product_key, "left")
+    else:
+        sku, *scope = warehouse.product_key
+        by_sku = Partitioning.measured(sku, warehouse.line_skus, products)
+        lines = by_sku.lookup(lines, products, "order_line_id", scope)
     columns = ("order_id", "sku", "product_name", "category", "quantity", "net_eur")
     return lines.select(*warehouse.keys("order_line_id"), *columns)
 

@@ -109,6 +109,11 @@ class Warehouse(ABC):
     def products(self) -> DataFrame:
         """The catalog."""
 
+    @property
+    def line_skus(self) -> DataFrame:
+        """The ``sku`` of at least all ``order_lines``, from wherever it is cheapest to read, for sizing tasks."""
+        return self.order_lines.select("sku")
+
     @shared
     def dated_lines(self) -> DataFrame:
         """The lines of ``orders``, each with its order's ``day``."""

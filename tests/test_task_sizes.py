@@ -99,3 +99,12 @@ def test_each_line_of_a_huge_order_is_valued_once_and_apart_from_the_others(shop
     assert bag(lines.select("order_line_id", "net_eur")) == {(line, 1): 1 for line in range(3600)}
     per_task = bag(lines.selectExpr("spark_partition_id()", "order_id = 1"))
     assert max(count for (_, is_huge), count in per_task.items() if not is_huge) <= TASK_ROWS
+
+
+def test_lines_meet_a_large_catalog_in_small_tasks(shop, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    expected = bag(sales.product_lines(FeedWarehouse(shop())))
+    monkeypatch.setattr(sales, "MAX_BROADCAST_CATALOG_BYTES", 0, raising=False)
+    lines = sales.product_lines(FeedWarehouse(shop()))
+    assert bag(lines) == expected
+    assert max(bag(lines.selectExpr("spark_partition_id()", "category")).values()) <= 3 * TASK_ROWS
