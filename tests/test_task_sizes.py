@@ -81,6 +81,7 @@ def test_lines_meet_their_refunds_in_small_tasks(shop, monkeypatch):
 LINE_MODELS = {
     "discount_rates": lambda warehouse: sales.discount_rates(warehouse.order_lines),
     "order_sku_summary": sales.order_sku_summary,
+    "line_revenue": sales.line_revenue,
 }
 
 
