@@ -82,6 +82,7 @@ LINE_MODELS = {
     "discount_rates": lambda warehouse: sales.discount_rates(warehouse.order_lines),
     "order_sku_summary": sales.order_sku_summary,
     "line_revenue": sales.line_revenue,
+    "product_performance": lambda warehouse: sales.product_sales(warehouse, warehouse.order_lines),
 }
 
 
