@@ -83,6 +83,7 @@ LINE_MODELS = {
     "order_sku_summary": sales.order_sku_summary,
     "line_revenue": sales.line_revenue,
     "product_performance": lambda warehouse: sales.product_sales(warehouse, warehouse.order_lines),
+    "category_summary": sales.category_summary,
 }
 
 
