@@ -6,6 +6,7 @@ import pytest
 
 from martshift.analytics.margins import gross_to_net
 from martshift.operators import partitioning
+from martshift.plans.currency import Valuation
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.models import sales
@@ -84,6 +85,9 @@ LINE_MODELS = {
     "line_revenue": sales.line_revenue,
     "product_performance": lambda warehouse: sales.product_sales(warehouse, warehouse.order_lines),
     "category_summary": sales.category_summary,
+    "two_valuations": lambda warehouse: warehouse.events.lines(
+        {"at_placement": Valuation("placed_at_utc"), "at_commit": Valuation("committed_at")}
+    ),
 }
 
 
