@@ -10,6 +10,9 @@ from martshift.plans.currency import Valuation
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.models import sales
+from martshift.plans.rules import Rules
+from martshift.proof import variants
+from martshift.proof.what_if import VariantFacts
 from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
 from tests.support.results import bag, executed_plan
@@ -115,3 +118,15 @@ def test_lines_meet_a_large_catalog_in_small_tasks(shop, monkeypatch, configure)
     lines = sales.product_lines(FeedWarehouse(shop()))
     assert bag(lines) == expected
     assert max(bag(lines.selectExpr("spark_partition_id()", "category")).values()) <= 3 * TASK_ROWS
+
+
+def assert_orders_are_assembled_in_small_tasks(spark, shop, rule_sets, needed):
+    with Workspace(spark) as workspace:
+        facts = VariantFacts(shop(workspace=workspace), [Rules(), *rule_sets.values()], needed)
+        per_task = rows_per_file(facts.orders)
+    assert per_task.total() == 1000
+    assert max(per_task.values()) < 500
+
+
+def test_orders_under_several_valuations_are_assembled_in_small_tasks(spark, shop):
+    assert_orders_are_assembled_in_small_tasks(spark, shop, variants.CURRENCY, {"lines", "payments", "lifecycle"})
