@@ -130,3 +130,8 @@ def assert_orders_are_assembled_in_small_tasks(spark, shop, rule_sets, needed):
 
 def test_orders_under_several_valuations_are_assembled_in_small_tasks(spark, shop):
     assert_orders_are_assembled_in_small_tasks(spark, shop, variants.CURRENCY, {"lines", "payments", "lifecycle"})
+
+
+def test_the_orders_of_a_reseller_are_attributed_in_small_tasks(spark, shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    assert_orders_are_assembled_in_small_tasks(spark, shop, variants.IDENTITY, {"attribution"})
