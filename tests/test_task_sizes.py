@@ -135,3 +135,8 @@ def test_orders_under_several_valuations_are_assembled_in_small_tasks(spark, sho
 def test_the_orders_of_a_reseller_are_attributed_in_small_tasks(spark, shop, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     assert_orders_are_assembled_in_small_tasks(spark, shop, variants.IDENTITY, {"attribution"})
+
+
+def test_orders_under_several_promotion_and_shipping_rules_are_assembled_in_small_tasks(spark, shop):
+    needed = {"lines", "promotions", "shipment_cancellation"}
+    assert_orders_are_assembled_in_small_tasks(spark, shop, variants.PROMO_SHIPPING, needed)
