@@ -129,16 +129,14 @@ class FeedEvents:
         hash tables, so the number of tasks follows the number of lines. The few orders that would overfill a task are
         broadcast to their lines instead.
         """
-        dealing, early = self._line_partitioning, self._early_lines
-        orders = self._placements.select("order_id", "placed_at_utc")
-        ordinary_orders = dealing.deal_ordinary(orders).dropDuplicates(["order_id"])
-        placed = [dealing.deal_ordinary(early).join(ordinary_orders, "order_id")]
-        if dealing.hot:
-            hot_orders = orders.where(dealing.is_hot).dropDuplicates(["order_id"])
-            placed.append(early.join(F.broadcast(hot_orders), "order_id"))
-        key = ["order_id", "order_line_id", "sku", "currency"]
-        distinct = stack(*[self._valued_lines(part, valuations).dropDuplicates(key) for part in placed])
-        return self._kept_once(distinct if self.scope else distinct.drop("committed_at"), "lines", valuations, by_order)
+        distinct = stack(*self._distinct_lines(valuations))
+        return self._kept_once(distinct, "lines", valuations, by_order)
+
+    def line_parts(self, valuations: Mapping[str, Valuation], by_order: bool = False) -> list[DataFrame]:
+        """``lines`` as tables that share no order. Stacked, they would be shuffled again for a sum per order."""
+        if self.workspace:
+            return [self.lines(valuations, by_order)]
+        return [self.cutoff.spread(part) for part in self._distinct_lines(valuations)]
 
     def line_values(self, valuations: Mapping[str, Valuation]) -> DataFrame:
         """``lines`` without text and never stored, for when they are only summed per order."""
@@ -175,6 +173,18 @@ class FeedEvents:
     def _early_lines(self) -> DataFrame:
         return self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
 
+    def _distinct_lines(self, valuations: Mapping[str, Valuation]) -> list[DataFrame]:
+        dealing, early = self._line_partitioning, self._early_lines
+        orders = self._placements.select("order_id", "placed_at_utc")
+        ordinary_orders = dealing.deal_ordinary(orders).dropDuplicates(["order_id"])
+        placed = [dealing.deal_ordinary(early).join(ordinary_orders, "order_id")]
+        if dealing.hot:
+            hot_orders = orders.where(dealing.is_hot).dropDuplicates(["order_id"])
+            placed.append(early.join(F.broadcast(hot_orders), "order_id"))
+        key = ["order_id", "order_line_id", "sku", "currency"]
+        parts = [self._valued_lines(part, valuations).dropDuplicates(key) for part in placed]
+        return parts if self.scope else [part.drop("committed_at") for part in parts]
+
     def _valued_lines(self, placed: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
         return self.rates.convert(placed, net_minor(), valuations).drop("exponent")
 

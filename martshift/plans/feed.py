@@ -85,6 +85,11 @@ class FeedWarehouse(StagedWarehouse):
     def dated_lines(self) -> DataFrame:
         return self.rules.placement.dated(self._lines_by_order, self._cutoff)
 
+    @shared
+    def dated_line_parts(self) -> list[DataFrame]:
+        parts = self.events.line_parts({"net_eur": self.rules.lines.valuation}, self._by_order)
+        return [self.rules.placement.dated(part, self._cutoff) for part in parts]
+
     @shared
     def payments(self) -> DataFrame:
         columns = ("payment_id", "order_id", "kind", "amount_minor", "currency", "amount_eur")

@@ -21,7 +21,7 @@ def line_revenue(warehouse: Warehouse) -> DataFrame:
 
 def revenue_and_orders(warehouse: Warehouse, *keys: str) -> DataFrame:
     """``revenue_eur`` and the number of distinct orders of the dated lines, by ``keys``."""
-    per_order = warehouse.rollup(warehouse.dated_lines, "order_id", *keys, net_eur=money_sum("net_eur"))
+    per_order = warehouse.lines_per_order(*keys, net_eur=money_sum("net_eur"))
     return warehouse.rollup(per_order, *keys, revenue_eur=money_sum("net_eur"), order_count=F.count("*"))
 
 
@@ -39,9 +39,7 @@ def discount_rates(lines: DataFrame) -> DataFrame:
 
 def order_sku_summary(warehouse: Warehouse) -> DataFrame:
     """Units and value of each product within each order."""
-    return warehouse.rollup(
-        warehouse.dated_lines, "order_id", "sku", sku_quantity=F.sum("quantity"), sku_net_eur=money_sum("net_eur")
-    )
+    return warehouse.lines_per_order("sku", sku_quantity=F.sum("quantity"), sku_net_eur=money_sum("net_eur"))
 
 
 def product_lines(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from martshift.concurrency import shared
 from martshift.functions.clock import hours_between
 from martshift.functions.labels import GUEST_ID
 from martshift.functions.money import money_sum
-from martshift.operators.joins import lookup_within, summarise
+from martshift.operators.joins import lookup_within, stack, summarise
 from martshift.sources.workspace import COMPACT, Workspace
 
 # The order columns that every warehouse offers. ``ranked_at`` is the time that decides which order is a customer's
@@ -119,6 +119,11 @@ class Warehouse(ABC):
         """The lines of ``orders``, each with its order's ``day``."""
         return self._dated(self.order_lines)
 
+    @property
+    def dated_line_parts(self) -> list[DataFrame]:
+        """``dated_lines`` as tables that share no order."""
+        return [self.dated_lines]
+
     @shared
     def dated_payments(self) -> DataFrame:
         """The payments of ``orders``, each with its order's ``day``."""
@@ -137,6 +142,10 @@ class Warehouse(ABC):
         """Aggregate ``table`` by ``keys`` within each view."""
         return summarise(table, self.keys(*keys), measures)
 
+    def lines_per_order(self, *keys: str, **measures: Column) -> DataFrame:
+        """Aggregate ``dated_lines`` by order and ``keys``, each part in the tasks that already hold it."""
+        return stack(*[self.rollup(part, "order_id", *keys, **measures) for part in self.dated_line_parts])
+
     def customer_activity(self, *measures: str) -> DataFrame:
         """One row per customer who is listed or has ordered: ``order_count``, the given measures and the profile.
 

@@ -1,6 +1,7 @@
 """A task's share of the lines and orders does not follow the size of the feed or of its largest key."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -140,3 +141,11 @@ def test_the_orders_of_a_reseller_are_attributed_in_small_tasks(spark, shop, con
 def test_orders_under_several_promotion_and_shipping_rules_are_assembled_in_small_tasks(spark, shop):
     needed = {"lines", "promotions", "shipment_cancellation"}
     assert_orders_are_assembled_in_small_tasks(spark, shop, variants.PROMO_SHIPPING, needed)
+
+
+def test_a_huge_order_leaves_the_sums_of_other_orders_in_small_tasks(shop):
+    sums = sales.order_sku_summary(FeedWarehouse(shop(extra_lines_of_one_order=600)))
+    lines = Counter((line // 3 if line < 3000 else 1, str(line % 2 * line)) for line in range(3600))
+    assert bag(sums) == {(*key, count, count): 1 for key, count in lines.items()}
+    per_task = bag(sums.selectExpr("spark_partition_id()", "order_id = 1"))
+    assert max(count for (_, is_huge), count in per_task.items() if not is_huge) <= TASK_ROWS
