@@ -56,6 +56,10 @@ class Partitioning:
         """The rows whose key is not hot, each key's together."""
         return rows.where(~self.is_hot).repartition(self.tasks, self.key)
 
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The ordinary rows, dealt, and apart from them any hot ones, which stay for Spark to combine them first."""
+        return [self.deal_ordinary(rows), rows.where(self.is_hot)] if self.hot else [self.deal(rows)]
+
     def lookup(
         self, facts: DataFrame, dimension: DataFrame, fact_id: str, scope: Sequence[str] = (), how: str = "left"
     ) -> DataFrame:

@@ -127,7 +127,7 @@ class FeedEvents:
         thereby shuffled once for the join, the repeats and any sum per order together. Text columns are part of that
         key, because Spark would sort rather than hash to carry them along. A task holds its lines in a sort and two
         hash tables, so the number of tasks follows the number of lines. The few orders that would overfill a task are
-        broadcast to their lines instead.
+        broadcast to their lines instead, and those lines are dealt by their own id.
         """
         distinct = stack(*self._distinct_lines(valuations))
         return self._kept_once(distinct, "lines", valuations, by_order)
@@ -169,6 +169,10 @@ class FeedEvents:
     def _line_partitioning(self) -> Partitioning:
         return Partitioning.measured("order_id", self.feed["order_lines"], self._placements)
 
+    @shared
+    def _hot_line_partitioning(self) -> Partitioning:
+        return Partitioning.measured("order_line_id", self.feed["order_lines"].where(self._line_partitioning.is_hot))
+
     @property
     def _early_lines(self) -> DataFrame:
         return self.rates.with_exponent(self.cutoff.drop_tail(self.feed["order_lines"]))
@@ -180,7 +184,8 @@ class FeedEvents:
         placed = [dealing.deal_ordinary(early).join(ordinary_orders, "order_id")]
         if dealing.hot:
             hot_orders = orders.where(dealing.is_hot).dropDuplicates(["order_id"])
-            placed.append(early.join(F.broadcast(hot_orders), "order_id"))
+            hot_lines = self._hot_line_partitioning.split(early.where(dealing.is_hot))
+            placed += [part.join(F.broadcast(hot_orders), "order_id") for part in hot_lines]
         key = ["order_id", "order_line_id", "sku", "currency"]
         parts = [self._valued_lines(part, valuations).dropDuplicates(key) for part in placed]
         return parts if self.scope else [part.drop("committed_at") for part in parts]

@@ -149,3 +149,22 @@ def test_a_huge_order_leaves_the_sums_of_other_orders_in_small_tasks(shop):
     assert bag(sums) == {(*key, count, count): 1 for key, count in lines.items()}
     per_task = bag(sums.selectExpr("spark_partition_id()", "order_id = 1"))
     assert max(count for (_, is_huge), count in per_task.items() if not is_huge) <= TASK_ROWS
+
+
+def rows_per_task(table):
+    return bag(table.selectExpr("spark_partition_id()"))
+
+
+def test_the_lines_of_a_huge_order_are_valued_in_small_tasks(shop):
+    per_task = rows_per_task(FeedWarehouse(shop(extra_lines_of_one_order=4000)).order_lines)
+    assert per_task.total() == 7000
+    assert max(per_task.values()) <= 1.5 * TASK_ROWS
+
+
+def test_a_line_with_more_copies_than_fit_a_task_counts_once(spark, shop):
+    feed = shop().feed
+    repeated = feed["order_lines"].where("order_line_id = 9")
+    copies = repeated.selectExpr("*", f"explode(sequence(1, {5 * TASK_ROWS})) AS copy").drop("copy")
+    events = FeedEvents(spark, replacing(feed, {"order_lines": feed["order_lines"].union(copies)}))
+    lines = FeedWarehouse(events).order_lines
+    assert bag(lines.select("order_line_id", "net_eur")) == {(line, 1): 1 for line in range(3000)}
