@@ -168,3 +168,9 @@ def test_a_line_with_more_copies_than_fit_a_task_counts_once(spark, shop):
     events = FeedEvents(spark, replacing(feed, {"order_lines": feed["order_lines"].union(copies)}))
     lines = FeedWarehouse(events).order_lines
     assert bag(lines.select("order_line_id", "net_eur")) == {(line, 1): 1 for line in range(3000)}
+
+
+def test_the_lines_of_a_huge_order_are_dated_in_small_tasks(shop):
+    per_task = rows_per_task(sales.line_revenue(FeedWarehouse(shop(extra_lines_of_one_order=4000))))
+    assert per_task.total() == 7000
+    assert max(per_task.values()) <= 1.5 * TASK_ROWS
