@@ -7,6 +7,7 @@ import pytest
 
 from martshift.analytics.margins import gross_to_net
 from martshift.operators import partitioning
+from martshift.operators.multiset import multiset_diff
 from martshift.plans.currency import Valuation
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
@@ -174,3 +175,21 @@ def test_the_lines_of_a_huge_order_are_dated_in_small_tasks(shop):
     per_task = rows_per_task(sales.line_revenue(FeedWarehouse(shop(extra_lines_of_one_order=4000))))
     assert per_task.total() == 7000
     assert max(per_task.values()) <= 1.5 * TASK_ROWS
+
+
+def test_tables_are_compared_in_small_tasks_even_if_one_row_is_very_frequent(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", TASK_ROWS)
+    a = spark.range(5000, numPartitions=2).selectExpr("IF(id < 4000, int(id), NULL) AS `line.id`")
+    b = spark.range(3990, 4010, numPartitions=2).toDF("line.id")
+    found = multiset_diff(a, b)
+    surplus = [(None, "a", 1000), *[(n, "a", 1) for n in range(3990)], *[(n, "b", 1) for n in range(4000, 4010)]]
+    assert bag(found) == Counter(surplus)
+    assert max(rows_per_task(found).values()) <= 1.5 * TASK_ROWS
+
+
+def test_frequent_rows_that_are_equal_in_different_forms_cancel_out(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", TASK_ROWS)
+    rows = spark.range(2 * TASK_ROWS, numPartitions=2)
+    a = rows.selectExpr("double('0.0') AS zero", "map(1, 2, 3, 4) AS pairs", "'x' COLLATE UTF8_LCASE AS text")
+    b = rows.selectExpr("double('-0.0') AS zero", "map(3, 4, 1, 2) AS pairs", "'X' COLLATE UTF8_LCASE AS text")
+    assert multiset_diff(a, b).isEmpty()
