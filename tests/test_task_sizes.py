@@ -193,3 +193,12 @@ def test_frequent_rows_that_are_equal_in_different_forms_cancel_out(spark, monke
     a = rows.selectExpr("double('0.0') AS zero", "map(1, 2, 3, 4) AS pairs", "'x' COLLATE UTF8_LCASE AS text")
     b = rows.selectExpr("double('-0.0') AS zero", "map(3, 4, 1, 2) AS pairs", "'X' COLLATE UTF8_LCASE AS text")
     assert multiset_diff(a, b).isEmpty()
+
+
+def test_orders_are_assembled_in_small_tasks_beside_a_huge_one(spark, shop):
+    rule_sets, needed = [Rules(), *variants.PROMO_SHIPPING.values()], {"lines", "promotions", "shipment_cancellation"}
+    with Workspace(spark) as workspace:
+        orders = VariantFacts(shop(extra_lines_of_one_order=600, workspace=workspace), rule_sets, needed).orders
+        assert max(rows_per_file(orders).values()) <= TASK_ROWS
+        lazy = VariantFacts(shop(extra_lines_of_one_order=600), rule_sets, needed).orders
+        assert sorted(orders.collect()) == sorted(lazy.collect())
