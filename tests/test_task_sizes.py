@@ -202,3 +202,15 @@ def test_orders_are_assembled_in_small_tasks_beside_a_huge_one(spark, shop):
         assert max(rows_per_file(orders).values()) <= TASK_ROWS
         lazy = VariantFacts(shop(extra_lines_of_one_order=600), rule_sets, needed).orders
         assert sorted(orders.collect()) == sorted(lazy.collect())
+
+
+def tasks_dealt_by_line(table):
+    return sum(map(int, re.findall(r"hashpartitioning\(order_line_id#\w+, (\d+)\)", executed_plan(table))))
+
+
+def test_a_huge_order_is_summed_per_product_in_small_tasks(shop):
+    warehouse = FeedWarehouse(shop(extra_lines_of_one_order=4000))
+    sold = sales.product_sales(warehouse, warehouse.order_lines)
+    units = Counter(str(line % 2 * line) for line in range(7000))
+    assert bag(sold) == {(sku, "toys" if int(sku) < 100 else None, count, count): 1 for sku, count in units.items()}
+    assert tasks_dealt_by_line(sold) >= 4000 / TASK_ROWS
