@@ -214,3 +214,9 @@ def test_a_huge_order_is_summed_per_product_in_small_tasks(shop):
     units = Counter(str(line % 2 * line) for line in range(7000))
     assert bag(sold) == {(sku, "toys" if int(sku) < 100 else None, count, count): 1 for sku, count in units.items()}
     assert tasks_dealt_by_line(sold) >= 4000 / TASK_ROWS
+
+
+def test_a_huge_order_is_summed_per_category_in_small_tasks(shop):
+    summary = sales.category_summary(FeedWarehouse(shop(extra_lines_of_one_order=4000)))
+    assert bag(summary) == {("toys", 3550, 3550): 1}
+    assert tasks_dealt_by_line(summary) >= 4000 / TASK_ROWS
