@@ -8,12 +8,13 @@ import pytest
 from martshift.analytics.margins import gross_to_net
 from martshift.operators import partitioning
 from martshift.operators.multiset import multiset_diff
+from martshift.plans import marts
 from martshift.plans.currency import Valuation
 from martshift.plans.events import FeedEvents
 from martshift.plans.feed import FeedWarehouse
 from martshift.plans.models import sales
 from martshift.plans.rules import Rules
-from martshift.proof import variants
+from martshift.proof import parity, variants
 from martshift.proof.what_if import VariantFacts
 from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
@@ -220,3 +221,22 @@ def test_a_huge_order_is_summed_per_category_in_small_tasks(shop):
     summary = sales.category_summary(FeedWarehouse(shop(extra_lines_of_one_order=4000)))
     assert bag(summary) == {("toys", 3550, 3550): 1}
     assert tasks_dealt_by_line(summary) >= 4000 / TASK_ROWS
+
+
+def test_many_skus_are_summed_and_categorised_in_small_tasks(shop, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    warehouse = FeedWarehouse(shop(extra_lines_of_one_order=4000))
+    sold = sales.product_sales(warehouse, warehouse.order_lines)
+    units = Counter(str(line % 2 * line) for line in range(7000))
+    assert bag(sold) == {(sku, "toys" if int(sku) < 100 else None, count, count): 1 for sku, count in units.items()}
+    assert max(rows_per_task(sold).values()) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("model", [marts.product_performance, sales.product_daily_sales])
+def test_dealing_skus_changes_no_sum_at_any_cutoff(spark, awkward_tables, monkeypatch, model):
+    warehouse = FeedWarehouse(FeedEvents(spark, awkward_tables, parity.midnights()))
+    combined = model(warehouse)
+    monkeypatch.setattr(sales, "fits_session", lambda _spark, _rows: False)
+    dealt = model(warehouse)
+    assert dealt.dtypes == combined.dtypes
+    assert bag(dealt) == bag(combined)
