@@ -76,12 +76,11 @@ def product_daily_sales(warehouse: Warehouse) -> DataFrame:
 
 def category_summary(warehouse: Warehouse) -> DataFrame:
     """Units and revenue per category. SKUs that the catalog lacks are left out."""
-    sold = warehouse.rollup(warehouse.order_lines, "sku", units=F.sum("quantity"), revenue=money_sum("net_eur"))
     return warehouse.rollup(
-        sold.join(warehouse.products, warehouse.product_key),
+        _sold_products(warehouse, warehouse.order_lines, (), "inner"),
         "category",
-        category_units=F.sum("units"),
-        category_revenue_eur=money_sum("revenue"),
+        category_units=F.sum("units_sold"),
+        category_revenue_eur=money_sum("revenue_eur"),
     )
 
 

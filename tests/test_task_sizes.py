@@ -240,3 +240,11 @@ def test_dealing_skus_changes_no_sum_at_any_cutoff(spark, awkward_tables, monkey
     dealt = model(warehouse)
     assert dealt.dtypes == combined.dtypes
     assert bag(dealt) == bag(combined)
+
+
+def test_many_skus_reach_their_categories_in_small_tasks(shop, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    summary = sales.category_summary(FeedWarehouse(shop(extra_lines_of_one_order=4000)))
+    assert bag(summary) == {("toys", 3550, 3550): 1}
+    tasks = re.findall(r"hashpartitioning\(sku#[^)]*, (\d+)\)", executed_plan(summary))
+    assert min(map(int, tasks)) >= 7000 / TASK_ROWS
