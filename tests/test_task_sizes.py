@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martshift.analytics.margins import gross_to_net
 from martshift.operators import partitioning
@@ -18,7 +19,7 @@ from martshift.proof import parity, variants
 from martshift.proof.what_if import VariantFacts
 from martshift.sources.folders import replacing
 from martshift.sources.workspace import Workspace
-from tests.support.results import bag, executed_plan
+from tests.support.results import bag, by_key, executed_plan
 
 TASK_ROWS = 200
 
@@ -248,3 +249,12 @@ def test_many_skus_reach_their_categories_in_small_tasks(shop, configure):
     assert bag(summary) == {("toys", 3550, 3550): 1}
     tasks = re.findall(r"hashpartitioning\(sku#[^)]*, (\d+)\)", executed_plan(summary))
     assert min(map(int, tasks)) >= 7000 / TASK_ROWS
+
+
+def test_a_table_that_is_large_for_the_cores_is_read_in_small_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    path = str(tmp_path / "lines")
+    spark.range(6_000_000, numPartitions=6).selectExpr("xxhash64(id) AS order_line_id").write.parquet(path)
+    per_task = by_key(spark.read.parquet(path).groupBy(F.spark_partition_id()).count())
+    assert sum(per_task.values()) == 6_000_000
+    assert max(per_task.values()) <= 4_000_000
